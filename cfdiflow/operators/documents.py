@@ -74,14 +74,15 @@ def parse_documents(raw_docs: DataFrame) -> DataFrame:
     """Parse every document of the corpus into one row of extracted fields.
 
     Input: ``raw_documents`` (upload_id, member_name, member_index, batch_id,
-    received_at, file_name, content).  A document is a parse error when it is
+    received_at, file_name, content).  The original bytes are kept in
+    ``content``; Parquet readers that do not ask for them never read them.  A document is a parse error when it is
     not well-formed XML, lacks the issuer or receiver RFC, or has no ISO
     date-time; its fields are then null and it has no lines.
     """
     x = F.from_xml(decode_text(F.col("content")), CFDI_DDL, XML_OPTIONS)
     parsed = raw_docs.select(
         "upload_id", "member_name", "member_index", "batch_id", "received_at", "file_name",
-        x.alias("x"))
+        "content", x.alias("x"))
     ok = (F.col("x._corrupt_record").isNull()
           & ~is_blank(F.col("x.Emisor._Rfc")) & ~is_blank(F.col("x.Receptor._Rfc"))
           & iso_datetime(F.col("x._Fecha")).isNotNull())
@@ -117,7 +118,7 @@ def parse_documents(raw_docs: DataFrame) -> DataFrame:
 
     return parsed.select(
         "upload_id", "member_name", "member_index", "batch_id", "received_at", "file_name",
-        "parse_error",
+        "content", "parse_error",
         F.col("x._Version").alias("version"),
         F.col("x._Serie").alias("serie"),
         F.col("x._Folio").alias("folio"),

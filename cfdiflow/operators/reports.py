@@ -153,7 +153,7 @@ def source_documents(invoices: DataFrame, docs: DataFrame) -> DataFrame:
                          F.col("_doc.member_name").alias("doc_member_name"))
 
 
-def archive_sources(invoices: DataFrame, docs: DataFrame, raw_docs: DataFrame) -> DataFrame:
+def archive_sources(invoices: DataFrame, docs: DataFrame) -> DataFrame:
     """The archived original XML of each booked invoice with a source
     document: ``{journal}-{ref}-MX-Invoice-{version}.xml`` and its bytes.
 
@@ -161,10 +161,8 @@ def archive_sources(invoices: DataFrame, docs: DataFrame, raw_docs: DataFrame) -
     ones; dots of the version become dashes and every '/' is removed.
     """
     linked = source_documents(invoices, docs)
-    meta = docs.select(F.col("upload_id").alias("_u"), F.col("member_name").alias("_m"), "version")
-    raw = raw_docs.select(F.col("upload_id").alias("_ru"), F.col("member_name").alias("_rm"), "content")
-    out = linked.join(meta, (F.col("doc_upload_id") == F.col("_u")) & (F.col("doc_member_name") == F.col("_m")), "left") \
-        .join(raw, (F.col("doc_upload_id") == F.col("_ru")) & (F.col("doc_member_name") == F.col("_rm")), "left")
+    meta = docs.select(F.col("upload_id").alias("_u"), F.col("member_name").alias("_m"), "version", "content")
+    out = linked.join(meta, (F.col("doc_upload_id") == F.col("_u")) & (F.col("doc_member_name") == F.col("_m")), "left")
     ref = F.when(F.col("type").startswith("in_"), F.col("reference")).otherwise(F.col("number"))
     name = F.concat(F.coalesce(F.col("journal_code"), F.lit("")), F.lit("-"), F.coalesce(ref, F.lit("")),
                     F.lit("-MX-Invoice-"), F.coalesce(F.replace(F.col("version"), F.lit("."), F.lit("-")), F.lit("")),

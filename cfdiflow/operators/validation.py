@@ -88,7 +88,8 @@ def vendor_facts(docs: DataFrame, headers: DataFrame, matched_lines: DataFrame,
         .join(partners_by_vat, headers["issuer_rfc"] == F.col("_p_vat"), "left")
     h = resolve_currency(h, currencies)
     h = h.join(unmatched, DOC_KEY, "left").drop("_rel", "_dup", "_c_vat", "_p_vat")
-    keys = docs.select(*DOC_KEY, "batch_id", "parse_error")
+    keys = docs.select(*DOC_KEY, "member_index", "batch_id", "received_at", "parse_error",
+                       F.col("issuer_name"))
     return keys.join(h, DOC_KEY, "left")
 
 
@@ -140,7 +141,7 @@ def customer_verdicts(docs: DataFrame, headers: DataFrame, matched_lines: DataFr
         .join(partner, headers["partner_rfc"] == F.col("_p_vat"), "left") \
         .join(first_miss, DOC_KEY, "left").join(line_facts, DOC_KEY, "left") \
         .drop("_c_vat", "_p_vat")
-    facts = docs.select(*DOC_KEY, "batch_id", "parse_error").join(h, DOC_KEY, "left")
+    facts = docs.select(*DOC_KEY, "member_index", "batch_id", "parse_error").join(h, DOC_KEY, "left")
     checks = [
         (F.col("parse_error"), "ParseError"),
         (F.col("company_id").isNull(), "MissingCompanyError"),

@@ -166,7 +166,7 @@ def tax_group_totals(spark: SparkSession, folder: str) -> DataFrame:
 def archive_sources(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     docs = valid_documents(inputs.docs())
-    return R.archive_sources(inputs.t.ledger_invoices, docs, inputs.raw_docs())
+    return R.archive_sources(inputs.t.ledger_invoices, docs)
 
 
 def verification_links(spark: SparkSession, folder: str) -> DataFrame:

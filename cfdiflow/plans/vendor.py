@@ -23,15 +23,18 @@ class VendorStage:
     """The staged vendor tables of one folder, built on demand."""
 
     def __init__(self, spark: SparkSession, folder: str, acting_company_id: int = 1,
-                 allowed_company_ids: Sequence[int] = (1, 2)):
+                 allowed_company_ids: Sequence[int] = (1, 2), docs: DataFrame | None = None,
+                 ledger: DataFrame | None = None):
         self.inputs = Inputs(spark, folder)
         self.t = self.inputs.t
         self.acting = acting_company_id
         self.allowed = tuple(allowed_company_ids)
+        self._docs = docs
+        self.ledger = ledger if ledger is not None else self.t.ledger_invoices
 
     @cached_property
     def docs(self) -> DataFrame:
-        return self.inputs.docs()
+        return self._docs if self._docs is not None else self.inputs.docs()
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -64,7 +67,7 @@ class VendorStage:
     @cached_property
     def facts(self) -> DataFrame:
         return V.vendor_facts(self.docs, self.headers, self.matched_lines, self.t.companies,
-                              self.t.partners, self.t.currencies, self.t.ledger_invoices, self.acting)
+                              self.t.partners, self.t.currencies, self.ledger, self.acting)
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -159,9 +162,7 @@ def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
 def missing_master_data(spark: SparkSession, folder: str) -> DataFrame:
     """Missing vendors and products that block documents."""
     s = VendorStage(spark, folder)
-    verdicts = s.verdicts.join(
-        s.docs.select(*DOC_KEY, "issuer_name"), DOC_KEY, "left")
-    return V.missing_master_data(verdicts, s.matched_lines)
+    return V.missing_master_data(s.verdicts, s.matched_lines)
 
 
 def price_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,3 +237,13 @@ def enable_currencies(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     report, _next = currencies_needed(D.valid_documents(inputs.docs()), inputs.t.currencies)
     return report
+
+
+def vendor_verdict_summary(spark: SparkSession, folder: str, acting_company_id: int = 1,
+                           allowed_company_ids: Sequence[int] = (1, 2)) -> DataFrame:
+    """Which vendor bills can be booked, for how much, and why not the rest:
+    document count and declared total by state, error code and currency."""
+    s = VendorStage(spark, folder, acting_company_id, allowed_company_ids)
+    return s.verdicts.groupBy("state", "error_code", "currency_code").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.sum(F.coalesce(F.col("declared_total"), F.lit(0))).cast(DEC2).alias("declared_total"))
