@@ -9,8 +9,14 @@ from cfdiflow.functions.money import DEC2, DEC6, round2
 from cfdiflow.operators.documents import DOC_KEY, LINE_KEY, document_transfers
 from cfdiflow.operators.matching import taxes_by_rate
 
-ZERO2 = F.lit(0).cast(DEC2)
-ZERO6 = F.lit(0).cast(DEC6)
+
+
+def _zero2():
+    return F.lit(0).cast(DEC2)
+
+
+def _zero6():
+    return F.lit(0).cast(DEC6)
 
 
 def price_lines(lines: DataFrame, matched_taxes: DataFrame) -> DataFrame:
@@ -30,11 +36,11 @@ def price_lines(lines: DataFrame, matched_taxes: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("matched"), F.col("rate"))).alias("_rates"))
     out = priced.join(per_line, LINE_KEY, "left")
     tax_sum = F.aggregate(
-        F.coalesce(F.col("_rates"), F.array().cast("array<decimal(9,4)>")), ZERO2,
+        F.coalesce(F.col("_rates"), F.array().cast("array<decimal(9,4)>")), _zero2(),
         lambda acc, r: (acc + round2(F.col("subtotal") * r / F.lit(100))).cast(DEC2))
     total = F.when(F.coalesce(F.col("_matched"), F.lit(0)) == 0, F.col("subtotal")) \
         .otherwise(F.col("subtotal") + tax_sum)
-    return out.withColumn("total_taxes", round2(F.coalesce(F.col("_taxes"), ZERO6))) \
+    return out.withColumn("total_taxes", round2(F.coalesce(F.col("_taxes"), _zero6()))) \
         .withColumn("total", round2(total)).drop("_taxes", "_matched", "_rates")
 
 
@@ -59,7 +65,7 @@ def vendor_tax_lines(docs: DataFrame, priced_lines: DataFrame, taxes: DataFrame,
     with_base = matched.join(document_untaxed(priced_lines), DOC_KEY, "left")
     return with_base.select(
         *DOC_KEY, "tax_no", "tax_id", "account_id", F.col("amount").cast(DEC6).alias("amount"),
-        F.coalesce(F.col("untaxed"), ZERO2).cast(DEC2).alias("base"),
+        F.coalesce(F.col("untaxed"), _zero2()).cast(DEC2).alias("base"),
         F.lit(True).alias("manual"))
 
 
@@ -72,8 +78,8 @@ def staged_totals(headers: DataFrame, priced_lines: DataFrame, tax_lines: DataFr
     untaxed = document_untaxed(priced_lines)
     tax = tax_lines.groupBy(*DOC_KEY).agg(F.sum(round2(F.col("amount"))).cast(DEC2).alias("_tax"))
     out = headers.select(*DOC_KEY, "declared_total").join(untaxed, DOC_KEY, "left").join(tax, DOC_KEY, "left")
-    amount_untaxed = F.coalesce(F.col("untaxed"), ZERO2)
-    amount_tax = F.coalesce(F.col("_tax"), ZERO2)
+    amount_untaxed = F.coalesce(F.col("untaxed"), _zero2())
+    amount_tax = F.coalesce(F.col("_tax"), _zero2())
     return out.select(
         *DOC_KEY,
         amount_untaxed.cast(DEC2).alias("amount_untaxed"),
@@ -91,11 +97,11 @@ def customer_line_amounts(lines: DataFrame, line_taxes: DataFrame) -> DataFrame:
         F.sum("amount").alias("_taxes"),
         F.sum(F.when(F.col("kind") == "transfer", F.col("amount"))).alias("_transfers"))
     out = lines.join(per_line, LINE_KEY, "left")
-    taxes = F.coalesce(F.col("_taxes"), ZERO6)
-    return out.withColumn("discount", ZERO6) \
+    taxes = F.coalesce(F.col("_taxes"), _zero6())
+    return out.withColumn("discount", _zero6()) \
         .withColumn("subtotal", round2(F.col("declared_amount"))) \
         .withColumn("total_taxes", round2(taxes)) \
-        .withColumn("transfer_taxes", F.coalesce(F.col("_transfers"), ZERO6)) \
+        .withColumn("transfer_taxes", F.coalesce(F.col("_transfers"), _zero6())) \
         .withColumn("total", round2(F.col("declared_amount") + taxes)) \
         .drop("_taxes", "_transfers")
 
@@ -125,15 +131,15 @@ def ledger_totals(headers: DataFrame, lines: DataFrame, header_tax: DataFrame) -
         F.sum(F.col("subtotal") + F.col("total_taxes")).alias("_signed"))
     out = headers.select(*DOC_KEY, "declared_total").join(sums, DOC_KEY, "left") \
         .join(header_tax, DOC_KEY, "left")
-    untaxed = F.coalesce(F.col("_untaxed"), ZERO2)
-    htax = F.coalesce(F.col("header_tax"), ZERO6)
-    tax = F.when(htax == 0, F.coalesce(F.col("_line_taxes"), ZERO2)).otherwise(htax)
+    untaxed = F.coalesce(F.col("_untaxed"), _zero2())
+    htax = F.coalesce(F.col("header_tax"), _zero6())
+    tax = F.when(htax == 0, F.coalesce(F.col("_line_taxes"), _zero2())).otherwise(htax)
     total = untaxed + htax
     return out.select(
         *DOC_KEY,
         round2(untaxed).alias("amount_untaxed"),
         round2(tax).alias("amount_tax"),
         round2(total).alias("amount_total"),
-        round2(F.coalesce(F.col("_signed"), ZERO2)).alias("amount_total_signed"),
+        round2(F.coalesce(F.col("_signed"), _zero2())).alias("amount_total_signed"),
         round2(total - F.col("declared_total")).alias("total_diff"),
     )

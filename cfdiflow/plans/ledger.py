@@ -233,3 +233,31 @@ def report_lines(spark: SparkSession, folder: str) -> DataFrame:
     inputs, v = _customs_values(spark, folder)
     t = inputs.t
     return R.report_lines(t.ledger_lines, t.products, t.taxes, v)
+
+
+def value_export_invoices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Value every export invoice for customs end to end.
+
+    Writes the customs values of trade lines and the invoice USD totals as
+    Parquet below ``output`` (a new folder below the checkpoint folder when
+    not given) and returns the line values read back.
+    """
+    inputs, v = _customs_values(spark, folder)
+    totals = T.customs_totals(v, inputs.t.ledger_invoices)
+    target = output or session.work_dir(spark, "export_values")
+    totals_staged = session.stage(totals, "invoice_customs_totals", f"{target}/invoice_customs_totals")
+    lines = v.where(F.coalesce(F.col("is_trade"), F.lit(False))).join(
+        totals_staged.select("invoice_id", F.col("total_usd").alias("invoice_total_usd")), "invoice_id", "left")
+    return session.stage(lines.select(
+        *LINE_KEY, "tariff_code", "customs_code", "customs_quantity", "usd_price", "usd_value", "invoice_total_usd"),
+        "line_customs_values", f"{target}/line_customs_values")
+
+
+def render_trade_complements(spark: SparkSession, folder: str) -> DataFrame:
+    """The foreign-trade XML complement of each export invoice."""
+    inputs, v = _customs_values(spark, folder)
+    t = inputs.t
+    totals = T.customs_totals(v, t.ledger_invoices)
+    named = AD.denormalize_addresses(t.partners, t.catalog_lines)
+    ids = R.compose_line_identifiers(t.ledger_lines, t.products)
+    return T.trade_complements(t.ledger_invoices, v, totals, t.partners, t.companies, named, t.fx_rates, ids)

@@ -247,3 +247,68 @@ def vendor_verdict_summary(spark: SparkSession, folder: str, acting_company_id:
     return s.verdicts.groupBy("state", "error_code", "currency_code").agg(
         F.count(F.lit(1)).alias("documents"),
         F.sum(F.coalesce(F.col("declared_total"), F.lit(0))).cast(DEC2).alias("declared_total"))
+
+
+def revalidate_staged(spark: SparkSession, folder: str, staged_verdicts: DataFrame | None = None,
+                      staged_lines: DataFrame | None = None, acting_company_id: int = 1,
+                      allowed_company_ids: Sequence[int] = (1, 2)) -> DataFrame:
+    """Re-run header matching and validation over staged documents.
+
+    ``staged_verdicts`` (doc key, state, error_code) are the verdicts kept
+    from the preview and ``staged_lines`` the staged lines with their
+    product (corrections included); both default to a fresh staging.  Lines
+    are not rebuilt, so corrections survive; header matching, refund links,
+    UUID checks and the verdict use the current master data and ledger.
+    """
+    s = VendorStage(spark, folder, acting_company_id, allowed_company_ids)
+    previous = staged_verdicts if staged_verdicts is not None else s.verdicts
+    lines = staged_lines if staged_lines is not None else s.matched_lines
+    facts = V.vendor_facts(s.docs, s.headers, lines, s.t.companies, s.t.partners, s.t.currencies,
+                           s.t.ledger_invoices, acting_company_id)
+    current = V.vendor_verdicts(facts, allowed_company_ids, acting_company_id)
+    from cfdiflow.operators.corrections import revalidate
+    return revalidate(previous, current)
+
+
+def resolve_payment_terms(spark: SparkSession, folder: str, terms: DataFrame | None = None,
+                          acting_company_id: int = 1) -> DataFrame:
+    """Each document's payment conditions and fiscal position.
+
+    The conditions text is matched by exact name to ``terms`` (term_id,
+    name; lowest id wins) when a table of configured terms is given.  The
+    fiscal position is the vendor partner's own position, since documents
+    carry no position code.
+    """
+    s = VendorStage(spark, folder, acting_company_id)
+    docs = D.valid_documents(s.docs).select(*DOC_KEY, "term_name", "issuer_rfc")
+    docs = M.resolve_partner(docs, s.t.partners, "vendor", acting_company_id)
+    positions = s.t.partners.select(F.col("partner_id").alias("_pp"), "position_id")
+    out = docs.join(positions, F.col("partner_id") == F.col("_pp"), "left").drop("_pp")
+    if terms is not None:
+        first = terms.groupBy(F.col("name").alias("_tn")).agg(F.min("term_id").alias("term_id"))
+        out = out.join(F.broadcast(first), F.col("term_name") == F.col("_tn"), "left").drop("_tn")
+    else:
+        out = out.withColumn("term_id", F.lit(None).cast("bigint"))
+    return out.select(*DOC_KEY, "term_name",
+                      (F.col("term_name").isNotNull() & (F.col("term_name") != "")).alias("has_payment_term"),
+                      "term_id", "partner_id", "position_id")
+
+
+def resolve_sat_codes(spark: SparkSession, folder: str, sat_codes: DataFrame | None = None) -> DataFrame:
+    """Each staged line's SAT product-service code checked and looked up.
+
+    ``sat_codes`` (sat_code_id, code, name) is the tax authority's catalog;
+    the first row per code is attached.  Without a catalog only the code's
+    form (eight digits) is checked.
+    """
+    s = VendorStage(spark, folder)
+    lines = s.lines.select(*LINE_KEY, "sat_code")
+    lines = lines.withColumn("well_formed", F.coalesce(F.col("sat_code").rlike(r"^\d{8}$"), F.lit(False)))
+    if sat_codes is not None:
+        first = sat_codes.groupBy(F.col("code").alias("_sc")).agg(
+            F.min(F.struct("sat_code_id", "name")).alias("_e"))
+        return lines.join(first, F.col("sat_code") == F.col("_sc"), "left").select(
+            *LINE_KEY, "sat_code", "well_formed", F.col("_e.sat_code_id").alias("sat_code_id"),
+            F.col("_e.name").alias("sat_name"))
+    return lines.select(*LINE_KEY, "sat_code", "well_formed", F.lit(None).cast("bigint").alias("sat_code_id"),
+                        F.lit(None).cast("string").alias("sat_name"))
