@@ -336,3 +336,18 @@ __all__ = [
     "document_transfers", "split_line_identifiers", "line_tax_totals", "decode_text",
     "valid_documents", "vendor_type", "round2", "DEC2",
 ]
+
+
+def validate_corpus_schema(raw_docs: DataFrame, xsd_path: str) -> DataFrame:
+    """Mark each document valid or invalid against an XML schema.
+
+    Validation runs in the JVM, per document, while parsing; the schema file
+    must be readable from every executor (shared storage).  Text that is not
+    well-formed XML is invalid too.
+    """
+    options = {"rowValidationXSDPath": xsd_path, "mode": "PERMISSIVE",
+               "columnNameOfCorruptRecord": "_corrupt_record"}
+    checked = F.from_xml(decode_text(F.col("content")), "_Version string, _corrupt_record string", options)
+    out = raw_docs.select("upload_id", "member_name", "batch_id", checked.alias("_x"))
+    return out.select("upload_id", "member_name", "batch_id",
+                      F.col("_x._corrupt_record").isNull().alias("valid"))

@@ -92,7 +92,7 @@ def tax_group_totals(invoices: DataFrame, lines: DataFrame, taxes: DataFrame,
     e = line_tax_entries(lines, taxes).withColumn(
         "_amount", round2(F.col("subtotal") * F.col("rate") / F.lit(100)))
     g = e.groupBy("invoice_id", "group_id").agg(
-        F.first("group_name").alias("group_name"), F.first("group_sequence").alias("group_sequence"),
+        F.min("group_name").alias("group_name"), F.min("group_sequence").alias("group_sequence"),
         F.sum("_amount").cast(DEC2).alias("amount"), F.sum("subtotal").cast(DEC2).alias("base"))
     g = g.withColumn("position", F.row_number().over(
         Window.partitionBy("invoice_id").orderBy("group_sequence", "group_id")).cast("int"))

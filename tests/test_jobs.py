@@ -23,6 +23,7 @@ JOBS = {
     documents.explode_line_taxes: LINE + ["tax_no"],
     documents.split_line_identifiers: LINE,
     documents.resent_documents: DOC,
+    documents.validate_corpus_schema: DOC,
     vendor.resolve_company: DOC,
     vendor.resolve_partner: DOC,
     vendor.resolve_delivery_address: ["partner_id"],
