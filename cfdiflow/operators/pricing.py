@@ -86,7 +86,7 @@ def staged_totals(headers: DataFrame, priced_lines: DataFrame, tax_lines: DataFr
         amount_tax.cast(DEC2).alias("amount_tax"),
         (amount_untaxed + amount_tax).cast(DEC2).alias("amount_total"),
         round2(F.col("declared_total")).alias("declared_total"),
-        round2(amount_untaxed + amount_tax - F.col("declared_total")).alias("total_diff"),
+        round2(amount_untaxed + amount_tax - round2(F.col("declared_total"))).alias("total_diff"),
     )
 
 
@@ -117,7 +117,8 @@ def customer_tax_lines(matched_taxes: DataFrame, headers: DataFrame) -> DataFram
         *DOC_KEY, "tax_id", "account_id", "amount", "base", F.lit(True).alias("manual"))
 
 
-def ledger_totals(headers: DataFrame, lines: DataFrame, header_tax: DataFrame) -> DataFrame:
+def ledger_totals(headers: DataFrame, lines: DataFrame, header_tax: DataFrame,
+                  fallback: str = "total_taxes") -> DataFrame:
     """Ledger header totals of each document.
 
     ``lines`` carry ``subtotal`` and ``total_taxes``; ``header_tax`` gives
@@ -127,13 +128,13 @@ def ledger_totals(headers: DataFrame, lines: DataFrame, header_tax: DataFrame) -
     taxes and is never negated or converted.
     """
     sums = lines.groupBy(*DOC_KEY).agg(
-        F.sum("subtotal").alias("_untaxed"), F.sum("total_taxes").alias("_line_taxes"),
+        F.sum("subtotal").alias("_untaxed"), F.sum(fallback).alias("_line_taxes"),
         F.sum(F.col("subtotal") + F.col("total_taxes")).alias("_signed"))
     out = headers.select(*DOC_KEY, "declared_total").join(sums, DOC_KEY, "left") \
         .join(header_tax, DOC_KEY, "left")
     untaxed = F.coalesce(F.col("_untaxed"), _zero2())
     htax = F.coalesce(F.col("header_tax"), _zero6())
-    tax = F.when(htax == 0, F.coalesce(F.col("_line_taxes"), _zero2())).otherwise(htax)
+    tax = F.when(htax == 0, F.coalesce(F.col("_line_taxes"), _zero6())).otherwise(htax)
     total = untaxed + htax
     return out.select(
         *DOC_KEY,

@@ -175,7 +175,10 @@ def import_customer_invoices(spark: SparkSession, folder: str, ledger_path: str
     path = ledger_path or session.work_dir(spark, "customer_ledger")
     s = CustomerStage(spark, folder, acting_company_id)
     docs = s.docs.where(~F.col("parse_error"))
-    results = s.verdicts.where(~F.col("parse_error")).join(s.totals, DOC_KEY, "left")
+    from cfdiflow.operators.pricing import ledger_totals
+    header_tax = s.headers.select(*DOC_KEY, F.col("declared_tax").alias("header_tax"))
+    totals = ledger_totals(s.headers, s.priced_lines, header_tax, fallback="transfer_taxes")
+    results = s.verdicts.where(~F.col("parse_error")).join(totals, DOC_KEY, "left")
     valid = F.col("state") == "valid"
 
     def amount(c: str):

@@ -230,12 +230,19 @@ def vendor_tax_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def enable_currencies(spark: SparkSession, folder: str) -> DataFrame:
+def enable_currencies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Currencies that readable documents need: activated, already active or
-    unknown, with how many documents use each code."""
+    unknown, with how many documents use each code.
+
+    Writes the next version of the currency table, with those currencies
+    active, to ``output`` (a new folder below the checkpoint folder when not
+    given).
+    """
+    from cfdiflow import session
     from cfdiflow.operators.maintenance import currencies_needed
     inputs = Inputs(spark, folder)
-    report, _next = currencies_needed(D.valid_documents(inputs.docs()), inputs.t.currencies)
+    report, next_table = currencies_needed(D.valid_documents(inputs.docs()), inputs.t.currencies)
+    next_table.write.mode("overwrite").parquet(output or session.work_dir(spark, "currencies"))
     return report
 
 

@@ -117,12 +117,29 @@ def expand_archives(uploads: DataFrame) -> DataFrame:
     return archives.mapInArrow(_expand_batches, MEMBER_SCHEMA)
 
 
+def spread_for_parsing(uploads: DataFrame) -> DataFrame:
+    """Spread uploads over the cluster before CPU-heavy parsing.
+
+    A scan yields one task per file split; a table stored as a few large
+    row groups would parse in a few tasks.  When the scan has fewer
+    partitions than the cluster's parallelism, rows are hash-partitioned by
+    upload id (a small shuffle, since the table is then small); a wide scan
+    is left as it is, so large tables never shuffle their bytes for this.
+    """
+    spark = uploads.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if uploads.rdd.getNumPartitions() < parallelism:
+        return uploads.repartition(parallelism, "upload_id")
+    return uploads
+
+
 def raw_documents(uploads: DataFrame) -> DataFrame:
     """The document corpus: loose XML uploads plus XML members of archives.
 
     Columns: upload_id, member_name ('' for a loose file), member_index (-1 for
     a loose file), batch_id, received_at, file_name, content.
     """
+    uploads = spread_for_parsing(uploads)
     loose = uploads.where(upload_kind(F.col("file_name")) == "xml").select(
         "upload_id", F.lit("").alias("member_name"), F.lit(-1).alias("member_index"),
         "batch_id", "received_at", "file_name", "content")
