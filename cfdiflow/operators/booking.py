@@ -1,8 +1,8 @@
 """Booking validated documents into the ledger tables.
 
 The ledger is a set of Parquet tables (invoices, invoice_lines,
-invoice_taxes, attachments, verdicts, batch_summary) partitioned by upload
-batch.  Children are written before the invoice headers, so a reader that
+invoice_taxes, attachments, verdicts, batch_summary), one partition per
+import run or stream micro-batch.  Children are written before the invoice headers, so a reader that
 reaches lines and taxes through the headers never sees a half-written batch.
 Invoice ids are derived from the document key, so a retried write produces
 the same ids, and documents booked by an earlier run are recognised by their
@@ -102,7 +102,7 @@ def ledger_uuid_view(initial: DataFrame, written: DataFrame | None) -> DataFrame
     return base.unionByName(written.select("invoice_id", "uuid", "number"))
 
 
-def write_ledger(tables: dict[str, DataFrame], path: str, partition: str = "batch_id",
+def write_ledger(tables: dict[str, DataFrame], path: str, partition: str = "run_id",
                  mode: str = "append") -> None:
     """Write the ledger tables, children first and invoice headers after them.
 

@@ -91,12 +91,14 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
     under ``ledger_path``.  Documents already booked there keep their
     earlier outcome and are not booked again.  Returns one row per document.
 
-    With ``micro_batch`` set (a stream), every table is partitioned by
-    ``stream_batch`` and that partition is overwritten, and the partition is
-    left out of the duplicate check, so a retried micro-batch rewrites its
-    own rows instead of seeing them as earlier bookings.
+    Every table is partitioned by import run (``run_id``), one directory per
+    run, so a run writes one file per task and table however many upload
+    batches it holds.  With ``micro_batch`` set (a stream), the partition is
+    the micro-batch (``stream_batch``) and is overwritten, and it is left out
+    of the duplicate check, so a retried micro-batch rewrites its own rows
+    instead of seeing them as earlier bookings.
     """
-    partition, mode = ("stream_batch", "overwrite") if micro_batch is not None else ("batch_id", "append")
+    partition, mode = ("stream_batch", "overwrite") if micro_batch is not None else ("run_id", "append")
     inputs = Inputs(spark, folder)
     docs = docs if docs is not None else inputs.docs()
     written = B.read_ledger_table(spark, ledger_path, "invoices")
@@ -140,9 +142,9 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
         F.count_if(F.col("state").isin("done", "skipped")).alias("valid")) \
         .withColumn("can_import", F.col("valid") > 0).withColumn("run_id", F.lit(run_id))
     tables = {"invoice_lines": lines, "invoice_taxes": taxes, "attachments": attachments,
-              "invoices": invoices, "verdicts": verdicts, "batch_summary": summary}
-    if micro_batch is not None:
-        tables = {k: v.withColumn("stream_batch", F.lit(micro_batch)) for k, v in tables.items()}
+              "invoices": invoices, "verdicts": verdicts.drop("run_id"), "batch_summary": summary.drop("run_id")}
+    tables = {k: v.withColumn(partition, F.lit(micro_batch if micro_batch is not None else run_id))
+              for k, v in tables.items()}
     B.write_ledger(tables, ledger_path, partition, mode)
     out = results.select(*B.RESULT_COLUMNS)
     if prior is not None:
@@ -219,7 +221,9 @@ def import_customer_invoices(spark: SparkSession, folder: str, ledger_path: str
         booked.select(*DOC_KEY, "invoice_id", "batch_id"), DOC_KEY, "inner")
     attachments = invoices.select(*DOC_KEY, "batch_id", "invoice_id", F.col("xml_name").alias("name")) \
         .join(meta.select(*DOC_KEY, "content"), DOC_KEY, "inner")
-    B.write_ledger({"invoice_lines": lines, "invoice_taxes": taxes, "attachments": attachments,
-                    "invoices": invoices, "verdicts": V.describe_errors(results)}, path)
+    run_id = _uuid.uuid4().hex[:12]
+    tables = {"invoice_lines": lines, "invoice_taxes": taxes, "attachments": attachments,
+              "invoices": invoices, "verdicts": V.describe_errors(results)}
+    B.write_ledger({k: v.withColumn("run_id", F.lit(run_id)) for k, v in tables.items()}, path, "run_id")
     return results.select(*DOC_KEY, "uuid", "number", "state", "error_code", "invoice_id", "amount_untaxed",
                           "amount_tax", "amount_total", "amount_total_signed", "total_diff")
