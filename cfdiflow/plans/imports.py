@@ -59,25 +59,18 @@ def build_vendor_invoices(spark: SparkSession, folder: str, acting_company_id: i
         "currency_id", "exchange_rate", "invoice_date", "uuid", "refund_of", "origin", "amount_total")
 
 
-def _vendor_lines(stage: VendorStage, booked: DataFrame, invoices: DataFrame,
-                  default_account_id: int) -> DataFrame:
-    """Ledger lines of booked vendor documents."""
+def _vendor_lines(stage: VendorStage, booked: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Ledger lines of booked vendor documents, from the staged line facts."""
     t = stage.t
-    accounts = A.assign_ledger_accounts(stage.matched_lines, t.products, "vendor", default_account_id)
-    priced = stage.priced_lines.select(*LINE_KEY, "net_price", "subtotal", "total")
-    tax_ids = stage.line_taxes.where(F.col("matched")).groupBy(*LINE_KEY).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("tax_no", "tax_id"))), lambda s: s["tax_id"]).alias("tax_ids"))
     uom = t.products.select(F.col("product_id").alias("_uom_pid"), F.col("uom_id"))
-    lines = accounts.join(booked.select(*DOC_KEY, "invoice_id", "batch_id"), DOC_KEY, "inner") \
-        .join(priced, LINE_KEY, "left").join(tax_ids, LINE_KEY, "left") \
+    lines = stage.line_facts.join(booked.select(*DOC_KEY, "invoice_id", "batch_id"), DOC_KEY, "inner") \
         .join(uom, F.col("product_id") == F.col("_uom_pid"), "left").drop("_uom_pid") \
         .withColumn("analytic_id", F.lit(None).cast("bigint"))
     lines = A.assign_analytic_accounts(lines, invoices, t.products, t.analytic_defaults)
     return lines.select(
         "batch_id", "invoice_id", "line_no", "upload_id", "member_name", "product_id", "product_code", "sat_code",
         "description", "uom_id", "quantity", "price_unit", "discount", "net_price", "subtotal", "total",
-        F.coalesce(F.col("tax_ids"), F.array().cast("array<bigint>")).alias("tax_ids"), "account_id",
-        "analytic_id", F.lit(None).cast("string").alias("client_item"),
+        "tax_ids", "account_id", "analytic_id", F.lit(None).cast("string").alias("client_item"),
         F.lit(None).cast("string").alias("client_item_backup"))
 
 
@@ -116,6 +109,8 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
     else:
         fresh_docs, prior = docs, None
     stage = VendorStage(spark, folder, acting_company_id, allowed_company_ids, docs=fresh_docs, ledger=ledger)
+    stage.default_account_id = default_account_id
+    stage.materialize(session.stage)
 
     results = B.vendor_results(stage.verdicts, stage.totals, list(order))
     run_id = _uuid.uuid4().hex[:12]
@@ -132,7 +127,7 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
         .withColumn("xml_name", B.attachment_name(F.col("journal_code"), F.col("reference"), F.col("version"))) \
         .withColumn("amount_total_signed", F.col("amount_total"))
     invoices = session.stage(invoices, "vendor_invoices")
-    lines = _vendor_lines(stage, booked, invoices, default_account_id)
+    lines = _vendor_lines(stage, booked, invoices)
     taxes = stage.tax_lines.join(booked.select(*DOC_KEY, "invoice_id", "batch_id"), DOC_KEY, "inner")
     attachments = invoices.select(*DOC_KEY, "batch_id", "invoice_id", F.col("xml_name").alias("name")) \
         .join(docs.select(*DOC_KEY, "content"), DOC_KEY, "inner")

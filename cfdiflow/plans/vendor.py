@@ -73,6 +73,35 @@ class VendorStage:
     def verdicts(self) -> DataFrame:
         return V.vendor_verdicts(self.facts, self.allowed, self.acting)
 
+    @cached_property
+    def line_facts(self) -> DataFrame:
+        """Every line with its product match, prices, matched tax ids and
+        ledger account: the line-level input of verdicts, totals and the
+        ledger lines."""
+        from cfdiflow.operators.accounts import assign_ledger_accounts
+        priced = P.price_lines(self.matched_lines, self.line_taxes)
+        tax_ids = self.line_taxes.where(F.col("matched")).groupBy(*LINE_KEY).agg(
+            F.transform(F.sort_array(F.collect_list(F.struct("tax_no", "tax_id"))),
+                        lambda x: x["tax_id"]).alias("tax_ids"))
+        with_ids = priced.join(tax_ids, LINE_KEY, "left").withColumn(
+            "tax_ids", F.coalesce(F.col("tax_ids"), F.array().cast("array<bigint>")))
+        return assign_ledger_accounts(with_ids, self.t.products, "vendor", self.default_account_id)
+
+    default_account_id = 6000
+
+    def materialize(self, session_stage) -> "VendorStage":
+        """Stage line facts, tax lines, totals and verdicts once, so that the
+        several tables an import writes read them instead of recomputing
+        their lineage.  ``session_stage(df, name)`` writes and reads back."""
+        facts = session_stage(self.line_facts, "vendor_line_facts")
+        self.__dict__["line_facts"] = facts
+        self.__dict__["matched_lines"] = facts
+        self.__dict__["priced_lines"] = facts
+        self.__dict__["tax_lines"] = session_stage(self.tax_lines, "vendor_tax_lines")
+        self.__dict__["totals"] = session_stage(self.totals, "vendor_totals")
+        self.__dict__["verdicts"] = session_stage(self.verdicts, "vendor_verdicts")
+        return self
+
 
 def resolve_company(spark: SparkSession, folder: str, side: str = "vendor") -> DataFrame:
     """The company each readable document belongs to, from its RFC."""
