@@ -2,10 +2,13 @@
 
 A plain ``row_number()`` window sorts each group inside one task.  When one
 group holds a large share of all rows (many copies of one file, one busy
-UUID), that task becomes the job.  ``group_row_number`` ranks small groups
-with the window and ranks large groups through a global range-partitioned
-sort: each partition numbers its own slice of a hot group, and per-partition
-counts (a small table: hot groups × partitions) give the offsets.
+UUID), that task becomes the job.  ``group_row_number`` first looks for
+groups above a size threshold (one aggregate over the keys).  Without any,
+it is a plain window.  Otherwise small groups are ranked by the window and
+hot groups by a global range-partitioned sort: the sorted hot rows are
+staged with their partition number, each partition numbers its own slice of
+a group, and per-partition counts (a small table: hot groups × partitions)
+give the offsets.
 """
 
 from __future__ import annotations
@@ -26,31 +29,37 @@ def group_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` must make rows unique inside a group.  Rows with a null key are
     a group of their own, as with a window.
     """
+    from cfdiflow.session import stage
+
     keys = list(keys)
     order = list(order)
+    window = Window.partitionBy(*keys).orderBy(*order)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows"))
-    tagged = df.join(sizes, [df[k].eqNullSafe(sizes[k]) for k in keys], "left") \
-        .select(df["*"], sizes["_group_rows"])
-    small = tagged.where(F.col("_group_rows") <= hot_rows)
-    hot = tagged.where(F.col("_group_rows") > hot_rows)
+    hot_keys = sizes.where(F.col("_group_rows") > hot_rows).select(*keys)
+    if hot_keys.limit(1).count() == 0:
+        return df.withColumn(name, F.row_number().over(window))
 
-    window = Window.partitionBy(*keys).orderBy(*order)
-    small_ranked = small.withColumn(name, F.row_number().over(window)).drop("_group_rows")
-
-    # Hot groups: a global sort splits each group over many partitions.
-    sorted_hot = hot.drop("_group_rows").orderBy(*(keys + order)) \
-        .withColumn("_part", F.spark_partition_id())
-    slice_window = Window.partitionBy(*(keys + ["_part"])).orderBy(*order)
-    local = sorted_hot.withColumn("_local", F.row_number().over(slice_window))
-    counts = sorted_hot.groupBy(*(keys + ["_part"])).agg(F.count(F.lit(1)).alias("_n"))
+    marked = hot_keys.withColumn("_hot", F.lit(True))
+    tagged = df.join(marked, [df[k].eqNullSafe(marked[k]) for k in keys], "left") \
+        .select(df["*"], marked["_hot"])
+    small = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    small_ranked = small.withColumn(name, F.row_number().over(window))
+
+    # Hot groups: a global sort splits each group over many partitions; the
+    # sorted rows are staged so that every later read sees the same slices.
+    hot = tagged.where(F.col("_hot")).drop("_hot")
+    sliced = stage(hot.orderBy(*(keys + order)).withColumn("_part", F.spark_partition_id()),
+                   "ranking_hot_groups")
+    local = sliced.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*(keys + ["_part"])).orderBy(*order)))
+    counts = sliced.groupBy(*(keys + ["_part"])).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(
             Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)))
     join_cond = [local[k].eqNullSafe(offsets[k]) for k in keys] + [local["_part"] == offsets["_part"]]
-    hot_ranked = local.join(offsets, join_cond, "left").select(
-        local["*"], offsets["_offset"]) \
+    hot_ranked = local.join(offsets, join_cond, "left").select(local["*"], offsets["_offset"]) \
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")) \
         .drop("_part", "_local", "_offset")
     return small_ranked.unionByName(hot_ranked.select(small_ranked.columns))
