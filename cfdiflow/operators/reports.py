@@ -228,8 +228,8 @@ def legend_xml(legends: DataFrame) -> DataFrame:
             F.col("norma").alias("_norma"), F.col("texto_leyenda").alias("_textoLeyenda")))).alias("_l"))
     body = F.struct(F.lit("1.0").alias("_version"), F.transform(
         F.col("_l"), lambda s: s.dropFields("position")).alias("leyendasFisc:Leyenda"))
-    return grouped.select("invoice_id", F.to_xml(body, {"rowTag": "leyendasFisc:LeyendasFiscales",
-                                                       "validateName": "false", "indent": ""}).alias("xml"))
+    xml = F.to_xml(body, {"rowTag": "leyendasFisc:LeyendasFiscales", "validateName": "false", "indent": ""})
+    return grouped.select("invoice_id", F.regexp_replace(xml, r"\s+$", "").alias("xml"))
 
 
 def buyer_addendas(invoices: DataFrame, partners: DataFrame) -> DataFrame:
@@ -308,3 +308,18 @@ def report_headers(invoices: DataFrame, docs: DataFrame, partners: DataFrame) ->
         stamp(F.try_element_at(_literal_map(PAYMENT_POLICY_LABELS), F.col("_policy"))).alias("payment_policy_label"),
         F.col("currency_code"), stamp(F.col("_rate")).alias("exchange_rate"),
         F.coalesce(F.col("_has_discount"), F.lit(False)).alias("has_discount"))
+
+
+def buyer_addenda_xml(addendas: DataFrame, root_tag: str = "Addenda") -> DataFrame:
+    """The buyer addenda XML per invoice from ``buyer_addendas`` rows; the
+    root tag (with its prefix) is the caller's.  Null values are left out."""
+    body = F.struct(
+        F.struct(F.col("plant").alias("_Plant"), F.col("fiscal_doc").alias("_FisicalDoc"),
+                 F.col("company_code").alias("_CompanyCode"), F.col("company_name").alias("_CompanyName"))
+        .alias("Factura"),
+        F.struct(F.col("currency").alias("_Currency")).alias("Moneda"),
+        F.struct(F.col("supp_code").alias("_SuppCode")).alias("Proveedor"),
+        F.struct(F.col("purchase_order").alias("_PurchaseOrder"), F.col("delivery_note").alias("_DeliveryNote"))
+        .alias("Pur"))
+    xml = F.to_xml(body, {"rowTag": root_tag, "validateName": "false", "indent": ""})
+    return addendas.select("invoice_id", "addenda", F.regexp_replace(xml, r"\s+$", "").alias("xml"))

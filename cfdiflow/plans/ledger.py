@@ -261,3 +261,15 @@ def render_trade_complements(spark: SparkSession, folder: str) -> DataFrame:
     named = AD.denormalize_addresses(t.partners, t.catalog_lines)
     ids = R.compose_line_identifiers(t.ledger_lines, t.products)
     return T.trade_complements(t.ledger_invoices, v, totals, t.partners, t.companies, named, t.fx_rates, ids)
+
+
+def render_legend_complements(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``LeyendasFiscales`` XML of each invoice that has fiscal legends."""
+    return R.legend_xml(R.legend_complements(Inputs(spark, folder).t.ledger_invoices))
+
+
+def render_buyer_addendas(spark: SparkSession, folder: str, root_tag: str = "Addenda") -> DataFrame:
+    """The buyer addenda XML of each customer invoice whose partner (or its
+    parent) selects an addenda."""
+    t = Inputs(spark, folder).t
+    return R.buyer_addenda_xml(R.buyer_addendas(t.ledger_invoices, t.partners), root_tag)

@@ -92,6 +92,8 @@ JOBS = {
     ledger.report_lines: None,
     ledger.value_export_invoices: None,
     ledger.render_trade_complements: ["invoice_id"],
+    ledger.render_legend_complements: ["invoice_id"],
+    ledger.render_buyer_addendas: ["invoice_id"],
 }
 
 
