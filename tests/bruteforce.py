@@ -86,8 +86,20 @@ def parse(content: bytes):
         if stamp is not None:
             uuid = _attr(stamp, "UUID") or None
             break
-    lines = []
+    lines, taxes = [], []
     for concept in _children(_child(root, "Conceptos"), "Concepto"):
+        entries = []
+        impuestos = _child(concept, "Impuestos")
+        for group, tax_kind, sign in (("Traslados", "transfer", 1), ("Retenciones", "withholding", -1)):
+            tag = "Traslado" if tax_kind == "transfer" else "Retencion"
+            for t in _children(_child(impuestos, group), tag):
+                rate = _attr(t, "TasaOCuota")
+                if rate is None:
+                    continue
+                entries.append({"kind": tax_kind,
+                                "rate": (Decimal(rate) * 100 * sign).quantize(Decimal("0.0001"), ROUND_HALF_UP),
+                                "amount": _dec(_attr(t, "Importe"), Decimal(0)) * sign})
+        taxes.append(entries)
         amount = _dec(_attr(concept, "Importe"), Decimal(0))
         disc = _dec(_attr(concept, "Descuento"), Decimal(0))
         pct = (disc / amount * 100).quantize(Decimal("0.000001"), ROUND_HALF_UP) if amount > 0 else Decimal(0)
@@ -102,6 +114,20 @@ def parse(content: bytes):
             "price_unit": _dec(_attr(concept, "ValorUnitario"), Decimal(0)),
             "declared_amount": amount, "discount": pct,
         })
+    serie, folio = _attr(root, "Serie"), _attr(root, "Folio")
+    letter = kind[:1].upper() if kind else "I"
+    impuestos = _child(root, "Impuestos")
+    tax_text = _attr(impuestos, "TotalImpuestosTrasladados")
+    rate_text = _attr(root, "TipoCambio")
+    header = {
+        "name": folio if not serie else (None if folio is None else f"{serie}/{folio}"),
+        "type": {"I": "in_invoice", "P": "in_payment"}.get(letter, "in_refund"),
+        "currency_code": _attr(root, "Moneda"),
+        "exchange_rate": Decimal(1) if rate_text is None else _dec(rate_text),
+        "declared_subtotal": _dec(_attr(root, "SubTotal")),
+        "declared_tax": Decimal(0) if tax_text is None else _dec(tax_text),
+        "declared_total": _dec(_attr(root, "Total")),
+    }
     return {"parse_error": False, "version": _attr(root, "Version"), "issuer_rfc": issuer,
             "receiver_rfc": receiver, "doc_type": kind[:1].upper() if kind is not None else None,
-            "uuid": uuid, "line_count": len(lines), "lines": lines}
+            "uuid": uuid, "line_count": len(lines), "lines": lines, "taxes": taxes, "header": header}

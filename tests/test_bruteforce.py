@@ -39,3 +39,35 @@ def test_parse_and_lines_match_plain_reading(spark, data_dir, sample):
                 assert got[field] == value.quantize(Decimal("0.000001")), (key, field)
             else:
                 assert got[field] == value, (key, field)
+
+
+def _q6(v):
+    return None if v is None else v.quantize(Decimal("0.000001"))
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_headers_and_taxes_match_plain_reading(spark, data_dir, sample):
+    folder = f"{data_dir}/{sample}"
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    headers = {(r["upload_id"], r["member_name"]): r for r in documents.vendor_headers(spark, folder).collect()}
+    for key, doc in docs.items():
+        if doc["parse_error"]:
+            assert key not in headers
+            continue
+        got = headers[key]
+        for field, value in doc["header"].items():
+            want = _q6(value) if isinstance(value, Decimal) else value
+            assert got[field] == want, (key, field)
+    for side in ("vendor", "customer"):
+        want = {}
+        for (u, m), doc in docs.items():
+            if doc["parse_error"] or doc["version"] != "3.3":
+                continue
+            for n, entries in enumerate(doc["taxes"], 1):
+                chosen = [e for e in entries if side == "customer" or e["kind"] == "transfer"]
+                for t, e in enumerate(chosen, 1):
+                    want[(u, m, n, t)] = (e["kind"], e["rate"], _q6(e["amount"]))
+        got = {(r["upload_id"], r["member_name"], r["line_no"], r["tax_no"]): (r["kind"], r["rate"], r["amount"])
+               for r in documents.explode_line_taxes(spark, folder, side).collect()}
+        assert got == want, side
