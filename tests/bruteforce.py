@@ -114,6 +114,12 @@ def parse(content: bytes):
             "price_unit": _dec(_attr(concept, "ValorUnitario"), Decimal(0)),
             "declared_amount": amount, "discount": pct,
         })
+    related = [_attr(r, "UUID") for r in _children(_child(root, "CfdiRelacionados"), "CfdiRelacionado")]
+    transfers = []
+    for t in _children(_child(_child(root, "Impuestos"), "Traslados"), "Traslado"):
+        frac, tasa = _dec(_attr(t, "TasaOCuota")), _dec(_attr(t, "tasa"))
+        pct = frac * 100 if frac is not None else (None if tasa is None else (tasa if tasa > 1 else tasa * 100))
+        transfers.append((pct, _dec(_attr(t, "Importe"), Decimal(0))))
     serie, folio = _attr(root, "Serie"), _attr(root, "Folio")
     letter = kind[:1].upper() if kind else "I"
     impuestos = _child(root, "Impuestos")
@@ -128,6 +134,87 @@ def parse(content: bytes):
         "declared_tax": Decimal(0) if tax_text is None else _dec(tax_text),
         "declared_total": _dec(_attr(root, "Total")),
     }
+    header["related_uuid"] = related[0] if related else None
+    header["transfers"] = transfers
     return {"parse_error": False, "version": _attr(root, "Version"), "issuer_rfc": issuer,
             "receiver_rfc": receiver, "doc_type": kind[:1].upper() if kind is not None else None,
             "uuid": uuid, "line_count": len(lines), "lines": lines, "taxes": taxes, "header": header}
+
+
+def _blank(v):
+    return v is None or v == ""
+
+
+def _r(v, places):
+    return v.quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP)
+
+
+def vendor_import(docs, t, acting=1, allowed=(1, 2)):
+    """Outcome of a vendor import per document key, from plain tables.
+
+    ``docs`` maps keys to ``parse`` results; ``t`` maps table names to lists
+    of row dicts.
+    """
+    ledger_uuids = {r["uuid"] for r in t["ledger_invoices"] if r["uuid"] is not None}
+    own = {c["partner_id"]: c["company_id"] for c in t["companies"]}
+    company_by_vat = {}
+    for p in t["partners"]:
+        if p["partner_id"] in own and not _blank(p["vat"]):
+            cid = own[p["partner_id"]]
+            company_by_vat[p["vat"]] = min(cid, company_by_vat.get(p["vat"], cid))
+    vendor_vats = {p["vat"] for p in t["partners"] if p["active"] and p["company_id"] == acting and not _blank(p["vat"])}
+    active_codes = {c["code"] for c in t["currencies"] if c["active"]}
+    products = [p for p in t["products"] if p["active"] and p["company_id"] == acting and not _blank(p["code"])]
+    rates = {}
+    for x in t["taxes"]:
+        if x["active"] and x["type_tax_use"] == "purchase" and x["company_id"] == acting:
+            rates.setdefault(x["rate"], []).append(x["tax_id"])
+
+    def matches(line):
+        pc, sc = line["product_code"], line["sat_code"]
+        if pc is not None and sc is not None:
+            return sum(1 for p in products if p["code"] == pc and not _blank(p["sat_code"]) and p["sat_code"] == sc)
+        if pc is not None:
+            return sum(1 for p in products if p["code"] == pc)
+        return 0
+
+    out = {}
+    for key, d in docs.items():
+        if d["parse_error"]:
+            out[key] = ("error", "ParseError", None)
+            continue
+        h = d["header"]
+        company = company_by_vat.get(d["receiver_rfc"])
+        if h["type"] == "in_payment":
+            verdict = ("skipped", "InvoiceNotProcessableError")
+        elif h["type"] == "in_refund" and not _blank(h["related_uuid"]) and h["related_uuid"] not in ledger_uuids:
+            verdict = ("error", "MissingRelatedUUIDError")
+        elif d["uuid"] is not None and d["uuid"] in ledger_uuids:
+            verdict = ("error", "DuplicateUUIDError")
+        elif company is None:
+            verdict = ("error", "MissingCompanyError")
+        elif company not in set(allowed) | {acting}:
+            verdict = ("error", "InvalidCompanyError")
+        elif d["issuer_rfc"] not in vendor_vats:
+            verdict = ("error", "MissingPartnerError")
+        elif h["currency_code"] not in active_codes:
+            verdict = ("error", "InvalidCurrencyError")
+        elif any(matches(line) != 1 for line in d["lines"]):
+            verdict = ("error", "InvalidProductLinesError")
+        else:
+            verdict = ("pending", None)
+        untaxed = sum((_r(line["quantity"] * _r(line["price_unit"] * (100 - line["discount"]) / 100, 6), 2)
+                       for line in d["lines"]), Decimal(0))
+        tax = sum((_r(amount, 2) for pct, amount in h["transfers"]
+                   if pct is not None and _r(pct, 4) in rates), Decimal(0))
+        out[key] = verdict + ((untaxed, tax, untaxed + tax),)
+    seen = set()
+    for key in sorted(k for k, v in out.items() if v[0] == "pending"):
+        uuid = docs[key]["uuid"]
+        if not _blank(uuid) and uuid in seen:
+            out[key] = ("error", "DuplicateUUIDError", None)
+            continue
+        if not _blank(uuid):
+            seen.add(uuid)
+        out[key] = ("done", None, out[key][2])
+    return {k: (v[0], v[1], v[2] if v[0] == "done" else None) for k, v in out.items()}
