@@ -218,3 +218,69 @@ def vendor_import(docs, t, acting=1, allowed=(1, 2)):
             seen.add(uuid)
         out[key] = ("done", None, out[key][2])
     return {k: (v[0], v[1], v[2] if v[0] == "done" else None) for k, v in out.items()}
+
+
+def customer_import(docs, t, acting=1):
+    """Outcome of an issued-invoice import per readable document key."""
+    first_partner = {}
+    for p in sorted(t["partners"], key=lambda p: p["partner_id"]):
+        if p["active"] and not _blank(p["vat"]) and p["vat"] not in first_partner:
+            first_partner[p["vat"]] = p
+    sale = {}
+    for x in sorted(t["taxes"], key=lambda x: x["tax_id"]):
+        if x["active"] and x["type_tax_use"] == "sale":
+            sale.setdefault(x["rate"], x["tax_id"])
+    by_code = {}
+    for p in t["products"]:
+        if p["active"] and not _blank(p["code"]):
+            by_code.setdefault(p["code"], []).append(p)
+
+    def product(code):
+        if code is None:
+            return None
+        found = by_code.get(code)
+        if not found and "{=}" in code:
+            head = code.split("{=}", 1)[0]
+            found = by_code.get(head) if head else None
+        return found[0] if found and len(found) == 1 else None
+
+    out = {}
+    for key, d in docs.items():
+        if d["parse_error"]:
+            continue
+        h = d["header"]
+        company_partner = first_partner.get(d["issuer_rfc"])
+        taxes = d["taxes"] if d["version"] == "3.3" else [[] for _ in d["lines"]]
+        missing = None
+        for entries in taxes:
+            for e in entries:
+                if _r(e["rate"], 4) not in sale:
+                    missing = missing or e["kind"]
+        matched = [product(line["product_code"]) for line in d["lines"]]
+        if company_partner is None or company_partner["company_id"] is None:
+            verdict = "MissingCompanyError"
+        elif company_partner["company_id"] != acting:
+            verdict = "InvalidCompanyError"
+        elif d["receiver_rfc"] not in first_partner:
+            verdict = "MissingPartnerError"
+        elif missing == "transfer":
+            verdict = "MissingTaxError"
+        elif missing == "withholding":
+            verdict = "MissingRetentionError"
+        elif any(m is None for m in matched):
+            verdict = "InvalidProductLinesError"
+        elif any(m["income_account_id"] is None for m in matched):
+            verdict = "MissingAccountError"
+        else:
+            verdict = None
+        if verdict is not None:
+            out[key] = ("error", verdict, None)
+            continue
+        untaxed = sum((_r(line["declared_amount"], 2) for line in d["lines"]), Decimal(0))
+        transfers = sum((e["amount"] for entries in taxes for e in entries if e["kind"] == "transfer"), Decimal(0))
+        all_taxes = [sum((e["amount"] for e in entries), Decimal(0)) for entries in taxes]
+        header_tax = h["declared_tax"] or Decimal(0)
+        tax = transfers if header_tax == 0 else header_tax
+        signed = sum((_r(line["declared_amount"], 2) + _r(x, 2) for line, x in zip(d["lines"], all_taxes)), Decimal(0))
+        out[key] = ("done", None, (_r(untaxed, 2), _r(tax, 2), _r(untaxed + header_tax, 2), _r(signed, 2)))
+    return out

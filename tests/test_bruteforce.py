@@ -89,3 +89,22 @@ def test_vendor_import_matches_plain_import(spark, data_dir, sample, tmp_path):
     assert set(got) == set(want)
     diffs = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not diffs, list(diffs.items())[:5]
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_customer_import_matches_plain_import(spark, data_dir, sample, tmp_path):
+    from cfdiflow.plans import imports
+    folder = f"{data_dir}/{sample}"
+    tables = {name: [r.asDict() for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()]
+              for name in ("partners", "products", "taxes")}
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    want = bruteforce.customer_import(docs, tables)
+    got = {}
+    for r in imports.import_customer_invoices(spark, folder, str(tmp_path / "ledger")).collect():
+        amounts = None if r["state"] != "done" else (
+            r["amount_untaxed"], r["amount_tax"], r["amount_total"], r["amount_total_signed"])
+        got[(r["upload_id"], r["member_name"])] = (r["state"], r["error_code"], amounts)
+    assert set(got) == set(want)
+    diffs = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
+    assert not diffs, list(diffs.items())[:5]
