@@ -135,10 +135,10 @@ def parse(content: bytes):
         "declared_total": _dec(_attr(root, "Total")),
     }
     header["related_uuid"] = related[0] if related else None
-    header["transfers"] = transfers
     return {"parse_error": False, "version": _attr(root, "Version"), "issuer_rfc": issuer,
             "receiver_rfc": receiver, "doc_type": kind[:1].upper() if kind is not None else None,
-            "uuid": uuid, "line_count": len(lines), "lines": lines, "taxes": taxes, "header": header}
+            "uuid": uuid, "line_count": len(lines), "lines": lines, "taxes": taxes, "header": header,
+            "transfers": transfers}
 
 
 def _blank(v):
@@ -205,7 +205,7 @@ def vendor_import(docs, t, acting=1, allowed=(1, 2)):
             verdict = ("pending", None)
         untaxed = sum((_r(line["quantity"] * _r(line["price_unit"] * (100 - line["discount"]) / 100, 6), 2)
                        for line in d["lines"]), Decimal(0))
-        tax = sum((_r(amount, 2) for pct, amount in h["transfers"]
+        tax = sum((_r(amount, 2) for pct, amount in d["transfers"]
                    if pct is not None and _r(pct, 4) in rates), Decimal(0))
         out[key] = verdict + ((untaxed, tax, untaxed + tax),)
     seen = set()
