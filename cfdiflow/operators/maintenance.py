@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cfdiflow.functions.joins import bounded_broadcast
 from cfdiflow.functions.text import is_blank
 
 
@@ -19,14 +20,14 @@ def currencies_needed(docs: DataFrame, currencies: DataFrame) -> tuple[DataFrame
     used = docs.where(~is_blank(F.col("currency_code"))).groupBy(
         F.col("currency_code").alias("code")).agg(F.count(F.lit(1)).alias("documents"))
     first = currencies.groupBy("code").agg(F.min(F.struct("currency_id", "active")).alias("c"))
-    report = used.join(F.broadcast(first), "code", "left").select(
+    report = used.join(bounded_broadcast(first), "code", "left").select(
         "code", F.col("c.currency_id").alias("currency_id"),
         F.when(F.col("c").isNull(), "unknown").when(F.col("c.active"), "already_active")
         .otherwise("activated").alias("action"),
         "documents")
     to_enable = report.where(F.col("action") == "activated").select(
         F.col("currency_id").alias("_enable"))
-    next_table = currencies.join(F.broadcast(to_enable), F.col("currency_id") == F.col("_enable"), "left") \
+    next_table = currencies.join(bounded_broadcast(to_enable), F.col("currency_id") == F.col("_enable"), "left") \
         .withColumn("active", F.col("active") | F.col("_enable").isNotNull()).drop("_enable")
     return report, next_table
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cfdiflow.functions.joins import bounded_broadcast
 from cfdiflow.functions.text import blank_to_null, is_blank
 from cfdiflow.operators.documents import DOC_KEY, LINE_KEY
 
@@ -53,7 +54,7 @@ def resolve_company(headers: DataFrame, companies: DataFrame, partners: DataFram
     ``issuer_rfc`` (customer).
     """
     if side == "vendor":
-        lookup = F.broadcast(company_by_own_partner(companies, partners))
+        lookup = bounded_broadcast(company_by_own_partner(companies, partners))
         out = headers.join(lookup.withColumnRenamed("vat", "_rfc"),
                            headers["receiver_rfc"] == F.col("_rfc"), "left")
         return out.drop("_rfc")
@@ -99,7 +100,7 @@ def resolve_currency(headers: DataFrame, currencies: DataFrame) -> DataFrame:
     by_code = currencies.groupBy("code").agg(
         F.min(F.when(F.col("active"), F.col("currency_id"))).alias("currency_id"),
         F.count(F.lit(1)).alias("_known"))
-    out = headers.join(F.broadcast(by_code), headers["currency_code"] == by_code["code"], "left")
+    out = headers.join(bounded_broadcast(by_code), headers["currency_code"] == by_code["code"], "left")
     status = (F.when(is_blank(F.col("currency_code")), "missing")
               .when(F.col("currency_id").isNotNull(), "ok")
               .when(F.col("_known").isNotNull(), "inactive")
@@ -185,7 +186,7 @@ def match_taxes(line_taxes: DataFrame, taxes: DataFrame, side: str = "vendor",
                 company_id: int | None = None) -> DataFrame:
     """Add ``tax_id``, ``tax_account_id`` and ``matched`` to tax entries by
     signed percentage and use; the tax kind plays no part."""
-    lookup = F.broadcast(taxes_by_rate(taxes, side, company_id).select(
+    lookup = bounded_broadcast(taxes_by_rate(taxes, side, company_id).select(
         F.col("rate").alias("_rate"), "tax_id", F.col("account_id").alias("tax_account_id")))
     out = line_taxes.join(lookup, line_taxes["rate"] == F.col("_rate"), "left").drop("_rate")
     return out.withColumn("matched", F.col("tax_id").isNotNull())

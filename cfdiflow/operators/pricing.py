@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cfdiflow.functions.joins import bounded_broadcast
 from cfdiflow.functions.money import DEC2, DEC6, round2
 from cfdiflow.operators.documents import DOC_KEY, LINE_KEY, document_transfers
 from cfdiflow.operators.matching import taxes_by_rate
@@ -58,7 +59,7 @@ def vendor_tax_lines(docs: DataFrame, priced_lines: DataFrame, taxes: DataFrame,
     dropped and rows are not merged.  The base is the whole document's
     untaxed amount.
     """
-    lookup = F.broadcast(taxes_by_rate(taxes, "vendor", acting_company_id).select(
+    lookup = bounded_broadcast(taxes_by_rate(taxes, "vendor", acting_company_id).select(
         F.col("rate").alias("_rate"), "tax_id", "account_id"))
     entries = document_transfers(docs)
     matched = entries.join(lookup, entries["rate"] == F.col("_rate"), "inner").drop("_rate")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cfdiflow.functions.joins import bounded_broadcast
 from cfdiflow.functions.money import DEC2, DEC6, money_text, round2
 from cfdiflow.functions.text import strip_slashes
 
@@ -62,7 +63,7 @@ def line_tax_entries(lines: DataFrame, taxes: DataFrame) -> DataFrame:
                             F.posexplode("tax_ids").alias("_pos", "tax_id"))
     t = taxes.select(F.col("tax_id").alias("_tid"), "name", "description", "rate", "tags", "factor_type",
                      "group_id", "group_name", "group_sequence")
-    return exploded.join(F.broadcast(t), F.col("tax_id") == F.col("_tid"), "inner") \
+    return exploded.join(bounded_broadcast(t), F.col("tax_id") == F.col("_tid"), "inner") \
         .withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos", "_tid")
 
 
@@ -99,7 +100,7 @@ def tax_group_totals(invoices: DataFrame, lines: DataFrame, taxes: DataFrame,
     symbols = currencies.groupBy("code").agg(F.min(F.struct("currency_id", "symbol"))["symbol"].alias("_symbol"))
     inv = invoices.select(F.col("invoice_id").alias("_iid"), "currency_code")
     out = g.join(inv, F.col("invoice_id") == F.col("_iid"), "left") \
-        .join(F.broadcast(symbols), F.col("currency_code") == F.col("code"), "left")
+        .join(bounded_broadcast(symbols), F.col("currency_code") == F.col("code"), "left")
     return out.select("invoice_id", "group_id", "group_name", "position", "amount", "base",
                       money_text(F.col("_symbol"), F.col("amount")).alias("amount_text"),
                       money_text(F.col("_symbol"), F.col("base")).alias("base_text"))

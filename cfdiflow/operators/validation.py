@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cfdiflow.functions.joins import bounded_broadcast
 from cfdiflow.functions.ranking import group_row_number
 from cfdiflow.functions.text import is_blank
 from cfdiflow.operators.documents import DOC_KEY
@@ -75,7 +76,7 @@ def vendor_facts(docs: DataFrame, headers: DataFrame, matched_lines: DataFrame,
     booked = ledger_uuids(ledger)
     related = booked.select(F.col("uuid").alias("_rel"), F.lit(True).alias("_rel_found"))
     dup = booked.select(F.col("uuid").alias("_dup"), F.lit(True).alias("_in_ledger"))
-    companies_by_vat = F.broadcast(company_by_own_partner(companies, partners).select(
+    companies_by_vat = bounded_broadcast(company_by_own_partner(companies, partners).select(
         F.col("vat").alias("_c_vat"), "company_id"))
     partners_by_vat = partner_by_vat(partners, acting_company_id).select(
         F.col("vat").alias("_p_vat"), "partner_id")

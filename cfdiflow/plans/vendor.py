@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cfdiflow.functions.joins import bounded_broadcast
 from cfdiflow.functions.money import DEC2
 from cfdiflow.operators import documents as D
 from cfdiflow.operators import matching as M
@@ -322,7 +323,7 @@ def resolve_payment_terms(spark: SparkSession, folder: str, terms: DataFrame | N
     out = docs.join(positions, F.col("partner_id") == F.col("_pp"), "left").drop("_pp")
     if terms is not None:
         first = terms.groupBy(F.col("name").alias("_tn")).agg(F.min("term_id").alias("term_id"))
-        out = out.join(F.broadcast(first), F.col("term_name") == F.col("_tn"), "left").drop("_tn")
+        out = out.join(bounded_broadcast(first), F.col("term_name") == F.col("_tn"), "left").drop("_tn")
     else:
         out = out.withColumn("term_id", F.lit(None).cast("bigint"))
     return out.select(*DOC_KEY, "term_name",
