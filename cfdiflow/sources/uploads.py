@@ -13,6 +13,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,29 +74,54 @@ def _xml_members(content: bytes) -> list[tuple[int, str, bytes]]:
     return out
 
 
+def _member_rows(archives: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of the ``.xml`` members of (upload_id, batch_id,
+    received_at, file_name, content) archives, flushed every 256 members so
+    that large archives never pile up in memory."""
+    rows = {f.name: [] for f in MEMBER_SCHEMA.fields}
+    for upload_id, batch_id, received_at, file_name, content in archives:
+        if content is None:
+            continue
+        for index, name, data in _xml_members(content):
+            rows["upload_id"].append(upload_id)
+            rows["batch_id"].append(batch_id)
+            rows["received_at"].append(received_at)
+            rows["file_name"].append(file_name)
+            rows["member_index"].append(index)
+            rows["member_name"].append(name)
+            rows["content"].append(data)
+        if len(rows["upload_id"]) >= 256:
+            yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
+            rows = {f.name: [] for f in MEMBER_SCHEMA.fields}
+    if rows["upload_id"]:
+        yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
+
+
+def _archive_tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    cols = batch.select(["upload_id", "batch_id", "received_at", "file_name", "content"]).to_pydict()
+    return zip(cols["upload_id"], cols["batch_id"], cols["received_at"], cols["file_name"], cols["content"])
+
+
 def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols = batch.to_pydict()
-        rows = {f.name: [] for f in MEMBER_SCHEMA.fields}
-        for upload_id, batch_id, received_at, file_name, content in zip(
-                cols["upload_id"], cols["batch_id"], cols["received_at"], cols["file_name"],
-                cols["content"]):
-            if content is None:
-                continue
-            for index, name, data in _xml_members(content):
-                rows["upload_id"].append(upload_id)
-                rows["batch_id"].append(batch_id)
-                rows["received_at"].append(received_at)
-                rows["file_name"].append(file_name)
-                rows["member_index"].append(index)
-                rows["member_name"].append(name)
-                rows["content"].append(data)
-            # Flush per archive so that large archives never pile up in memory.
-            if len(rows["upload_id"]) >= 256:
-                yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
-                rows = {f.name: [] for f in MEMBER_SCHEMA.fields}
-        if rows["upload_id"]:
-            yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
+        yield from _member_rows(_archive_tuples(batch))
+
+
+def _document_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Loose XML rows pass through as Arrow slices (never converted to Python
+    objects); archives are opened and replaced by their members."""
+    for batch in batches:
+        kind = batch.column("kind")
+        loose = batch.filter(pc.equal(kind, "xml"))
+        if loose.num_rows:
+            n = loose.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [loose.column("upload_id"), loose.column("batch_id"), loose.column("received_at"),
+                 loose.column("file_name"), pa.array([-1] * n, pa.int32()), pa.array([""] * n, pa.string()),
+                 loose.column("content")], schema=_ARROW_SCHEMA)
+        archives = batch.filter(pc.equal(kind, "zip"))
+        if archives.num_rows:
+            yield from _member_rows(_archive_tuples(archives))
 
 
 _ARROW_SCHEMA = pa.schema([
@@ -138,11 +164,14 @@ def raw_documents(uploads: DataFrame) -> DataFrame:
 
     Columns: upload_id, member_name ('' for a loose file), member_index (-1 for
     a loose file), batch_id, received_at, file_name, content.
+
+    The upload table is read once: every accepted upload goes through one
+    Arrow pass in which loose files are passed on as they are and archives
+    are expanded, so the bytes are scanned a single time.
     """
     uploads = spread_for_parsing(uploads)
-    loose = uploads.where(upload_kind(F.col("file_name")) == "xml").select(
-        "upload_id", F.lit("").alias("member_name"), F.lit(-1).alias("member_index"),
-        "batch_id", "received_at", "file_name", "content")
-    members = expand_archives(uploads).select(
+    accepted = uploads.select("upload_id", "batch_id", "received_at", "file_name", "content",
+                              upload_kind(F.col("file_name")).alias("kind")) \
+        .where(F.col("kind") != "rejected")
+    return accepted.mapInArrow(_document_batches, MEMBER_SCHEMA).select(
         "upload_id", "member_name", "member_index", "batch_id", "received_at", "file_name", "content")
-    return loose.unionByName(members)
