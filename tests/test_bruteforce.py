@@ -108,3 +108,26 @@ def test_customer_import_matches_plain_import(spark, data_dir, sample, tmp_path)
     assert set(got) == set(want)
     diffs = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not diffs, list(diffs.items())[:5]
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_resent_documents_match_plain_byte_comparison(spark, data_dir, sample):
+    folder = f"{data_dir}/{sample}"
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    meta = {u["upload_id"]: (u["received_at"], u["batch_id"]) for u in uploads}
+    groups = {}
+    for upload_id, member, content in bruteforce.documents(uploads):
+        groups.setdefault(bytes(content), []).append((meta[upload_id][0], upload_id, member))
+    want = {}
+    for copies in groups.values():
+        if len(copies) < 2:
+            continue
+        copies.sort()
+        first = copies[0][1]
+        for n, (_, upload_id, member) in enumerate(copies, 1):
+            want[(upload_id, member)] = (meta[upload_id][1], n, len(copies), first,
+                                         meta[first][1] == meta[upload_id][1])
+    got = {(r["upload_id"], r["member_name"]): (r["batch_id"], r["copy_no"], r["copies"], r["first_upload_id"],
+                                                r["same_batch"])
+           for r in documents.resent_documents(spark, folder).collect()}
+    assert got == want
