@@ -7,6 +7,7 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 
@@ -67,6 +68,16 @@ def _dec(text, default=None):
         return default
 
 
+def iso_datetime(text):
+    """An ISO date-time text as a datetime; anything else gives None."""
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?", text):
+        return None
+    try:
+        return datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
 def parse(content: bytes):
     """The parse view of one document: a dict, or None fields on error."""
     try:
@@ -76,15 +87,15 @@ def parse(content: bytes):
     issuer = _attr(_child(root, "Emisor"), "Rfc")
     receiver = _attr(_child(root, "Receptor"), "Rfc")
     fecha = _attr(root, "Fecha")
-    if (not issuer or not receiver or fecha is None
-            or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?", fecha)):
+    if not issuer or not receiver or iso_datetime(fecha) is None:
         return {"parse_error": True}
     kind = _attr(root, "TipoDeComprobante")
-    uuid = None
+    uuid = stamped_at = None
     for comp in _children(root, "Complemento"):
         stamp = _child(comp, "TimbreFiscalDigital")
         if stamp is not None:
             uuid = _attr(stamp, "UUID") or None
+            stamped_at = iso_datetime(_attr(stamp, "FechaTimbrado"))
             break
     lines, taxes = [], []
     for concept in _children(_child(root, "Conceptos"), "Concepto"):
@@ -137,7 +148,7 @@ def parse(content: bytes):
     header["related_uuid"] = related[0] if related else None
     return {"parse_error": False, "version": _attr(root, "Version"), "issuer_rfc": issuer,
             "receiver_rfc": receiver, "doc_type": kind[:1].upper() if kind is not None else None,
-            "uuid": uuid, "line_count": len(lines), "lines": lines, "taxes": taxes, "header": header,
+            "uuid": uuid, "stamped_at": stamped_at, "folio": folio, "line_count": len(lines), "lines": lines, "taxes": taxes, "header": header,
             "transfers": transfers}
 
 

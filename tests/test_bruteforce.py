@@ -131,3 +131,50 @@ def test_resent_documents_match_plain_byte_comparison(spark, data_dir, sample):
                                                 r["same_batch"])
            for r in documents.resent_documents(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_stamps_and_uuid_duplicates_match_plain_reading(spark, data_dir, sample):
+    folder = f"{data_dir}/{sample}"
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    readable = {k: d for k, d in docs.items() if not d["parse_error"]}
+    want_stamps = {k: (d["uuid"], "signed" if d["uuid"] else "to_sign", "valid" if d["uuid"] else "none",
+                       d["stamped_at"]) for k, d in readable.items()}
+    got_stamps = {(r["upload_id"], r["member_name"]): (r["uuid"], r["pac_status"], r["sat_status"], r["stamped_at"])
+                  for r in documents.stamp_status(spark, folder).collect()}
+    assert got_stamps == want_stamps
+    assert any(v[0] for v in want_stamps.values())
+
+    booked = {r["uuid"] for r in spark.read.parquet(f"{folder}/ledger_invoices.parquet").collect()}
+    by_uuid = {}
+    for key in sorted(k for k, d in readable.items() if d["uuid"] is not None):
+        by_uuid.setdefault(readable[key]["uuid"], []).append(key)
+    want = {}
+    for uuid, keys in by_uuid.items():
+        for n, key in enumerate(keys, 1):
+            want[key] = (uuid, uuid in booked, n, uuid in booked or n > 1)
+    from cfdiflow.plans import vendor
+    got = {(r["upload_id"], r["member_name"]): (r["uuid"], r["in_ledger"], r["occurrence"], r["duplicate"])
+           for r in vendor.deduplicate_uuids(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_customer_headers_match_plain_reading(spark, data_dir, sample):
+    folder = f"{data_dir}/{sample}"
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    want = {}
+    for key, d in docs.items():
+        if d["parse_error"]:
+            continue
+        h = d["header"]
+        want[key] = (d["folio"], None if d["folio"] is None else "F-/" + d["folio"], "out_invoice",
+                     h["currency_code"], _q6(h["exchange_rate"]), _q6(h["declared_tax"]), _q6(h["declared_total"]),
+                     d["issuer_rfc"], d["receiver_rfc"], d["uuid"])
+    got = {(r["upload_id"], r["member_name"]): (
+        r["name"], r["number"], r["type"], r["currency_code"], r["exchange_rate"], r["declared_tax"],
+        r["declared_total"], r["company_rfc"], r["partner_rfc"], r["uuid"])
+        for r in documents.customer_headers(spark, folder).collect()}
+    assert got == want
