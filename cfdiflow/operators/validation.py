@@ -43,9 +43,21 @@ def first_failure(checks: Sequence[tuple[Column, str]]) -> Column:
     return out
 
 
-def ledger_uuids(ledger: DataFrame) -> DataFrame:
-    """Distinct non-null UUIDs already booked."""
-    return ledger.where(F.col("uuid").isNotNull()).select("uuid").distinct()
+def ledger_uuids(ledger: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Distinct non-null UUIDs already booked; with ``among`` (a ``uuid``
+    column), only those that appear in it.
+
+    Restricting first keeps the work proportional to the documents at hand
+    rather than to the whole ledger: the ledger is semi-joined to their UUIDs
+    (broadcast when their count is proven small, as for a stream's
+    micro-batch, so the ledger is scanned but not shuffled), and only the
+    matches are deduplicated.
+    """
+    booked = ledger.where(F.col("uuid").isNotNull()).select("uuid")
+    if among is not None:
+        wanted = among.where(F.col("uuid").isNotNull()).select("uuid")
+        booked = booked.join(bounded_broadcast(wanted), "uuid", "left_semi")
+    return booked.distinct()
 
 
 def deduplicate_uuids(stamps: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -56,7 +68,7 @@ def deduplicate_uuids(stamps: DataFrame, ledger: DataFrame) -> DataFrame:
     ranking stays parallel even when one UUID is very frequent.
     """
     with_uuid = stamps.where(F.col("uuid").isNotNull()).select(*DOC_KEY, "uuid")
-    booked = ledger_uuids(ledger).withColumn("in_ledger", F.lit(True))
+    booked = ledger_uuids(ledger, with_uuid).withColumn("in_ledger", F.lit(True))
     flagged = with_uuid.join(booked, "uuid", "left").withColumn(
         "in_ledger", F.coalesce(F.col("in_ledger"), F.lit(False)))
     ranked = group_row_number(flagged, ["uuid"], DOC_KEY, "occurrence")
@@ -73,7 +85,8 @@ def vendor_facts(docs: DataFrame, headers: DataFrame, matched_lines: DataFrame,
     Adds to ``headers`` (readable documents) the company, partner, currency,
     refund link and line facts, and keeps unreadable documents with nulls.
     """
-    booked = ledger_uuids(ledger)
+    referenced = headers.select("uuid").unionByName(headers.select(F.col("related_uuid").alias("uuid")))
+    booked = ledger_uuids(ledger, referenced)
     related = booked.select(F.col("uuid").alias("_rel"), F.lit(True).alias("_rel_found"))
     dup = booked.select(F.col("uuid").alias("_dup"), F.lit(True).alias("_in_ledger"))
     companies_by_vat = bounded_broadcast(company_by_own_partner(companies, partners).select(
