@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cfdiflow import session
+from cfdiflow.functions.joins import bounded_broadcast
 from cfdiflow.functions.money import DEC2
 from cfdiflow.operators import accounts as A
 from cfdiflow.operators import booking as B
@@ -99,8 +100,12 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
         written = written.where(F.col("stream_batch") != F.lit(micro_batch))
     ledger = B.ledger_uuid_view(inputs.t.ledger_invoices, written)
     if written is not None:
-        done = written.select(*DOC_KEY, F.col("invoice_id").alias("_prior_id"), "amount_untaxed", "amount_tax",
-                              "amount_total", "declared_total", "total_diff")
+        # Only invoices of these documents matter; narrowing the written
+        # ledger to their keys first (the keys broadcast when proven small)
+        # keeps each run or micro-batch from shuffling the whole ledger.
+        done = written.join(bounded_broadcast(docs.select(*DOC_KEY)), DOC_KEY, "left_semi").select(
+            *DOC_KEY, F.col("invoice_id").alias("_prior_id"), "amount_untaxed", "amount_tax",
+            "amount_total", "declared_total", "total_diff")
         fresh_docs = docs.join(done.select(*DOC_KEY), DOC_KEY, "left_anti")
         prior = docs.join(done, DOC_KEY, "inner").select(
             *DOC_KEY, "member_index", "batch_id", "uuid", F.lit("done").alias("state"),
