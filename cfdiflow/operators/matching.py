@@ -192,10 +192,17 @@ def match_taxes(line_taxes: DataFrame, taxes: DataFrame, side: str = "vendor",
     return out.withColumn("matched", F.col("tax_id").isNotNull())
 
 
-def ledger_by_uuid(ledger: DataFrame) -> DataFrame:
-    """(uuid, invoice_id, number): the lowest ledger invoice per UUID."""
+def ledger_by_uuid(ledger: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """(uuid, invoice_id, number): the lowest ledger invoice per UUID; with
+    ``among`` (a ``uuid`` column), only for the UUIDs that appear in it, so
+    that only matching ledger rows are aggregated (the UUIDs are broadcast
+    when their count is proven small)."""
+    booked = ledger.where(F.col("uuid").isNotNull())
+    if among is not None:
+        booked = booked.join(bounded_broadcast(among.where(F.col("uuid").isNotNull()).select("uuid")),
+                             "uuid", "left_semi")
     first = F.min(F.struct("invoice_id", "number"))
-    return ledger.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(first.alias("i")).select(
+    return booked.groupBy("uuid").agg(first.alias("i")).select(
         "uuid", F.col("i.invoice_id").alias("invoice_id"), F.col("i.number").alias("number"))
 
 
@@ -206,7 +213,7 @@ def link_refunds(headers: DataFrame, ledger: DataFrame) -> DataFrame:
     UUID is booked nowhere.
     """
     notes = headers.where(F.col("type") == "in_refund")
-    lookup = ledger_by_uuid(ledger).select(
+    lookup = ledger_by_uuid(ledger, notes.select(F.col("related_uuid").alias("uuid"))).select(
         F.col("uuid").alias("_u"), F.col("invoice_id").alias("refund_of"), F.col("number").alias("origin"))
     out = notes.join(lookup, notes["related_uuid"] == F.col("_u"), "left").drop("_u")
     return out.withColumn("missing", F.col("related_uuid").isNotNull() & F.col("refund_of").isNull())

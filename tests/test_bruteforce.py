@@ -178,3 +178,26 @@ def test_customer_headers_match_plain_reading(spark, data_dir, sample):
         r["declared_total"], r["company_rfc"], r["partner_rfc"], r["uuid"])
         for r in documents.customer_headers(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_refund_links_match_plain_lookup(spark, data_dir, sample):
+    from cfdiflow.plans import vendor
+    folder = f"{data_dir}/{sample}"
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    first = {}
+    for r in spark.read.parquet(f"{folder}/ledger_invoices.parquet").collect():
+        if r["uuid"] is not None and (r["uuid"] not in first or r["invoice_id"] < first[r["uuid"]][0]):
+            first[r["uuid"]] = (r["invoice_id"], r["number"])
+    want = {}
+    for key, d in docs.items():
+        if d["parse_error"] or d["header"]["type"] != "in_refund":
+            continue
+        related = d["header"]["related_uuid"]
+        refund_of, origin = first.get(related, (None, None))
+        want[key] = (related, refund_of, origin, related is not None and refund_of is None)
+    got = {(r["upload_id"], r["member_name"]): (r["related_uuid"], r["refund_of"], r["origin"], r["missing"])
+           for r in vendor.link_refunds(spark, folder).collect()}
+    assert got == want
+    assert any(v[1] is not None for v in want.values()) or sample == "sf0.001"
