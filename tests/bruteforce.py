@@ -124,6 +124,7 @@ def parse(content: bytes):
             "quantity": _dec(_attr(concept, "Cantidad"), Decimal(0)),
             "price_unit": _dec(_attr(concept, "ValorUnitario"), Decimal(0)),
             "declared_amount": amount, "discount": pct,
+            "description": blank(_attr(concept, "Descripcion")),
         })
     related = [_attr(r, "UUID") for r in _children(_child(root, "CfdiRelacionados"), "CfdiRelacionado")]
     transfers = []
@@ -148,7 +149,8 @@ def parse(content: bytes):
     header["related_uuid"] = related[0] if related else None
     return {"parse_error": False, "version": _attr(root, "Version"), "issuer_rfc": issuer,
             "receiver_rfc": receiver, "doc_type": kind[:1].upper() if kind is not None else None,
-            "uuid": uuid, "stamped_at": stamped_at, "folio": folio, "line_count": len(lines), "lines": lines, "taxes": taxes, "header": header,
+            "uuid": uuid, "stamped_at": stamped_at, "folio": folio,
+            "issuer_name": _attr(_child(root, "Emisor"), "Nombre"), "line_count": len(lines), "lines": lines, "taxes": taxes, "header": header,
             "transfers": transfers}
 
 
@@ -160,8 +162,27 @@ def _r(v, places):
     return v.quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP)
 
 
-def vendor_import(docs, t, acting=1, allowed=(1, 2)):
-    """Outcome of a vendor import per document key, from plain tables.
+def vendor_line_matches(docs, t, acting=1):
+    """(product_id, match_count) per readable line key (upload, member, line_no)."""
+    products = [p for p in t["products"] if p["active"] and p["company_id"] == acting]
+    out = {}
+    for (u, m), d in docs.items():
+        if d["parse_error"]:
+            continue
+        for n, line in enumerate(d["lines"], 1):
+            pc, sc = line["product_code"], line["sat_code"]
+            if pc is None:
+                found = []
+            elif sc is not None:
+                found = [p["product_id"] for p in products if p["code"] == pc and p["sat_code"] == sc]
+            else:
+                found = [p["product_id"] for p in products if p["code"] == pc]
+            out[(u, m, n)] = (found[0] if len(found) == 1 else None, len(found))
+    return out
+
+
+def vendor_verdicts(docs, t, acting=1, allowed=(1, 2)):
+    """Preview verdict (state, error_code, amounts) per document key.
 
     ``docs`` maps keys to ``parse`` results; ``t`` maps table names to lists
     of row dicts.
@@ -219,6 +240,13 @@ def vendor_import(docs, t, acting=1, allowed=(1, 2)):
         tax = sum((_r(amount, 2) for pct, amount in d["transfers"]
                    if pct is not None and _r(pct, 4) in rates), Decimal(0))
         out[key] = verdict + ((untaxed, tax, untaxed + tax),)
+    return out
+
+
+def vendor_import(docs, t, acting=1, allowed=(1, 2)):
+    """Outcome of a vendor import per document key: pending documents are
+    booked in key order unless an earlier one of the run has their UUID."""
+    out = vendor_verdicts(docs, t, acting, allowed)
     seen = set()
     for key in sorted(k for k, v in out.items() if v[0] == "pending"):
         uuid = docs[key]["uuid"]

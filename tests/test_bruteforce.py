@@ -201,3 +201,88 @@ def test_refund_links_match_plain_lookup(spark, data_dir, sample):
            for r in vendor.link_refunds(spark, folder).collect()}
     assert got == want
     assert any(v[1] is not None for v in want.values()) or sample == "sf0.001"
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_vendor_verdicts_and_batch_counts_match_plain_checks(spark, data_dir, sample):
+    from cfdiflow.plans import vendor
+    folder = f"{data_dir}/{sample}"
+    tables = {name: [r.asDict() for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()]
+              for name in ("partners", "companies", "products", "currencies", "taxes", "ledger_invoices")}
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    batch_of = {u["upload_id"]: u["batch_id"] for u in uploads}
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    verdicts = bruteforce.vendor_verdicts(docs, tables)
+    want = {k: (batch_of[k[0]], v[0], v[1]) for k, v in verdicts.items()}
+    got = {(r["upload_id"], r["member_name"]): (r["batch_id"], r["state"], r["error_code"])
+           for r in vendor.validate_vendor_documents(spark, folder).collect()}
+    assert got == want
+    assert {v[2] for v in want.values()} >= {None, "ParseError", "InvalidProductLinesError"}
+
+    counts = {}
+    for batch, state, _ in want.values():
+        files, errors, valid = counts.get(batch, (0, 0, 0))
+        counts[batch] = (files + 1, errors + (state == "error"), valid + (state in ("pending", "skipped")))
+    want_batches = {b: (f, e, v, v > 0) for b, (f, e, v) in counts.items()}
+    got_batches = {r["batch_id"]: (r["files"], r["errors"], r["valid"], r["can_import"])
+                   for r in vendor.batch_summary(spark, folder).collect()}
+    assert got_batches == want_batches
+
+
+def _client_item(code):
+    if code is None:
+        return None
+    parts = code.split("{=}")
+    return parts[1] if len(parts) == 2 else parts[0]
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_line_matches_and_client_items_match_plain_reading(spark, data_dir, sample):
+    from cfdiflow.plans import vendor
+    folder = f"{data_dir}/{sample}"
+    tables = {"products": [r.asDict() for r in spark.read.parquet(f"{folder}/products.parquet").collect()]}
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    want = bruteforce.vendor_line_matches(docs, tables)
+    got = {(r["upload_id"], r["member_name"], r["line_no"]): (r["product_id"], r["match_count"])
+           for r in vendor.match_vendor_products(spark, folder).collect()}
+    assert got == want
+    assert {c for _, c in want.values()} >= {0, 1}
+
+    want_items = {(u, m, n): (line["product_code"], _client_item(line["product_code"]))
+                  for (u, m), d in docs.items() if not d["parse_error"]
+                  for n, line in enumerate(d["lines"], 1)}
+    got_items = {(r["upload_id"], r["member_name"], r["line_no"]): (r["product_code"], r["client_item"])
+                 for r in documents.split_line_identifiers(spark, folder).collect()}
+    assert got_items == want_items
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_missing_master_data_matches_plain_grouping(spark, data_dir, sample):
+    from cfdiflow.plans import vendor
+    folder = f"{data_dir}/{sample}"
+    tables = {name: [r.asDict() for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()]
+              for name in ("partners", "companies", "products", "currencies", "taxes", "ledger_invoices")}
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    verdicts = bruteforce.vendor_verdicts(docs, tables)
+    matches = bruteforce.vendor_line_matches(docs, tables)
+    partners, products = {}, {}
+    for key in sorted(k for k, v in verdicts.items() if v[1] == "MissingPartnerError"):
+        rfc = docs[key]["issuer_rfc"]
+        name, keys = partners.setdefault(rfc, (docs[key]["issuer_name"], set()))
+        keys.add(key)
+    for key in sorted(k for k, v in verdicts.items() if v[1] == "InvalidProductLinesError"):
+        for n, line in enumerate(docs[key]["lines"], 1):
+            if matches[(*key, n)][0] is not None:
+                continue
+            group = (line["product_code"], line["sat_code"])
+            first, keys = products.setdefault(group, ((line["description"], _q6(line["price_unit"])), set()))
+            keys.add(key)
+    want = {("partner", None, None, rfc): (name, None, len(keys)) for rfc, (name, keys) in partners.items()}
+    want.update({("product", code, sat, None): (first[0], first[1], len(keys))
+                 for (code, sat), (first, keys) in products.items()})
+    got = {(r["kind"], r["code"], r["sat_code"], r["rfc"]): (r["name"], r["price"], r["documents"])
+           for r in vendor.missing_master_data(spark, folder).collect()}
+    assert got == want
+    assert any(k[0] == "product" for k in want)
