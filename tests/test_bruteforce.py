@@ -3,7 +3,7 @@ every uploaded file of the samples."""
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -286,3 +286,65 @@ def test_missing_master_data_matches_plain_grouping(spark, data_dir, sample):
            for r in vendor.missing_master_data(spark, folder).collect()}
     assert got == want
     assert any(k[0] == "product" for k in want)
+
+
+def _r2(v):
+    return v.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_tax_matches_prices_and_totals_match_plain_arithmetic(spark, data_dir, sample):
+    from cfdiflow.plans import vendor
+    folder = f"{data_dir}/{sample}"
+    taxes = [r.asDict() for r in spark.read.parquet(f"{folder}/taxes.parquet").collect()]
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+
+    def lowest_tax(rate, use, company=None):
+        ids = [t["tax_id"] for t in taxes if t["active"] and t["type_tax_use"] == use and t["rate"] == rate
+               and (company is None or t["company_id"] == company)]
+        return min(ids) if ids else None
+
+    for side, use in (("vendor", "purchase"), ("customer", "sale")):
+        want = {}
+        for (u, m), d in docs.items():
+            if d["parse_error"] or d["version"] != "3.3":
+                continue
+            for n, entries in enumerate(d["taxes"], 1):
+                chosen = [e for e in entries if side == "customer" or e["kind"] == "transfer"]
+                for t, e in enumerate(chosen, 1):
+                    tax_id = lowest_tax(e["rate"], use)
+                    want[(u, m, n, t)] = (tax_id, tax_id is not None)
+        got = {(r["upload_id"], r["member_name"], r["line_no"], r["tax_no"]): (r["tax_id"], r["matched"])
+               for r in vendor.match_taxes(spark, folder, side=side).collect()}
+        assert got == want, side
+
+    want_lines, want_docs = {}, {}
+    for (u, m), d in docs.items():
+        if d["parse_error"]:
+            continue
+        untaxed = Decimal(0)
+        for n, line in enumerate(d["lines"], 1):
+            net = (line["price_unit"] * (1 - line["discount"] / 100)).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+            subtotal = _r2(line["quantity"] * net)
+            entries = [e for e in d["taxes"][n - 1] if e["kind"] == "transfer"] if d["version"] == "3.3" else []
+            matched = [e for e in entries if lowest_tax(e["rate"], "purchase") is not None]
+            total = subtotal + sum((_r2(subtotal * e["rate"] / 100) for e in matched), Decimal(0))
+            want_lines[(u, m, n)] = (net, subtotal, _r2(sum((e["amount"] for e in entries), Decimal(0))), total)
+            untaxed += subtotal
+        tax = Decimal(0)
+        for pct, amount in d["transfers"]:
+            if pct is not None and lowest_tax(pct.quantize(Decimal("0.0001"), ROUND_HALF_UP), "purchase", 1):
+                tax += _r2(amount)
+        declared = d["header"]["declared_total"]
+        declared = None if declared is None else _r2(declared)
+        want_docs[(u, m)] = (untaxed, tax, untaxed + tax, declared,
+                             None if declared is None else untaxed + tax - declared)
+    got_lines = {(r["upload_id"], r["member_name"], r["line_no"]): (r["net_price"], r["subtotal"], r["total_taxes"],
+                                                                   r["total"])
+                 for r in vendor.price_lines(spark, folder).collect()}
+    assert got_lines == want_lines
+    got_docs = {(r["upload_id"], r["member_name"]): (r["amount_untaxed"], r["amount_tax"], r["amount_total"],
+                                                     r["declared_total"], r["total_diff"])
+                for r in vendor.staged_totals(spark, folder).collect()}
+    assert got_docs == want_docs
