@@ -348,3 +348,59 @@ def test_tax_matches_prices_and_totals_match_plain_arithmetic(spark, data_dir, s
                                                      r["declared_total"], r["total_diff"])
                 for r in vendor.staged_totals(spark, folder).collect()}
     assert got_docs == want_docs
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_customer_lines_and_taxes_match_plain_reading(spark, data_dir, sample):
+    from cfdiflow.plans import customer, vendor
+    folder = f"{data_dir}/{sample}"
+    products = [r.asDict() for r in spark.read.parquet(f"{folder}/products.parquet").collect()]
+    taxes = [r.asDict() for r in spark.read.parquet(f"{folder}/taxes.parquet").collect()]
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    active = [p for p in products if p["active"]]
+
+    def product_match(code):
+        if code is None:
+            return None, 0
+        found = [p["product_id"] for p in active if p["code"] == code]
+        if not found and "{=}" in code:
+            prefix = code.split("{=}", 1)[0]
+            found = [p["product_id"] for p in active if prefix != "" and p["code"] == prefix]
+        return (found[0] if len(found) == 1 else None), len(found)
+
+    def sale_tax(rate):
+        ids = [t["tax_id"] for t in taxes if t["active"] and t["type_tax_use"] == "sale" and t["rate"] == rate]
+        return min(ids) if ids else None
+
+    account = {t["tax_id"]: t["account_id"] for t in taxes}
+    want_matches, want_lines, want_taxes = {}, {}, {}
+    for (u, m), d in docs.items():
+        if d["parse_error"]:
+            continue
+        entries_by_line = d["taxes"] if d["version"] == "3.3" else [[] for _ in d["lines"]]
+        for n, line in enumerate(d["lines"], 1):
+            pid, count = product_match(line["product_code"])
+            want_matches[(u, m, n)] = (pid, count)
+            subtotal = _r2(line["declared_amount"])
+            line_tax = _r2(sum((e["amount"] for e in entries_by_line[n - 1]), Decimal(0)))
+            want_lines[(u, m, n)] = (pid, count, _client_item(line["product_code"]), Decimal("0.000000"),
+                                     subtotal, line_tax, subtotal + line_tax)
+            for e in entries_by_line[n - 1]:
+                tax_id = sale_tax(e["rate"])
+                if tax_id is None:
+                    continue
+                amount, base = want_taxes.get((u, m, tax_id), (Decimal(0), None))[:2]
+                want_taxes[(u, m, tax_id)] = (amount + e["amount"], _q6(d["header"]["declared_subtotal"]))
+    got_matches = {(r["upload_id"], r["member_name"], r["line_no"]): (r["product_id"], r["match_count"])
+                   for r in vendor.match_customer_products(spark, folder).collect()}
+    assert got_matches == want_matches
+    got_lines = {(r["upload_id"], r["member_name"], r["line_no"]): (
+        r["product_id"], r["match_count"], r["client_item"], r["discount"], r["subtotal"], r["total_taxes"], r["total"])
+        for r in customer.customer_invoice_lines(spark, folder).collect()}
+    assert got_lines == want_lines
+    want_tax_rows = {k: (account[k[2]], _q6(v[0]), v[1], True) for k, v in want_taxes.items()}
+    got_taxes = {(r["upload_id"], r["member_name"], r["tax_id"]): (r["account_id"], r["amount"], r["base"], r["manual"])
+                 for r in customer.customer_tax_lines(spark, folder).collect()}
+    assert got_taxes == want_tax_rows
+    assert want_tax_rows and any(v[0] is not None for v in want_matches.values())
