@@ -149,7 +149,7 @@ def parse(content: bytes):
     header["related_uuid"] = related[0] if related else None
     return {"parse_error": False, "version": _attr(root, "Version"), "issuer_rfc": issuer,
             "receiver_rfc": receiver, "doc_type": kind[:1].upper() if kind is not None else None,
-            "uuid": uuid, "stamped_at": stamped_at, "folio": folio,
+            "uuid": uuid, "stamped_at": stamped_at, "folio": folio, "issued_at": iso_datetime(fecha),
             "issuer_name": _attr(_child(root, "Emisor"), "Nombre"), "line_count": len(lines), "lines": lines, "taxes": taxes, "header": header,
             "transfers": transfers}
 

@@ -404,3 +404,39 @@ def test_customer_lines_and_taxes_match_plain_reading(spark, data_dir, sample):
                  for r in customer.customer_tax_lines(spark, folder).collect()}
     assert got_taxes == want_tax_rows
     assert want_tax_rows and any(v[0] is not None for v in want_matches.values())
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_tax_reconciliation_matches_plain_grouping(spark, data_dir, sample):
+    from cfdiflow.plans import vendor
+    folder = f"{data_dir}/{sample}"
+    tables = {name: [r.asDict() for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()]
+              for name in ("partners", "companies", "products", "currencies", "taxes", "ledger_invoices")}
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    verdicts = bruteforce.vendor_verdicts(docs, tables)
+    own = {c["partner_id"]: c["company_id"] for c in tables["companies"]}
+    company_by_vat = {}
+    for p in tables["partners"]:
+        if p["partner_id"] in own and p["vat"]:
+            company_by_vat[p["vat"]] = min(own[p["partner_id"]], company_by_vat.get(p["vat"], own[p["partner_id"]]))
+    groups = {}
+    for key, (state, _, amounts) in verdicts.items():
+        if state != "pending":
+            continue
+        untaxed, tax, total = amounts
+        d = docs[key]
+        h = d["header"]
+        month = d["issued_at"].date().replace(day=1)
+        group = (company_by_vat[d["receiver_rfc"]], month, d["issuer_rfc"])
+        declared_total = h["declared_total"]
+        diff = None if declared_total is None else total - _r2(declared_total)
+        n, dt, ct, dtot, ctot, mism = groups.get(group, (0, Decimal(0), Decimal(0), Decimal(0), Decimal(0), 0))
+        groups[group] = (n + 1, dt + (h["declared_tax"] or 0), ct + tax, dtot + (declared_total or 0),
+                         ctot + total, mism + (diff is not None and diff != 0))
+    want = {g: (n, _r2(dt), _r2(ct), _r2(dtot), _r2(ctot), mism) for g, (n, dt, ct, dtot, ctot, mism) in groups.items()}
+    got = {(r["company_id"], r["month"], r["issuer_rfc"]): (r["documents"], r["declared_tax"], r["computed_tax"],
+                                                           r["declared_total"], r["computed_total"], r["mismatches"])
+           for r in vendor.vendor_tax_reconciliation(spark, folder).collect()}
+    assert got == want
+    assert want
