@@ -440,3 +440,31 @@ def test_tax_reconciliation_matches_plain_grouping(spark, data_dir, sample):
            for r in vendor.vendor_tax_reconciliation(spark, folder).collect()}
     assert got == want
     assert want
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_vendor_tax_lines_match_plain_reading(spark, data_dir, sample):
+    from cfdiflow.plans import vendor
+    folder = f"{data_dir}/{sample}"
+    taxes = [r.asDict() for r in spark.read.parquet(f"{folder}/taxes.parquet").collect()]
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    purchase = [t for t in taxes if t["active"] and t["type_tax_use"] == "purchase" and t["company_id"] == 1]
+    want = {}
+    for (u, m), d in docs.items():
+        if d["parse_error"]:
+            continue
+        base = sum((_r2(line["quantity"] * line["price_unit"] * (1 - line["discount"] / 100)) for line in d["lines"]),
+                   Decimal(0))
+        for n, (pct, amount) in enumerate(d["transfers"], 1):
+            if pct is None:
+                continue
+            found = sorted((t["tax_id"], t["account_id"]) for t in purchase
+                           if t["rate"] == pct.quantize(Decimal("0.0001"), ROUND_HALF_UP))
+            if found:
+                want[(u, m, n)] = (found[0][0], found[0][1], _q6(amount), base, True)
+    got = {(r["upload_id"], r["member_name"], r["tax_no"]): (r["tax_id"], r["account_id"], r["amount"], r["base"],
+                                                            r["manual"])
+           for r in vendor.vendor_tax_lines(spark, folder).collect()}
+    assert got == want
+    assert want
