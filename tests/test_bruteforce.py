@@ -468,3 +468,56 @@ def test_vendor_tax_lines_match_plain_reading(spark, data_dir, sample):
            for r in vendor.vendor_tax_lines(spark, folder).collect()}
     assert got == want
     assert want
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_header_resolution_matches_plain_lookups(spark, data_dir, sample):
+    from cfdiflow.plans import vendor
+    folder = f"{data_dir}/{sample}"
+    partners = [r.asDict() for r in spark.read.parquet(f"{folder}/partners.parquet").collect()]
+    companies = [r.asDict() for r in spark.read.parquet(f"{folder}/companies.parquet").collect()]
+    currencies = [r.asDict() for r in spark.read.parquet(f"{folder}/currencies.parquet").collect()]
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {k: d for k, d in ((((u, m), bruteforce.parse(c)) for u, m, c in bruteforce.documents(uploads)))
+            if not d["parse_error"]}
+    vat_of = {p["partner_id"]: p["vat"] for p in partners}
+
+    def lowest(values):
+        values = [v for v in values if v is not None]
+        return min(values) if values else None
+
+    def vendor_company(rfc):
+        return lowest([c["company_id"] for c in companies if rfc and vat_of.get(c["partner_id"]) == rfc])
+
+    def customer_company(rfc):
+        found = sorted((p["partner_id"], p["company_id"]) for p in partners if p["active"] and rfc and p["vat"] == rfc)
+        return found[0][1] if found else None
+
+    def partner(rfc, acting=None):
+        return lowest([p["partner_id"] for p in partners if p["active"] and rfc and p["vat"] == rfc
+                       and (acting is None or p["company_id"] == acting)])
+
+    def currency(code):
+        if not code:
+            return None, "missing"
+        active = [c["currency_id"] for c in currencies if c["code"] == code and c["active"]]
+        if active:
+            return min(active), "ok"
+        return None, "inactive" if any(c["code"] == code for c in currencies) else "unknown"
+
+    checks = {
+        ("company", "vendor"): ({k: (vendor_company(d["receiver_rfc"]),) for k, d in docs.items()},
+                                vendor.resolve_company(spark, folder, "vendor"), ["company_id"]),
+        ("company", "customer"): ({k: (customer_company(d["issuer_rfc"]),) for k, d in docs.items()},
+                                  vendor.resolve_company(spark, folder, "customer"), ["company_id"]),
+        ("partner", "vendor"): ({k: (partner(d["issuer_rfc"], 1),) for k, d in docs.items()},
+                                vendor.resolve_partner(spark, folder, "vendor"), ["partner_id"]),
+        ("partner", "customer"): ({k: (partner(d["receiver_rfc"]),) for k, d in docs.items()},
+                                  vendor.resolve_partner(spark, folder, "customer"), ["partner_id"]),
+        ("currency", ""): ({k: (d["header"]["currency_code"], *currency(d["header"]["currency_code"]))
+                            for k, d in docs.items()},
+                           vendor.resolve_currency(spark, folder), ["currency_code", "currency_id", "status"]),
+    }
+    for name, (want, df, cols) in checks.items():
+        got = {(r["upload_id"], r["member_name"]): tuple(r[c] for c in cols) for r in df.collect()}
+        assert got == want, name
