@@ -150,6 +150,7 @@ def parse(content: bytes):
     return {"parse_error": False, "version": _attr(root, "Version"), "issuer_rfc": issuer,
             "receiver_rfc": receiver, "doc_type": kind[:1].upper() if kind is not None else None,
             "uuid": uuid, "stamped_at": stamped_at, "folio": folio, "issued_at": iso_datetime(fecha),
+            "total_text": _attr(root, "Total"), "seal": _attr(root, "Sello"),
             "issuer_name": _attr(_child(root, "Emisor"), "Nombre"), "line_count": len(lines), "lines": lines, "taxes": taxes, "header": header,
             "transfers": transfers}
 

@@ -521,3 +521,91 @@ def test_header_resolution_matches_plain_lookups(spark, data_dir, sample):
     for name, (want, df, cols) in checks.items():
         got = {(r["upload_id"], r["member_name"]): tuple(r[c] for c in cols) for r in df.collect()}
         assert got == want, name
+
+
+def _form_encode(text):
+    """application/x-www-form-urlencoded: letters, digits and .-*_ stay, space is '+'."""
+    out = []
+    for b in text.encode("utf-8"):
+        ch = chr(b)
+        if b < 128 and (ch.isalnum() or ch in ".-*_"):
+            out.append(ch)
+        elif ch == " ":
+            out.append("+")
+        else:
+            out.append(f"%{b:02X}")
+    return "".join(out)
+
+
+def _source_documents(docs, invoices):
+    first = {}
+    for key in sorted(k for k, d in docs.items() if not d["parse_error"] and d["uuid"] is not None):
+        first.setdefault(docs[key]["uuid"], key)
+    return {r["invoice_id"]: (r, first[r["uuid"]]) for r in invoices if r["uuid"] is not None and r["uuid"] in first}
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_links_archives_currencies_and_candidates_match_plain_reading(spark, data_dir, sample):
+    from cfdiflow.plans import ledger, vendor
+    folder = f"{data_dir}/{sample}"
+    invoices = [r.asDict() for r in spark.read.parquet(f"{folder}/ledger_invoices.parquet").collect()]
+    currencies = [r.asDict() for r in spark.read.parquet(f"{folder}/currencies.parquet").collect()]
+    products = [r.asDict() for r in spark.read.parquet(f"{folder}/products.parquet").collect()]
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    raw = {(u, m): c for u, m, c in bruteforce.documents(uploads)}
+    docs = {k: bruteforce.parse(c) for k, c in raw.items()}
+    sources = _source_documents(docs, invoices)
+
+    want_links = {}
+    for invoice_id, (inv, key) in sources.items():
+        d = docs[key]
+        fe = _form_encode((d["seal"] if d["seal"] is not None else "No identificado")[-8:]).replace("+", "%20")
+        for code, ch in (("%2B", "+"), ("%3D", "="), ("%2F", "/")):
+            fe = fe.replace(code, ch)
+        want_links[invoice_id] = (
+            "https://verificacfdi.facturaelectronica.sat.gob.mx/default.aspx?re=" + _form_encode(d["issuer_rfc"])
+            + "&rr=" + _form_encode(d["receiver_rfc"]) + "&tt=" + _form_encode(d["total_text"] or "")
+            + "&id=" + _form_encode(inv["uuid"]) + "&fe=" + fe)
+    got_links = {r["invoice_id"]: r["url"] for r in ledger.verification_links(spark, folder).collect()}
+    assert got_links == want_links
+    assert want_links
+
+    want_archives = {}
+    for invoice_id, (inv, key) in sources.items():
+        ref = inv["reference"] if inv["type"].startswith("in_") else inv["number"]
+        name = f"{inv['journal_code'] or ''}-{ref or ''}-MX-Invoice-{(docs[key]['version'] or '').replace('.', '-')}.xml"
+        want_archives[invoice_id] = (name.replace("/", ""), bytes(raw[key]))
+    got_archives = {r["invoice_id"]: (r["name"], bytes(r["content"]))
+                    for r in ledger.archive_sources(spark, folder).collect()}
+    assert got_archives == want_archives
+
+    used = {}
+    for d in docs.values():
+        if not d["parse_error"] and d["header"]["currency_code"]:
+            used[d["header"]["currency_code"]] = used.get(d["header"]["currency_code"], 0) + 1
+    want_currencies = {}
+    for code, n in used.items():
+        rows = sorted((c["currency_id"], c["active"]) for c in currencies if c["code"] == code)
+        action = "unknown" if not rows else ("already_active" if rows[0][1] else "activated")
+        want_currencies[code] = (rows[0][0] if rows else None, action, n)
+    got_currencies = {r["code"]: (r["currency_id"], r["action"], r["documents"])
+                      for r in vendor.enable_currencies(spark, folder).collect()}
+    assert got_currencies == want_currencies
+
+    tables = {"products": products}
+    matches = bruteforce.vendor_line_matches(docs, tables)
+    active = [p for p in products if p["active"] and p["company_id"] == 1]
+    want_candidates = set()
+    for (u, m, n), (pid, _) in matches.items():
+        if pid is not None:
+            continue
+        line = docs[(u, m)]["lines"][n - 1]
+        for p in active:
+            if (line["sat_code"] is not None and p["sat_code"] == line["sat_code"]) or \
+                    (line["product_code"] is not None and p["code"] == line["product_code"]):
+                want_candidates.add((u, m, n, p["product_id"]))
+    got_candidates = [(r["upload_id"], r["member_name"], r["line_no"], r["product_id"])
+                      for r in vendor.product_candidates(spark, folder).collect()]
+    assert len(got_candidates) == len(set(got_candidates))
+    assert set(got_candidates) == want_candidates
+    assert want_candidates
