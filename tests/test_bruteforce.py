@@ -609,3 +609,34 @@ def test_links_archives_currencies_and_candidates_match_plain_reading(spark, dat
     assert len(got_candidates) == len(set(got_candidates))
     assert set(got_candidates) == want_candidates
     assert want_candidates
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_customer_verdicts_and_vendor_summary_match_plain_checks(spark, data_dir, sample):
+    from cfdiflow.plans import customer, vendor
+    folder = f"{data_dir}/{sample}"
+    tables = {name: [r.asDict() for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()]
+              for name in ("partners", "companies", "products", "currencies", "taxes", "ledger_invoices")}
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+
+    outcomes = bruteforce.customer_import(docs, tables)
+    want = {k: ("error", "ParseError") if d["parse_error"] else
+            (("valid", None) if outcomes[k][0] == "done" else ("error", outcomes[k][1]))
+            for k, d in docs.items()}
+    got = {(r["upload_id"], r["member_name"]): (r["state"], r["error_code"])
+           for r in customer.validate_customer_documents(spark, folder).collect()}
+    assert got == want
+    assert {v[0] for v in want.values()} == {"valid", "error"}
+
+    summary = {}
+    for key, (state, code, _) in bruteforce.vendor_verdicts(docs, tables).items():
+        d = docs[key]
+        currency = None if d["parse_error"] else d["header"]["currency_code"]
+        total = Decimal(0) if d["parse_error"] else (d["header"]["declared_total"] or Decimal(0))
+        n, s = summary.get((state, code, currency), (0, Decimal(0)))
+        summary[(state, code, currency)] = (n + 1, s + total)
+    want_summary = {k: (n, _r2(s)) for k, (n, s) in summary.items()}
+    got_summary = {(r["state"], r["error_code"], r["currency_code"]): (r["documents"], r["declared_total"])
+                   for r in vendor.vendor_verdict_summary(spark, folder).collect()}
+    assert got_summary == want_summary
