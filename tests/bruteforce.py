@@ -244,12 +244,13 @@ def vendor_verdicts(docs, t, acting=1, allowed=(1, 2)):
     return out
 
 
-def vendor_import(docs, t, acting=1, allowed=(1, 2)):
+def vendor_import(docs, t, acting=1, allowed=(1, 2), order=None):
     """Outcome of a vendor import per document key: pending documents are
-    booked in key order unless an earlier one of the run has their UUID."""
+    booked in ``order`` (a sort key of the document key; default the key
+    itself) unless an earlier one of the run has their UUID."""
     out = vendor_verdicts(docs, t, acting, allowed)
     seen = set()
-    for key in sorted(k for k, v in out.items() if v[0] == "pending"):
+    for key in sorted((k for k, v in out.items() if v[0] == "pending"), key=order):
         uuid = docs[key]["uuid"]
         if not _blank(uuid) and uuid in seen:
             out[key] = ("error", "DuplicateUUIDError", None)

@@ -640,3 +640,20 @@ def test_customer_verdicts_and_vendor_summary_match_plain_checks(spark, data_dir
     got_summary = {(r["state"], r["error_code"], r["currency_code"]): (r["documents"], r["declared_total"])
                    for r in vendor.vendor_verdict_summary(spark, folder).collect()}
     assert got_summary == want_summary
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_stream_import_matches_plain_import_in_arrival_order(spark, data_dir, sample, tmp_path):
+    from cfdiflow.streaming import inbox
+    folder = f"{data_dir}/{sample}"
+    tables = {name: [r.asDict() for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()]
+              for name in ("partners", "companies", "products", "currencies", "taxes", "ledger_invoices")}
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    received = {u["upload_id"]: u["received_at"] for u in uploads}
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    want = bruteforce.vendor_import(docs, tables, order=lambda k: (received[k[0]], k[0], k[1]))
+    want = {k: (v[0], v[1], None if v[2] is None else v[2][2]) for k, v in want.items()}
+    got = {(r["upload_id"], r["member_name"]): (r["state"], r["error_code"],
+                                                r["amount_total"] if r["state"] == "done" else None)
+           for r in inbox.import_inbox_stream(spark, folder, str(tmp_path / "ledger")).collect()}
+    assert got == want
