@@ -657,3 +657,35 @@ def test_stream_import_matches_plain_import_in_arrival_order(spark, data_dir, sa
                                                 r["amount_total"] if r["state"] == "done" else None)
            for r in inbox.import_inbox_stream(spark, folder, str(tmp_path / "ledger")).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_vendor_invoice_headers_assemble_checked_parts(spark, data_dir, sample):
+    from cfdiflow.plans import imports, vendor
+    folder = f"{data_dir}/{sample}"
+
+    def by_key(df, *cols):
+        return {(r["upload_id"], r["member_name"]): tuple(r[c] for c in cols) for r in df.collect()}
+    pending = {k for k, v in by_key(vendor.validate_vendor_documents(spark, folder), "state").items()
+               if v[0] == "pending"}
+    headers = by_key(documents.vendor_headers(spark, folder), "type", "name", "exchange_rate", "issued_at", "uuid",
+                     "issuer_rfc", "receiver_rfc")
+    company = by_key(vendor.resolve_company(spark, folder), "company_id")
+    partner = by_key(vendor.resolve_partner(spark, folder), "partner_id")
+    currency = by_key(vendor.resolve_currency(spark, folder), "currency_id")
+    refunds = by_key(vendor.link_refunds(spark, folder), "refund_of", "origin")
+    totals = by_key(vendor.staged_totals(spark, folder), "amount_total")
+    shipping = {r["partner_id"]: r["shipping_id"] for r in vendor.resolve_delivery_address(spark, folder).collect()}
+    payable = {r["partner_id"]: r["payable_account_id"]
+               for r in spark.read.parquet(f"{folder}/partners.parquet").collect()}
+    want = {}
+    for k in pending:
+        kind, name, rate, issued, uuid, issuer, receiver = headers[k]
+        pid = partner[k][0]
+        want[k] = (kind, "draft", name, company[k][0], pid, shipping.get(pid), payable.get(pid), currency[k][0], rate,
+                   issued.date(), uuid, *refunds.get(k, (None, None)), totals[k][0])
+    got = by_key(imports.build_vendor_invoices(spark, folder), "type", "state", "reference", "company_id", "partner_id",
+                 "shipping_id", "account_id", "currency_id", "exchange_rate", "invoice_date", "uuid", "refund_of",
+                 "origin", "amount_total")
+    assert got == want
+    assert want
