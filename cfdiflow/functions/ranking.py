@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cfdiflow.functions.joins import bounded_broadcast
+
 # Groups above this many rows are ranked by the distributed path.
 HOT_GROUP_ROWS = 100_000
 
@@ -39,7 +41,9 @@ def group_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if hot_keys.limit(1).count() == 0:
         return df.withColumn(name, F.row_number().over(window))
 
-    marked = hot_keys.withColumn("_hot", F.lit(True))
+    # There are at most (rows / hot_rows) hot keys: stage them once, so the
+    # key counts are not recomputed, and broadcast them when proven small.
+    marked = bounded_broadcast(stage(hot_keys, "ranking_hot_keys").withColumn("_hot", F.lit(True)))
     tagged = df.join(marked, [df[k].eqNullSafe(marked[k]) for k in keys], "left") \
         .select(df["*"], marked["_hot"])
     small = tagged.where(F.col("_hot").isNull()).drop("_hot")

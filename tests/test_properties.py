@@ -47,3 +47,15 @@ def test_every_document_gets_one_verdict(spark, data_dir):
     verdicts = vendor.validate_vendor_documents(spark, folder)
     assert verdicts.count() == docs.count() == verdicts.select("upload_id", "member_name").distinct().count()
     assert docs.subtract(verdicts.select("upload_id", "member_name")).count() == 0
+
+
+def test_group_row_number_with_one_key_holding_a_third_of_rows(spark):
+    rows = [("hot", i) for i in range(0, 3000, 3)] + [(f"k{i % 97}", i) for i in range(1, 3000, 3)] \
+        + [(None, i) for i in range(2, 3000, 3)]
+    df = spark.createDataFrame(rows, "key string, pos int").repartition(7)
+    got = {(r["key"], r["pos"]): r["n"] for r in group_row_number(df, ["key"], ["pos"], "n", 50).collect()}
+    want = {}
+    for key in {k for k, _ in rows}:
+        for n, pos in enumerate(sorted(p for k, p in rows if k == key), 1):
+            want[(key, pos)] = n
+    assert got == want
