@@ -689,3 +689,44 @@ def test_vendor_invoice_headers_assemble_checked_parts(spark, data_dir, sample):
                  "origin", "amount_total")
     assert got == want
     assert want
+
+
+def test_revalidation_after_adding_missing_vendors(spark, data_dir, tmp_path):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from cfdiflow.plans import vendor
+    source = f"{data_dir}/odd"
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("cfdi_uploads", "partners", "companies", "products", "currencies", "taxes", "ledger_invoices"):
+        shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
+    before = {(r["upload_id"], r["member_name"]): (r["state"], r["error_code"])
+              for r in vendor.validate_vendor_documents(spark, source).collect()}
+    staged_verdicts = vendor.validate_vendor_documents(spark, source)
+    staged_lines = vendor.match_vendor_products(spark, source)
+
+    uploads = spark.read.parquet(f"{source}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    missing = sorted({docs[k]["issuer_rfc"] for k, v in before.items() if v[1] == "MissingPartnerError"})
+    assert missing
+    partners = pq.read_table(folder / "partners.parquet")
+    next_id = max(partners.column("partner_id").to_pylist()) + 1
+    added = [{**{f: None for f in partners.schema.names}, "partner_id": next_id + i, "name": rfc, "vat": rfc,
+              "company_id": 1, "active": True, "is_company": True, "is_trade": False, "address_type": "contact"}
+             for i, rfc in enumerate(missing)]
+    pq.write_table(pa.concat_tables([partners, pa.Table.from_pylist(added, schema=partners.schema)]),
+                   folder / "partners.parquet")
+
+    tables = {name: [r.asDict() for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()]
+              for name in ("partners", "companies", "products", "currencies", "taxes", "ledger_invoices")}
+    after = {k: v[:2] for k, v in bruteforce.vendor_verdicts(docs, tables).items()}
+    got = {(r["upload_id"], r["member_name"]): (r["state"], r["error_code"], r["previous_state"],
+                                                r["previous_error"], r["cleared"])
+           for r in vendor.revalidate_staged(spark, str(folder), staged_verdicts, staged_lines).collect()}
+    want = {k: (*after[k], *before[k], before[k][0] == "error" and after[k][0] != "error") for k in before}
+    assert got == want
+    changed = {k for k in before if before[k] != after[k]}
+    assert changed and all(before[k][1] == "MissingPartnerError" for k in changed)
