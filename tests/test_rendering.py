@@ -46,3 +46,24 @@ def test_trade_complements_round_trip(spark, data_dir):
             v = values[key]
             assert good.get("ValorDolares") == (None if v["usd_value"] is None else str(v["usd_value"]))
             assert good.get("FraccionArancelaria") == v["tariff_code"]
+
+
+def test_buyer_addendas_round_trip(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    rows = {r["invoice_id"]: r for r in ledger.buyer_addendas(spark, folder).collect()}
+    xml = {r["invoice_id"]: (r["addenda"], r["xml"]) for r in ledger.render_buyer_addendas(spark, folder).collect()}
+    assert set(xml) == set(rows) and rows
+    fields = {"Factura": {"Plant": "plant", "FisicalDoc": "fiscal_doc", "CompanyCode": "company_code",
+                          "CompanyName": "company_name"},
+              "Moneda": {"Currency": "currency"}, "Proveedor": {"SuppCode": "supp_code"},
+              "Pur": {"PurchaseOrder": "purchase_order", "DeliveryNote": "delivery_note"}}
+    for invoice_id, (addenda, text) in xml.items():
+        r = rows[invoice_id]
+        assert addenda == r["addenda"]
+        root = ET.fromstring(text)
+        assert root.tag == "Addenda"
+        for child, attrs in fields.items():
+            el = root.find(child)
+            got = {} if el is None else _attrs(el)
+            want = {a: r[c] for a, c in attrs.items() if r[c] is not None}
+            assert got == want, (invoice_id, child)
