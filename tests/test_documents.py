@@ -131,3 +131,27 @@ def test_split_line_identifiers(spark):
     df = spark.createDataFrame(rows, "upload_id bigint, member_name string, line_no int, product_code string")
     out = [r["client_item"] for r in D.split_line_identifiers(df).orderBy("line_no").collect()]
     assert out == ["B", "A", "", "A", "B", None]
+
+
+def test_corpus_schema_validation_marks_each_document(spark, tmp_path):
+    from cfdiflow.operators.documents import validate_corpus_schema
+    # A made-up schema and made-up documents: one valid, one missing a
+    # required attribute, one not well-formed.
+    xsd = tmp_path / "note.xsd"
+    xsd.write_text("""<?xml version="1.0" encoding="UTF-8"?>
+<xs:schema xmlns:xs="http://www.w3.org/2001/XMLSchema">
+  <xs:element name="Note">
+    <xs:complexType>
+      <xs:sequence><xs:element name="Line" maxOccurs="unbounded" type="xs:string"/></xs:sequence>
+      <xs:attribute name="Version" type="xs:string" use="required"/>
+    </xs:complexType>
+  </xs:element>
+</xs:schema>""")
+    docs = spark.createDataFrame([
+        (1, "", "b1", b'<Note Version="1"><Line>a</Line><Line>b</Line></Note>'),
+        (2, "", "b1", b'<Note><Line>a</Line></Note>'),
+        (3, "x.xml", "b2", b'<Note Version="1"><Line>a</Line>'),
+    ], "upload_id bigint, member_name string, batch_id string, content binary")
+    got = {(r["upload_id"], r["member_name"]): r["valid"]
+           for r in validate_corpus_schema(docs, str(xsd)).collect()}
+    assert got == {(1, ""): True, (2, ""): False, (3, "x.xml"): False}
