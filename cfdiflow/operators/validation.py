@@ -79,16 +79,20 @@ def deduplicate_uuids(stamps: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def vendor_facts(docs: DataFrame, headers: DataFrame, matched_lines: DataFrame,
                  companies: DataFrame, partners: DataFrame, currencies: DataFrame,
-                 ledger: DataFrame, acting_company_id: int = 1) -> DataFrame:
+                 ledger: DataFrame, acting_company_id: int = 1,
+                 refund_ledger: DataFrame | None = None) -> DataFrame:
     """Every document with the facts its vendor verdict needs.
 
     Adds to ``headers`` (readable documents) the company, partner, currency,
     refund link and line facts, and keeps unreadable documents with nulls.
+    UUID duplicates are looked up in ``ledger``; the invoices that credit
+    notes refer to in ``refund_ledger`` (default: the same ledger).
     """
-    referenced = headers.select("uuid").unionByName(headers.select(F.col("related_uuid").alias("uuid")))
-    booked = ledger_uuids(ledger, referenced)
-    related = booked.select(F.col("uuid").alias("_rel"), F.lit(True).alias("_rel_found"))
-    dup = booked.select(F.col("uuid").alias("_dup"), F.lit(True).alias("_in_ledger"))
+    dup = ledger_uuids(ledger, headers.select("uuid")).select(
+        F.col("uuid").alias("_dup"), F.lit(True).alias("_in_ledger"))
+    related = ledger_uuids(refund_ledger if refund_ledger is not None else ledger,
+                           headers.select(F.col("related_uuid").alias("uuid"))).select(
+        F.col("uuid").alias("_rel"), F.lit(True).alias("_rel_found"))
     companies_by_vat = bounded_broadcast(company_by_own_partner(companies, partners).select(
         F.col("vat").alias("_c_vat"), "company_id"))
     partners_by_vat = partner_by_vat(partners, acting_company_id).select(

@@ -29,7 +29,7 @@ def vendor_invoice_headers(stage: VendorStage, open_invoices: bool = False,
     """Ledger invoice headers of every pending vendor document."""
     t = stage.t
     pending = stage.verdicts.where(F.col("state") == "pending")
-    refunds = M.link_refunds(pending.select(*DOC_KEY, "type", "related_uuid"), stage.ledger) \
+    refunds = M.link_refunds(pending.select(*DOC_KEY, "type", "related_uuid"), stage.refund_ledger) \
         .select(*DOC_KEY, "refund_of", "origin")
     shipping = M.resolve_delivery_address(t.partners).withColumnRenamed("partner_id", "_ship_pid")
     payable = t.partners.select(F.col("partner_id").alias("_pay_pid"), F.col("payable_account_id").alias("account_id"),
@@ -113,7 +113,12 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
             "amount_untaxed", "amount_tax", "amount_total", "declared_total", "total_diff")
     else:
         fresh_docs, prior = docs, None
-    stage = VendorStage(spark, folder, acting_company_id, allowed_company_ids, docs=fresh_docs, ledger=ledger)
+    # A stream's result equals one import over all uploads: credit notes
+    # refer only to the stored ledger, while the duplicate check also sees
+    # every earlier micro-batch.
+    refund_ledger = B.ledger_uuid_view(inputs.t.ledger_invoices, None) if micro_batch is not None else ledger
+    stage = VendorStage(spark, folder, acting_company_id, allowed_company_ids, docs=fresh_docs, ledger=ledger,
+                        refund_ledger=refund_ledger)
     stage.default_account_id = default_account_id
     stage.materialize(session.stage)
 

@@ -25,13 +25,16 @@ class VendorStage:
 
     def __init__(self, spark: SparkSession, folder: str, acting_company_id: int = 1,
                  allowed_company_ids: Sequence[int] = (1, 2), docs: DataFrame | None = None,
-                 ledger: DataFrame | None = None):
+                 ledger: DataFrame | None = None, refund_ledger: DataFrame | None = None):
         self.inputs = Inputs(spark, folder)
         self.t = self.inputs.t
         self.acting = acting_company_id
         self.allowed = tuple(allowed_company_ids)
         self._docs = docs
+        # ``ledger`` answers the duplicate check; ``refund_ledger`` the
+        # invoices that credit notes refer to (by default the same).
         self.ledger = ledger if ledger is not None else self.t.ledger_invoices
+        self.refund_ledger = refund_ledger if refund_ledger is not None else self.ledger
 
     @cached_property
     def docs(self) -> DataFrame:
@@ -68,7 +71,8 @@ class VendorStage:
     @cached_property
     def facts(self) -> DataFrame:
         return V.vendor_facts(self.docs, self.headers, self.matched_lines, self.t.companies,
-                              self.t.partners, self.t.currencies, self.ledger, self.acting)
+                              self.t.partners, self.t.currencies, self.ledger, self.acting,
+                              refund_ledger=self.refund_ledger)
 
     @cached_property
     def verdicts(self) -> DataFrame:

@@ -24,6 +24,12 @@ from cfdiflow.sources.uploads import raw_documents
 # Booking order of a stream: arrival time, then upload and member.
 ARRIVAL_ORDER = ("received_at", "upload_id", "member_name")
 
+# Upload files read per micro-batch.  A bounded batch keeps its documents'
+# UUIDs and keys small enough to broadcast against the ledger, so a backlog
+# is worked off in several modest batches instead of one that shuffles the
+# ledger; results do not depend on the batch size.
+FILES_PER_TRIGGER = 1000
+
 
 def upload_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,7 +43,8 @@ def upload_stream(spark: SparkSession, directory: str, file_glob: str = "*.parqu
 
 def run_inbox(spark: SparkSession, folder: str, ledger_path: str, checkpoint: str,
               acting_company_id: int = 1, allowed_company_ids: Sequence[int] = (1, 2),
-              uploads_dir: str | None = None, uploads_glob: str | None = None) -> None:
+              uploads_dir: str | None = None, uploads_glob: str | None = None,
+              max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
     """Consume every upload available now and book it; returns when done.
 
     Master data (partners, products, taxes, currencies, the stored ledger)
@@ -57,7 +64,7 @@ def run_inbox(spark: SparkSession, folder: str, ledger_path: str, checkpoint: st
                                     allowed_company_ids=allowed_company_ids, micro_batch=tag)
         results.count()
 
-    query = (upload_stream(spark, source, glob).writeStream
+    query = (upload_stream(spark, source, glob, max_files_per_trigger).writeStream
              .foreachBatch(book)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

@@ -730,3 +730,38 @@ def test_revalidation_after_adding_missing_vendors(spark, data_dir, tmp_path):
     assert got == want
     changed = {k for k in before if before[k] != after[k]}
     assert changed and all(before[k][1] == "MissingPartnerError" for k in changed)
+
+
+def test_stream_over_several_micro_batches_matches_plain_import(spark, data_dir, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from cfdiflow.streaming import inbox
+    folder = f"{data_dir}/odd"
+    table = pq.read_table(f"{folder}/cfdi_uploads.parquet").sort_by([("received_at", "ascending"),
+                                                                     ("upload_id", "ascending")])
+    inbox_dir = tmp_path / "inbox"
+    inbox_dir.mkdir()
+    parts = 4
+    size = -(-table.num_rows // parts)
+    for i in range(parts):
+        path = inbox_dir / f"uploads-{i}.parquet"
+        pq.write_table(table.slice(i * size, size), path)
+        os.utime(path, (1_000_000 + i * 1000, 1_000_000 + i * 1000))
+    ledger_path = str(tmp_path / "ledger")
+    inbox.run_inbox(spark, folder, ledger_path, str(tmp_path / "checkpoint"), uploads_dir=str(inbox_dir),
+                    max_files_per_trigger=1)
+    assert len(spark.read.parquet(f"{ledger_path}/verdicts").select("stream_batch").distinct().collect()) == parts
+
+    tables = {name: [r.asDict() for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()]
+              for name in ("partners", "companies", "products", "currencies", "taxes", "ledger_invoices")}
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    received = {u["upload_id"]: u["received_at"] for u in uploads}
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    want = bruteforce.vendor_import(docs, tables, order=lambda k: (received[k[0]], k[0], k[1]))
+    want = {k: (v[0], v[1], None if v[2] is None else v[2][2]) for k, v in want.items()}
+    got = {(r["upload_id"], r["member_name"]): (r["state"], r["error_code"],
+                                                r["amount_total"] if r["state"] == "done" else None)
+           for r in inbox.inbox_results(spark, ledger_path).collect()}
+    assert got == want
