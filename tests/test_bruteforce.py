@@ -765,3 +765,27 @@ def test_stream_over_several_micro_batches_matches_plain_import(spark, data_dir,
                                                 r["amount_total"] if r["state"] == "done" else None)
            for r in inbox.inbox_results(spark, ledger_path).collect()}
     assert got == want
+
+
+def test_payment_terms_resolve_by_exact_name_lowest_id(spark, data_dir):
+    from cfdiflow.plans import vendor
+    folder = f"{data_dir}/odd"
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    names = sorted({r["term_name"] for r in vendor.resolve_payment_terms(spark, folder).collect()
+                    if r["term_name"] is not None})
+    assert names
+    # A made-up table of configured terms: every name once, and the first
+    # name again under a higher id, which must not win.
+    terms_rows = [(i + 1, n) for i, n in enumerate(names)] + [(len(names) + 1, names[0])]
+    terms = spark.createDataFrame(terms_rows, "term_id bigint, name string")
+    lowest = {}
+    for term_id, name in terms_rows:
+        lowest[name] = min(term_id, lowest.get(name, term_id))
+    got = {(r["upload_id"], r["member_name"]): (r["term_name"], r["term_id"], r["has_payment_term"])
+           for r in vendor.resolve_payment_terms(spark, folder, terms).collect()}
+    readable = {k for k, d in docs.items() if not d["parse_error"]}
+    assert set(got) == readable
+    for key, (name, term_id, has_term) in got.items():
+        assert term_id == lowest.get(name), key
+        assert has_term == (name is not None and name != ""), key
