@@ -1,5 +1,7 @@
-"""The Spark parse and line extraction agree with a plain-Python reading of
-every uploaded file of the samples."""
+"""The Spark jobs agree with a plain-Python reading of every uploaded file of
+the samples: parsing, headers, lines and taxes, matching, verdicts, prices and
+totals, imports (batch and stream), duplicates, refunds, resent copies,
+reconciliation, links and archives."""
 
 from __future__ import annotations
 
