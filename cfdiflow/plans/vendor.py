@@ -348,7 +348,7 @@ def resolve_sat_codes(spark: SparkSession, folder: str, sat_codes: DataFrame | N
     if sat_codes is not None:
         first = sat_codes.groupBy(F.col("code").alias("_sc")).agg(
             F.min(F.struct("sat_code_id", "name")).alias("_e"))
-        return lines.join(first, F.col("sat_code") == F.col("_sc"), "left").select(
+        return lines.join(bounded_broadcast(first), F.col("sat_code") == F.col("_sc"), "left").select(
             *LINE_KEY, "sat_code", "well_formed", F.col("_e.sat_code_id").alias("sat_code_id"),
             F.col("_e.name").alias("sat_name"))
     return lines.select(*LINE_KEY, "sat_code", "well_formed", F.lit(None).cast("bigint").alias("sat_code_id"),

@@ -791,3 +791,29 @@ def test_payment_terms_resolve_by_exact_name_lowest_id(spark, data_dir):
     for key, (name, term_id, has_term) in got.items():
         assert term_id == lowest.get(name), key
         assert has_term == (name is not None and name != ""), key
+
+
+def test_sat_codes_checked_and_looked_up_in_a_made_up_catalog(spark, data_dir):
+    import re
+
+    from cfdiflow.plans import vendor
+    folder = f"{data_dir}/odd"
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    lines = {(u, m, n): line["sat_code"] for (u, m), d in docs.items() if not d["parse_error"]
+             for n, line in enumerate(d["lines"], 1)}
+    codes = sorted({c for c in lines.values() if c is not None})
+    assert codes
+    # A made-up catalog: every other code, the first one twice (higher id loses).
+    rows = [(i + 1, c, f"name {c}") for i, c in enumerate(codes[::2])] + [(len(codes) + 1, codes[0], "later")]
+    catalog = spark.createDataFrame(rows, "sat_code_id bigint, code string, name string")
+    entry = {}
+    for sat_id, code, name in rows:
+        if code not in entry or sat_id < entry[code][0]:
+            entry[code] = (sat_id, name)
+    want = {k: (c, c is not None and re.fullmatch(r"\d{8}", c, re.ASCII) is not None, *entry.get(c, (None, None)))
+            for k, c in lines.items()}
+    got = {(r["upload_id"], r["member_name"], r["line_no"]): (r["sat_code"], r["well_formed"], r["sat_code_id"],
+                                                             r["sat_name"])
+           for r in vendor.resolve_sat_codes(spark, folder, catalog).collect()}
+    assert got == want
