@@ -817,3 +817,33 @@ def test_sat_codes_checked_and_looked_up_in_a_made_up_catalog(spark, data_dir):
                                                              r["sat_name"])
            for r in vendor.resolve_sat_codes(spark, folder, catalog).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_report_headers_follow_source_documents(spark, data_dir, sample):
+    from cfdiflow.plans import ledger
+    folder = f"{data_dir}/{sample}"
+    invoices = [r.asDict() for r in spark.read.parquet(f"{folder}/ledger_invoices.parquet").collect()]
+    uploads = spark.read.parquet(f"{folder}/cfdi_uploads.parquet").collect()
+    docs = {(u, m): bruteforce.parse(c) for u, m, c in bruteforce.documents(uploads)}
+    sources = _source_documents(docs, invoices)
+    titles = {("out_invoice", "open"): "Invoice", ("out_invoice", "paid"): "Invoice",
+              ("out_invoice", "draft"): "Draft Invoice", ("out_invoice", "cancel"): "Cancelled Invoice"}
+    got = {r["invoice_id"]: r for r in ledger.report_headers(spark, folder).collect()}
+    assert set(got) == {i["invoice_id"] for i in invoices}
+    for inv in invoices:
+        r = got[inv["invoice_id"]]
+        if inv["type"] == "out_invoice":
+            title = titles.get((inv["type"], inv["state"]))
+        else:
+            title = {"out_refund": "Credit Note", "in_refund": "Vendor Credit Note",
+                     "in_invoice": "Vendor Bill"}.get(inv["type"])
+        assert r["title"] == title, inv["invoice_id"]
+        assert r["role"] == ("VENDOR" if inv["type"].startswith("in_") else "CLIENT")
+        if inv["invoice_id"] in sources:
+            d = docs[sources[inv["invoice_id"]][1]]
+            assert r["seal"] == (d["seal"] if d["seal"] is not None else "No identificado")
+            assert r["invoice_kind"] == ("I - Ingreso" if inv["type"] == "out_invoice" else "E - Egreso")
+        else:
+            assert r["seal"] is None and r["invoice_kind"] is None and r["usage_code"] is None
+    assert sources
