@@ -187,8 +187,13 @@ def _enriched(spark: SparkSession, folder: str) -> tuple[Inputs, DataFrame]:
     return inputs, T.enrich_trade_lines(t.ledger_lines, t.ledger_invoices, t.products, t.catalog_lines, t.units)
 
 
-def _customs_values(spark: SparkSession, folder: str) -> tuple[Inputs, DataFrame]:
+def _customs_values(spark: SparkSession, folder: str, trade_only: bool = False) -> tuple[Inputs, DataFrame]:
+    """Customs values of ledger lines; with ``trade_only``, of export
+    invoice lines only, filtered before valuation so that the bulk of the
+    ledger (domestic lines) is dropped at the invoice join."""
     inputs, enriched = _enriched(spark, folder)
+    if trade_only:
+        enriched = enriched.where(F.col("is_trade"))
     return inputs, T.customs_line_values(enriched, inputs.t.units, inputs.t.fx_rates)
 
 
@@ -215,22 +220,22 @@ def customs_line_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customs_totals(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, v = _customs_values(spark, folder)
+    inputs, v = _customs_values(spark, folder, trade_only=True)
     return T.customs_totals(v, inputs.t.ledger_invoices)
 
 
 def customs_quantity_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    _, v = _customs_values(spark, folder)
+    _, v = _customs_values(spark, folder, trade_only=True)
     return T.customs_quantity_by_product(v)
 
 
 def audit_trade_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, v = _customs_values(spark, folder)
+    inputs, v = _customs_values(spark, folder, trade_only=True)
     return T.audit_trade_invoices(inputs.t.ledger_invoices, v)
 
 
 def report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, v = _customs_values(spark, folder)
+    inputs, v = _customs_values(spark, folder, trade_only=True)
     t = inputs.t
     return R.report_lines(t.ledger_lines, t.products, t.taxes, v)
 
@@ -242,7 +247,7 @@ def value_export_invoices(spark: SparkSession, folder: str, output: str | None =
     Parquet below ``output`` (a new folder below the checkpoint folder when
     not given) and returns the line values read back.
     """
-    inputs, v = _customs_values(spark, folder)
+    inputs, v = _customs_values(spark, folder, trade_only=True)
     totals = T.customs_totals(v, inputs.t.ledger_invoices)
     target = output or session.work_dir(spark, "export_values")
     totals_staged = session.stage(totals, "invoice_customs_totals", f"{target}/invoice_customs_totals")
@@ -255,7 +260,7 @@ def value_export_invoices(spark: SparkSession, folder: str, output: str | None =
 
 def render_trade_complements(spark: SparkSession, folder: str) -> DataFrame:
     """The foreign-trade XML complement of each export invoice."""
-    inputs, v = _customs_values(spark, folder)
+    inputs, v = _customs_values(spark, folder, trade_only=True)
     t = inputs.t
     totals = T.customs_totals(v, t.ledger_invoices)
     named = AD.denormalize_addresses(t.partners, t.catalog_lines)
