@@ -8,12 +8,13 @@ environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cfdiflow.llm import byte_pair, simhash
+from cfdiflow.llm import byte_pair, decontamination, disclosure, language, simhash
 from cfdiflow.llm.frames import read
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
@@ -40,3 +41,35 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and the terms that give it away in every document.
+
+    Spans are written as ``kind:start:end`` and joined by commas, all of them
+    in ``spans`` and those of the four fixed kinds as a digest.
+    """
+    found = disclosure.find_disclosures(read(spark, folder, "documents"))
+
+    def written(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"].cast("string"), s["end"].cast("string")))
+
+    def listed(kinds: Iterable[str]) -> Column:
+        return F.concat_ws(",", *map(written, kinds))
+
+    return found.select(
+        "doc_id", *[F.size(k).cast("bigint").alias(f"n_{k}") for k in disclosure.PATTERNS],
+        F.sha2(listed(disclosure.PATTERNS), 256).alias("base_sha256"), listed(disclosure.KINDS).alias("spans"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a fifth is held out from learning."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    prototypes = language.learn_prototypes(docs.where(~held_out).select("doc_id", "text", "lang"))
+    return language.identify(docs, prototypes).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain items of the benchmark, and which."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
