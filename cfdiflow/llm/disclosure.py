@@ -38,10 +38,10 @@ TERM = r"\p{L}[\p{L}\p{N}]{2,}"
 
 # Words on either side of an entity that count as beside it.
 NEIGHBOURS = 3
-# Documents that must show a term beside an entity; those that open with the
-# same characters are copies of one and count once.
+# Documents that must show a term beside an entity.  Those with the same first
+# or last characters, or the same around the entity, may be copies and count once.
 LEAST_DOCUMENTS = 3
-OPENING = 48
+PROBE = 48
 LEAST_SHARE = 0.8
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
@@ -104,17 +104,19 @@ def with_entities(docs: DataFrame) -> DataFrame:
 
 
 def _beside(entities: DataFrame) -> DataFrame:
-    """``term, entity, opening, doc_id`` for every term beside an entity."""
+    """``doc_id, probes, entity, term`` for every term beside an entity; the
+    probes are hashes by which copies of a document are told."""
     near = NEIGHBOURS * 24
-    one = entities.select("doc_id", F.left("text", F.lit(OPENING)).alias("opening"), "text",
-                          F.explode(F.concat(*PATTERNS)).alias("span"))
+    one = entities.select("doc_id", "text", F.explode(F.concat(*PATTERNS)).alias("span"))
     before = F.substring("text", F.greatest(F.lit(1), F.col("span.start") + 1 - near),
                          F.least(F.lit(near), F.col("span.start")))
     after = F.substring("text", F.col("span.end") + 1, F.lit(near))
     # The outermost word of a cut-out may be cut itself, so it is left out.
     words = F.concat(F.slice(F.reverse(F.regexp_extract_all(F.regexp_replace(before, r"^\S+", ""), F.lit(TERM), F.lit(0))), 1, NEIGHBOURS),
                      F.slice(F.regexp_extract_all(F.regexp_replace(after, r"\S+$", ""), F.lit(TERM), F.lit(0)), 1, NEIGHBOURS))
-    return one.select("doc_id", "opening", F.lower("span.value").alias("entity"),
+    probes = F.struct(F.xxhash64(F.left("text", F.lit(PROBE))).alias("first"), F.xxhash64(F.right("text", F.lit(PROBE))).alias("last"),
+                      F.xxhash64(before, after).alias("around"))
+    return one.select("doc_id", probes.alias("probes"), F.lower("span.value").alias("entity"),
                       F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term"))
 
 
@@ -126,9 +128,9 @@ def disclosing_terms(docs: DataFrame, least_share: float = LEAST_SHARE) -> tuple
     ``LEAST_DOCUMENTS`` documents that aren't copies of each other.
     """
     mentions = stage(_beside(with_entities(docs)), "mentions")
-    pairs = (mentions.groupBy("term", "entity")
-             .agg(F.approx_count_distinct("opening", 0.02).alias("openings"), F.count("*").alias("beside"))
-             .where((F.col("openings") >= LEAST_DOCUMENTS) & (F.col("openings") * 2 >= F.col("beside"))))
+    differing = F.least(*[F.approx_count_distinct(f"probes.{p}", 0.02) for p in ("first", "last", "around")])
+    pairs = (mentions.groupBy("term", "entity").agg(differing.alias("differing"), F.count_distinct("doc_id").alias("beside"))
+             .where((F.col("differing") >= LEAST_DOCUMENTS) & (F.col("differing") * 2 >= F.col("beside"))))
     pairs = stage(pairs, "pairs")
     words = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))

@@ -14,10 +14,24 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cfdiflow.llm import byte_pair, decontamination, disclosure, language, simhash
+from cfdiflow.llm import archives, byte_pair, decontamination, disclosure, host_trust, language, simhash, token_store, weighted_fingerprints
 from cfdiflow.llm.frames import read
+from cfdiflow.session import work_dir
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+WORD_FILE = "word_bpe_49k.json"
+# Token that ends every stored document.
+END_ID = 2
+
+# Which pages a crawl may use: a host with all its subdomains, and a path.
+PAGE_RULES = """
+    VALUES ('allow', 'com', '/'),
+           ('block', 'example.com', '/en/'),
+           ('allow', 'www.example.com', '/en/'),
+           ('block', 'net', '/es/'),
+           ('block', 'net', '/fr/')
+    AS rules(verdict, host, path)
+"""
 
 
 def tokenizer_file(name: str) -> str:
@@ -73,3 +87,26 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain items of the benchmark, and which."""
     return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page, by rules or else by its host's links."""
+    return host_trust.judge_pages(read(spark, folder, "pages"), spark.sql(PAGE_RULES))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to deduplicated WARC archives and read them back."""
+    written = archives.write_archives(read(spark, folder, "pages"), work_dir(spark, "warc"))
+    return archives.read_archives(written).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' tokens to addressable files and read them back."""
+    files = token_store.write_tokens(read(spark, folder, "documents"), tokenizer_file(WORD_FILE), END_ID, work_dir(spark, "tokens"))
+    return token_store.read_tokens(files)
+
+
+def fingerprint_comparisons(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted fingerprints of every document, its edited text and the next."""
+    return weighted_fingerprints.compare_with_edits(read(spark, folder, "documents"))

@@ -30,7 +30,8 @@ LEARN_DOCUMENTS = 2_000
 LETTERS_AT_ONCE = 200_000
 UNKNOWN = "und"
 # Texts less like every language than this are taken for no language at all.
-LEAST_SCORE = 0.1
+# Random letters reach about 0.05, sentences of a few words 0.08 and more.
+LEAST_SCORE = 0.04
 
 
 @lru_cache(maxsize=1)
