@@ -7,6 +7,8 @@ intermediate precision from collapsing.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,21 @@ def round_to(col: Column, scale: int, typ: str) -> Column:
     return F.round(col, scale).cast(typ)
 
 
+def divide_half_up(numerator: Column, divisor: Column, scale: int, typ: str) -> Column:
+    """``numerator / divisor`` rounded half-up once, to ``scale`` places.
+
+    Spark already rounds a quotient to a few places more, so that rounding it
+    again may carry up what is just below a half.  Such a result is told by
+    multiplying back and taken down by one unit.  A zero or null divisor gives
+    null.  The divisor has at most 18 digits, the result 12 before the point.
+    """
+    quotient = F.round(F.try_divide(numerator, divisor), scale).cast(typ)
+    unit = F.lit(Decimal(1).scaleb(-scale))
+    edge = (F.abs(quotient) - F.lit(Decimal(5).scaleb(-scale - 1))).cast(f"decimal(19,{scale + 1})")
+    carried = (edge * F.abs(divisor)).cast("decimal(38,16)") > F.abs(numerator).cast("decimal(38,16)")
+    return F.when(carried, quotient - F.signum(quotient).cast("decimal(1,0)") * unit).otherwise(quotient).cast(typ)
+
+
 def money_text(symbol: Column, amount: Column) -> Column:
     """'$ 1,234.50': symbol, a space, then the amount with comma thousands.
 

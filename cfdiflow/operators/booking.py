@@ -106,6 +106,10 @@ def write_ledger(tables: dict[str, DataFrame], path: str, partition: str = "run_
                  mode: str = "append") -> None:
     """Write the ledger tables, children first and invoice headers after them.
 
+    Appending skips invoices that a table already has: their ids follow from
+    the documents, so neither a run that is repeated after it stopped between
+    two tables nor a second run over the same documents books anything twice.
+
     With ``mode='overwrite'`` only the partitions present in the data are
     replaced (dynamic partition overwrite), so a retried micro-batch rewrites
     its own partition and nothing else.
@@ -114,6 +118,10 @@ def write_ledger(tables: dict[str, DataFrame], path: str, partition: str = "run_
         df = tables.get(name)
         if df is None:
             continue
+        if mode == "append" and "invoice_id" in df.columns and name != "verdicts":
+            written = read_ledger_table(df.sparkSession, path, name)
+            if written is not None:
+                df = df.join(written.select("invoice_id").distinct(), "invoice_id", "left_anti").select(df.columns)
         writer = df.write.mode(mode)
         if partition in df.columns:
             writer = writer.partitionBy(partition)

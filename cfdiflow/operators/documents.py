@@ -70,6 +70,13 @@ def iso_datetime(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATETIME), text.try_cast("timestamp_ntz"))
 
 
+def well_ended(text: Column) -> Column:
+    """Whether only white space, comments and processing instructions follow
+    the end of the invoice element; the XML parser stops reading there."""
+    rest = F.get(F.split(text, r"</(?:[\w.-]+:)?Comprobante\s*>", 2), F.lit(1))
+    return F.coalesce(F.trim(rest) == "", F.lit(True)) | rest.rlike(r"(?s)^(?:\s++|<!--.*?-->|<\?.*?\?>)*+$")
+
+
 def parse_documents(raw_docs: DataFrame) -> DataFrame:
     """Parse every document of the corpus into one row of extracted fields.
 
@@ -79,11 +86,12 @@ def parse_documents(raw_docs: DataFrame) -> DataFrame:
     not well-formed XML, lacks the issuer or receiver RFC, or has no ISO
     date-time; its fields are then null and it has no lines.
     """
-    x = F.from_xml(decode_text(F.col("content")), CFDI_DDL, XML_OPTIONS)
+    text = decode_text(F.col("content"))
+    x = F.from_xml(text, CFDI_DDL, XML_OPTIONS)
     parsed = raw_docs.select(
         "upload_id", "member_name", "member_index", "batch_id", "received_at", "file_name",
-        "content", x.alias("x"))
-    ok = (F.col("x._corrupt_record").isNull()
+        "content", x.alias("x"), well_ended(text).alias("_ended"))
+    ok = (F.col("x._corrupt_record").isNull() & F.col("_ended")
           & ~is_blank(F.col("x.Emisor._Rfc")) & ~is_blank(F.col("x.Receptor._Rfc"))
           & iso_datetime(F.col("x._Fecha")).isNotNull())
     parsed = parsed.withColumn("parse_error", ~F.coalesce(ok, F.lit(False)))

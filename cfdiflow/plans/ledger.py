@@ -89,15 +89,11 @@ def company_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def push_company_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete each company's own address from the zip catalog and write the
-    resulting locality, colony and municipality keys back onto its partner
-    row; returns the company partner rows of the next partner table."""
+    """Write each company's stored locality, colony and municipality keys onto
+    its partner row; returns the company partner rows of the next partner
+    table."""
     t = Inputs(spark, folder).t
-    own = t.partners.join(t.companies.select("partner_id"), "partner_id", "left_semi")
-    completed = AD.complete_addresses(own, t.catalog_lines)
-    addresses = t.companies.select("company_id", "partner_id").join(completed, "partner_id") \
-        .select("company_id", "locality_code", "colony_code", "municipality_code")
-    pushed = AD.push_company_addresses(t.partners, t.companies, addresses)
+    pushed = AD.push_company_addresses(t.partners, t.companies, AD.company_addresses(t.companies, t.partners))
     return pushed.join(t.companies.select("partner_id"), "partner_id", "left_semi").select(
         "partner_id", "locality_code", "colony_code", "municipality_code", "updated")
 

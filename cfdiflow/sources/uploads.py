@@ -8,8 +8,11 @@ becomes a document.  Every other file is rejected.
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -55,30 +58,37 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _xml_members(content: bytes) -> list[tuple[int, str, bytes]]:
-    """(index, name, bytes) of every readable ``.xml`` member of one archive."""
-    out = []
+# What zipfile raises for damaged, encrypted or unsupported archives and members.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, ValueError, OSError, EOFError,
+              NotImplementedError, RuntimeError)
+# Members are passed on once so many, or so many bytes of them, are unpacked.
+MEMBERS_PER_BATCH, BYTES_PER_BATCH = 256, 64 << 20
+
+
+def _xml_members(content: bytes) -> Iterator[tuple[int, str, bytes]]:
+    """(index, name, bytes) of every readable ``.xml`` member of one archive,
+    unpacked one at a time."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         entries = archive.infolist()
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError):
-        return out
+    except UNREADABLE:
+        return
     for index, info in enumerate(entries):
         if info.is_dir() or not info.filename.lower().endswith(".xml"):
             continue
         try:
             data = archive.read(info)
-        except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError, RuntimeError):
+        except UNREADABLE:
             continue
-        out.append((index, info.filename, data))
-    return out
+        yield index, info.filename, data
 
 
 def _member_rows(archives: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     """Arrow batches of the ``.xml`` members of (upload_id, batch_id,
-    received_at, file_name, content) archives, flushed every 256 members so
-    that large archives never pile up in memory."""
+    received_at, file_name, content) archives; a large archive's members are
+    passed on in several batches, so they never pile up in memory."""
     rows = {f.name: [] for f in MEMBER_SCHEMA.fields}
+    held = 0
     for upload_id, batch_id, received_at, file_name, content in archives:
         if content is None:
             continue
@@ -90,9 +100,10 @@ def _member_rows(archives: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
             rows["member_index"].append(index)
             rows["member_name"].append(name)
             rows["content"].append(data)
-        if len(rows["upload_id"]) >= 256:
-            yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
-            rows = {f.name: [] for f in MEMBER_SCHEMA.fields}
+            held += len(data)
+            if len(rows["upload_id"]) >= MEMBERS_PER_BATCH or held >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
+                rows, held = {f.name: [] for f in MEMBER_SCHEMA.fields}, 0
     if rows["upload_id"]:
         yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
 

@@ -27,13 +27,6 @@ from cfdiflow.sources.uploads import raw_documents
 # Booking order of a stream: arrival time, then upload and member.
 ARRIVAL_ORDER = ("received_at", "upload_id", "member_name")
 
-# Upload files read per micro-batch.  A bounded batch keeps its documents'
-# UUIDs and keys small enough to broadcast against the ledger, so a backlog
-# is worked off in several modest batches instead of one that shuffles the
-# ledger; results do not depend on the batch size.
-FILES_PER_TRIGGER = 1000
-
-
 def upload_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files of upload rows in ``directory`` as a stream, with
@@ -47,16 +40,27 @@ def upload_stream(spark: SparkSession, directory: str, file_glob: str = "*.parqu
 def run_inbox(spark: SparkSession, folder: str, ledger_path: str, checkpoint: str,
               acting_company_id: int = 1, allowed_company_ids: Sequence[int] = (1, 2),
               uploads_dir: str | None = None, uploads_glob: str | None = None,
-              max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
+              max_files_per_trigger: int | None = None) -> None:
     """Consume every upload available now and book it; returns when done.
 
     Master data (partners, products, taxes, currencies, the stored ledger)
     is read from ``folder``; uploads are the files of ``uploads_dir``
     matching ``uploads_glob`` (default: the folder's upload table).
+
+    All files that wait are one micro-batch, booked by time of arrival.  With
+    ``max_files_per_trigger`` a backlog takes several, and of two copies of an
+    invoice in different ones that in the earlier file is booked.
     """
     from cfdiflow.plans.imports import run_vendor_import
-    source = uploads_dir or folder
-    glob = uploads_glob or ("cfdi_uploads.parquet" if uploads_dir is None else "*.parquet")
+    source, glob = uploads_dir or folder, uploads_glob or "*.parquet"
+    if uploads_dir is None:
+        # Spark writes a table as a folder of files; a single file is one, too.
+        table = f"{folder.rstrip('/')}/cfdi_uploads.parquet"
+        found = spark.read.schema(UPLOADS_DDL).parquet(table).select("_metadata.file_name").first()
+        if found and found["file_name"] == "cfdi_uploads.parquet":
+            glob = "cfdi_uploads.parquet"
+        else:
+            source = table
 
     def book(batch: DataFrame, batch_id: int) -> None:
         tag = str(batch_id)
