@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cfdiflow.llm import archives, byte_pair, decontamination, disclosure, host_trust, language, simhash, token_store, weighted_fingerprints
+from cfdiflow.llm import archives, byte_pair, decontamination, disclosure, host_trust, language, repeats, simhash, token_store, weighted_fingerprints
 from cfdiflow.llm.frames import read
 from cfdiflow.session import work_dir
 
@@ -110,3 +110,9 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_comparisons(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted fingerprints of every document, its edited text and the next."""
     return weighted_fingerprints.compare_with_edits(read(spark, folder, "documents"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    return repeats.remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
