@@ -23,7 +23,7 @@ LENGTH = 50
 # Bytes in a hashed group; the smallest of the 27 groups in a run names it.
 GROUP = 24
 # Text per part of the corpus.
-BYTES_PER_PART = 16 << 20
+BYTES_PER_PART = 4 << 20
 
 
 def run_hashes(data: bytes) -> np.ndarray:
@@ -115,9 +115,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     bounded_batches(docs.sparkSession)
     docs = keyed_text(docs)
-    size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    parts = 1 + size // BYTES_PER_PART
     named = docs.where("doc_id IS NOT NULL")
+    # A copy of a whole earlier text goes as a whole and is compared no further.
+    known = stage(named.select("doc_id", F.sha1("text").alias("digest"), F.octet_length("text").cast("bigint").alias("size")), "texts")
+    earliest = known.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
+    copies = stage(known.join(earliest, "digest").where("doc_id > earliest").select("doc_id", "size").distinct(), "copies")
+    named = named.join(copies.select("doc_id"), "doc_id", "left_anti")
+    parts = 1 + (known.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_PART
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +136,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                    pa.array([code[i:j].tobytes() for i, j in cut], pa.binary())], ["part", "docs", "codes"])
 
     shared = (named.mapInArrow(codes, "part bigint, docs binary, codes binary").groupBy("part")
-              .applyInArrow(_shared, "doc_id bigint, code bigint").distinct())
+              .applyInArrow(_shared, "doc_id bigint, code bigint"))
     wanted = stage(shared.groupBy("doc_id").agg(F.collect_list("code").alias("codes")), "shared-runs")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +155,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
              .mapInArrow(cut_out, "part bigint, doc_id bigint, start bigint, bytes binary").groupBy("part")
              .applyInArrow(_repeated, "doc_id bigint, start bigint, stop bigint"))
     listed = stage(spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-                   .select("doc_id", "spans.start", "spans.stop"), "repeats")
+                   .select("doc_id", "spans.start", "spans.stop")
+                   .union(copies.where(F.col("size") >= LENGTH).select("doc_id", F.array(F.lit(0).cast("bigint")), F.array("size"))), "repeats")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
