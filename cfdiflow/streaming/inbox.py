@@ -4,8 +4,7 @@ Each micro-batch is parsed, staged and imported.  Its duplicate check sees
 the ledger written so far, so a UUID booked from an earlier arrival is
 refused however late a copy comes: uniqueness has no time limit, so this
 uses the ledger itself and no watermark-bounded state.  Credit notes refer
-to the stored ledger only, as in one import over all uploads, so the final
-result does not depend on how arrivals were split into micro-batches.  The
+to the stored ledger only, as in one import over all uploads.  The
 stream's checkpoint records which uploads were consumed; a micro-batch
 replayed after a failure overwrites its own ledger partition, so a restart
 never books a document twice.
