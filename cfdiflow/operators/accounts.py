@@ -34,6 +34,16 @@ def assign_ledger_accounts(lines: DataFrame, products: DataFrame, side: str = "v
         .drop("_pid", "_ptype", "income_account_id", "expense_account_id", "stock_input_account_id")
 
 
+def mapped_accounts(records: DataFrame, account_id: int) -> DataFrame:
+    """``position_id, mapped_account_id``: the account that each fiscal position
+    puts in place of ``account_id``, from the active mapping with the lowest
+    record_id."""
+    rows = records.where((F.col("kind") == "account_mapping") & F.col("active") & (F.col("account_id") == account_id)
+                         & F.col("position_id").isNotNull() & F.col("mapped_account_id").isNotNull())
+    first = F.min(F.struct("record_id", "mapped_account_id"))
+    return rows.groupBy("position_id").agg(first["mapped_account_id"].alias("mapped_account_id"))
+
+
 def analytic_defaults_by_key(defaults: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-company defaults reduced to one row per product and per category;
     a repeated key keeps the lowest non-null value of each account."""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cfdiflow.functions.joins import bounded_broadcast
 from cfdiflow.functions.money import DEC2, DEC6, money_text, round2
-from cfdiflow.functions.text import strip_slashes
+from cfdiflow.functions.ranking import group_row_number
+from cfdiflow.functions.text import is_blank, strip_slashes
 
 # SAT tax codes by a tax's first tag.
 TAX_CODES = {"ISR": "001", "IVA": "002", "IEPS": "003"}
@@ -83,6 +84,20 @@ def report_line_taxes(lines: DataFrame, taxes: DataFrame) -> DataFrame:
         F.when(~exempt | exempt.isNull(), F.round(F.abs(rate * F.col("subtotal")), 2)).cast(DEC2).alias("amount"))
 
 
+def line_tax_amounts(lines: DataFrame, taxes: DataFrame) -> DataFrame:
+    """:func:`line_tax_entries` with ``_amount``, each tax rounded to cents."""
+    return line_tax_entries(lines, taxes).withColumn("_amount", round2(F.col("subtotal") * F.col("rate") / F.lit(100)))
+
+
+def invoice_totals(lines: DataFrame, taxes: DataFrame) -> DataFrame:
+    """``invoice_id, untaxed, total`` of every invoice with lines."""
+    zero = F.lit(0).cast(DEC2)
+    parts = lines.select("invoice_id", F.col("subtotal").alias("_net"), zero.alias("_tax")).unionByName(
+        line_tax_amounts(lines, taxes).select("invoice_id", zero.alias("_net"), F.col("_amount").alias("_tax")))
+    return parts.groupBy("invoice_id").agg(F.sum("_net").cast(DEC2).alias("untaxed"),
+                                           F.sum(F.col("_net") + F.col("_tax")).cast(DEC2).alias("total"))
+
+
 def tax_group_totals(invoices: DataFrame, lines: DataFrame, taxes: DataFrame,
                      currencies: DataFrame) -> DataFrame:
     """Line taxes summed per invoice and tax group, with money text.
@@ -90,9 +105,7 @@ def tax_group_totals(invoices: DataFrame, lines: DataFrame, taxes: DataFrame,
     Amount per line tax is round(subtotal × rate/100, 2); groups are ranked
     by (sequence, id).  Text uses the symbol of the invoice's currency.
     """
-    e = line_tax_entries(lines, taxes).withColumn(
-        "_amount", round2(F.col("subtotal") * F.col("rate") / F.lit(100)))
-    g = e.groupBy("invoice_id", "group_id").agg(
+    g = line_tax_amounts(lines, taxes).groupBy("invoice_id", "group_id").agg(
         F.min("group_name").alias("group_name"), F.min("group_sequence").alias("group_sequence"),
         F.sum("_amount").cast(DEC2).alias("amount"), F.sum("subtotal").cast(DEC2).alias("base"))
     g = g.withColumn("position", F.row_number().over(
@@ -116,27 +129,31 @@ def tax_labels(lines: DataFrame, taxes: DataFrame) -> DataFrame:
                                  lambda s: s["_label"]), ", ").alias("tax_labels"))
 
 
+def described_lines(lines: DataFrame, products: DataFrame, taxes: DataFrame) -> DataFrame:
+    """``lines`` with the product's SAT code, the labels of their taxes and,
+    where they have no description, the product's name as one."""
+    prod = products.select(F.col("product_id").alias("_pid"), F.col("name").alias("_pname"), "sat_code")
+    described = F.when(is_blank("description"), F.col("_pname")).otherwise(F.col("description"))
+    return lines.join(prod, F.col("product_id") == F.col("_pid"), "left") \
+        .join(tax_labels(lines, taxes), ["invoice_id", "line_no"], "left") \
+        .withColumn("description", described) \
+        .withColumn("tax_labels", F.coalesce("tax_labels", F.lit(""))).drop("_pid", "_pname")
+
+
 def report_lines(lines: DataFrame, products: DataFrame, taxes: DataFrame,
                  trade_values: DataFrame) -> DataFrame:
     """Printed line data; trade invoices add tariff, brand, model, serial and
     USD value.  ``trade_values`` are the customs values of every line."""
-    prod = products.select(F.col("product_id").alias("_pid"), F.col("name").alias("_pname"),
-                           F.col("sat_code").alias("sat_code"))
-    labels = tax_labels(lines, taxes)
     tv = trade_values.select(F.col("invoice_id").alias("_tv_i"), F.col("line_no").alias("_tv_l"),
                              F.col("is_trade").alias("_trade"), F.col("tariff_code").alias("_tariff"),
                              F.col("brand").alias("_brand"), F.col("model").alias("_model"),
                              F.col("serial").alias("_serial"), F.col("usd_value").alias("_usd"))
-    out = lines.join(prod, F.col("product_id") == F.col("_pid"), "left") \
-        .join(labels, ["invoice_id", "line_no"], "left") \
+    out = described_lines(lines, products, taxes) \
         .join(tv, (F.col("invoice_id") == F.col("_tv_i")) & (F.col("line_no") == F.col("_tv_l")), "left")
     trade = F.coalesce(F.col("_trade"), F.lit(False))
-    desc = F.when(F.col("description").isNull() | (F.col("description") == ""), F.col("_pname")) \
-        .otherwise(F.col("description"))
     return out.select(
-        "invoice_id", "line_no", desc.alias("description"), "sat_code", "client_item",
-        "quantity", "price_unit", "discount", "subtotal",
-        F.coalesce(F.col("tax_labels"), F.lit("")).alias("tax_labels"),
+        "invoice_id", "line_no", "description", "sat_code", "client_item",
+        "quantity", "price_unit", "discount", "subtotal", "tax_labels",
         F.when(trade, F.col("_tariff")).alias("tariff_code"),
         F.when(trade, F.col("_brand")).alias("brand"),
         F.when(trade, F.col("_model")).alias("model"),
@@ -259,14 +276,8 @@ def compose_line_identifiers(lines: DataFrame, products: DataFrame) -> DataFrame
     return out.select("invoice_id", "line_no", F.substring(ident, 1, 100).alias("identifier"))
 
 
-def report_headers(invoices: DataFrame, docs: DataFrame, partners: DataFrame) -> DataFrame:
-    """Printed header data of every invoice.
-
-    Title from type and state; VENDOR or CLIENT; with a source document
-    (stamp UUID), the usage code and label, certificates and seals (default
-    'No identificado'), dates with 'T' as a space, the document kind, payment
-    fields and whether any line carries a discount.
-    """
+def title_and_role() -> tuple[Column, Column]:
+    """What kind of document an invoice prints as, and whom it addresses."""
     title = (F.when((F.col("type") == "out_invoice") & F.col("state").isin("open", "paid"), "Invoice")
              .when((F.col("type") == "out_invoice") & (F.col("state") == "draft"), "Draft Invoice")
              .when((F.col("type") == "out_invoice") & (F.col("state") == "cancel"), "Cancelled Invoice")
@@ -275,6 +286,17 @@ def report_headers(invoices: DataFrame, docs: DataFrame, partners: DataFrame) ->
              .when(F.col("type") == "in_invoice", "Vendor Bill"))
     role = F.when(F.col("type").isin("in_refund", "in_invoice"), "VENDOR") \
         .when(F.col("type").isin("out_refund", "out_invoice"), "CLIENT")
+    return title.alias("title"), role.alias("role")
+
+
+def report_headers(invoices: DataFrame, docs: DataFrame, partners: DataFrame) -> DataFrame:
+    """Printed header data of every invoice.
+
+    Title from type and state; VENDOR or CLIENT; with a source document
+    (stamp UUID), the usage code and label, certificates and seals (default
+    'No identificado'), dates with 'T' as a space, the document kind, payment
+    fields and whether any line carries a discount.
+    """
     linked = source_documents(invoices, docs).select("invoice_id", "doc_upload_id", "doc_member_name")
     d = docs.select(F.col("upload_id").alias("_u"), F.col("member_name").alias("_m"),
                     F.col("usage").alias("_usage"), F.col("certificate_number").alias("_cert"),
@@ -295,7 +317,7 @@ def report_headers(invoices: DataFrame, docs: DataFrame, partners: DataFrame) ->
         v = F.coalesce(c, F.lit(default)) if default is not None else c
         return F.when(stamped, v)
     return out.select(
-        "invoice_id", title.alias("title"), role.alias("role"), "partner_lang",
+        "invoice_id", *title_and_role(), "partner_lang",
         stamp(F.col("_usage")).alias("usage_code"),
         stamp(F.try_element_at(_literal_map(USAGE_LABELS), F.col("_usage"))).alias("usage_label"),
         stamp(F.col("_cert"), NOT_IDENTIFIED).alias("certificate_number"),
@@ -324,3 +346,62 @@ def buyer_addenda_xml(addendas: DataFrame, root_tag: str = "Addenda") -> DataFra
         .alias("Pur"))
     xml = F.to_xml(body, {"rowTag": root_tag, "validateName": "false", "indent": ""})
     return addendas.select("invoice_id", "addenda", F.regexp_replace(xml, r"\s+$", "").alias("xml"))
+
+
+def printed_rows(invoices: DataFrame, lines: DataFrame, products: DataFrame, taxes: DataFrame,
+                 currencies: DataFrame, links: DataFrame) -> DataFrame:
+    """Everything that a printed invoice shows, one numbered row after another.
+
+    Each line is followed by its taxes; then come the totals per tax group and
+    last the invoice's own total, which invoices without lines have too.
+    ``links(invoice_id, url)`` are the verification links.
+    """
+    zero = F.lit(0).cast(DEC2)
+
+    def section(name: str, order: int, line: str | None = None, position: str | None = None) -> list[Column]:
+        return [F.lit(name).alias("section"), F.lit(order).alias("_section"),
+                (F.col(line) if line else F.lit(0)).alias("_line"), (F.col(position) if position else F.lit(0)).alias("_position")]
+
+    rows = described_lines(lines, products, taxes).select(
+        "invoice_id", *section("line", 1, "line_no"), "line_no", F.col("description").alias("label"), "client_item",
+        "quantity", "price_unit", "discount", "tax_labels", F.col("subtotal").alias("amount"))
+    others = [
+        report_line_taxes(lines, taxes).select(
+            "invoice_id", *section("tax", 1, "line_no", "position"), "line_no", F.col("tax_code").alias("label"),
+            "kind", "rate_abs", "base", "amount"),
+        tax_group_totals(invoices, lines, taxes, currencies).select(
+            "invoice_id", *section("group", 2, None, "position"), F.col("group_name").alias("label"), "base", "amount",
+            "base_text", "amount_text"),
+        invoices.select("invoice_id").join(invoice_totals(lines, taxes), "invoice_id", "left").select(
+            "invoice_id", *section("total", 3), F.coalesce("untaxed", zero).alias("base"), F.coalesce("total", zero).alias("amount"))]
+    for other in others:
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    numbered = group_row_number(rows, ["invoice_id"], ["_section", "_line", "_position"])
+    heads = invoices.select("invoice_id", *title_and_role()).join(report_manifest(invoices), "invoice_id") \
+        .join(links, "invoice_id", "left")
+    return numbered.join(heads, "invoice_id").select(
+        "invoice_id", "row_no", "section", "file_name", "title", "role", "url", "line_no", "label", "client_item",
+        "quantity", "price_unit", "discount", "tax_labels", "kind", "rate_abs", "base", "amount", "base_text", "amount_text")
+
+
+def reconcile_documents(invoices: DataFrame, lines: DataFrame, taxes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Booked invoices against the documents with their stamp UUID.
+
+    An invoice ``agrees`` with its document when totals and currencies are
+    equal, else it ``differs``; invoices may have ``no_document``, documents may
+    be ``not_booked``.  Of documents with one UUID the first by (upload_id,
+    member_name) counts, and ``copies`` tells how many there are.
+    """
+    zero = F.lit(0).cast(DEC2)
+    first = F.min(F.struct("upload_id", "member_name", round2(F.col("total_text").try_cast(DEC6)).alias("declared_total"),
+                           F.col("currency_code").alias("_declared_currency")))
+    received = docs.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(first.alias("_doc"), F.count("*").alias("copies"))
+    booked = invoices.where(~is_blank("uuid")).select("uuid", "invoice_id", "currency_code") \
+        .join(invoice_totals(lines, taxes), "invoice_id", "left").withColumn("ledger_total", F.coalesce("total", zero))
+    both = booked.join(received, "uuid", "full").select("*", "_doc.*").withColumn(
+        "total_diff", (F.col("ledger_total") - F.col("declared_total")).cast(DEC2))
+    agrees = (F.col("total_diff") == 0) & (F.col("currency_code") == F.col("_declared_currency"))
+    status = F.when(F.col("upload_id").isNull(), "no_document").when(F.col("invoice_id").isNull(), "not_booked") \
+        .when(agrees, "agrees").otherwise("differs")
+    return both.select("uuid", "invoice_id", "upload_id", "member_name", F.coalesce("copies", F.lit(0)).alias("copies"),
+                       "ledger_total", "declared_total", "total_diff", status.alias("status"))

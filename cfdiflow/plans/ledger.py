@@ -66,6 +66,18 @@ def search_catalog(spark: SparkSession, folder: str, limit: int = 100) -> DataFr
     return C.search_catalog(C.municipality_terms(lines), lines, limit)
 
 
+def answer_catalog_searches(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    """Users' quick searches over all place and customs catalogs answered."""
+    t = Inputs(spark, folder).t
+    return C.answer_searches(t.catalog_searches, C.searchable_entries(t.catalog_lines, t.units, t.master_records), limit)
+
+
+def apply_catalog_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """Users' list filters applied to the place and tariff catalogs."""
+    t = Inputs(spark, folder).t
+    return C.apply_filters(t.catalog_searches, t.catalog_lines)
+
+
 # Addresses
 
 def complete_addresses(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,6 +187,21 @@ def report_headers(spark: SparkSession, folder: str) -> DataFrame:
     return R.report_headers(inputs.t.ledger_invoices, valid_documents(inputs.docs()), inputs.t.partners)
 
 
+def print_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of every printed invoice, in print order."""
+    t = Inputs(spark, folder).t
+    return R.printed_rows(t.ledger_invoices, t.ledger_lines, t.products, t.taxes, t.currencies,
+                          verification_links(spark, folder))
+
+
+def reconcile_ledger_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked invoices that differ from their document or have none, and
+    documents that were never booked."""
+    inputs = Inputs(spark, folder)
+    t = inputs.t
+    return R.reconcile_documents(t.ledger_invoices, t.ledger_lines, t.taxes, valid_documents(inputs.docs()))
+
+
 # Foreign trade
 
 def _enriched(spark: SparkSession, folder: str) -> tuple[Inputs, DataFrame]:

@@ -14,6 +14,7 @@ from cfdiflow.operators import documents as D
 from cfdiflow.operators import matching as M
 from cfdiflow.operators import pricing as P
 from cfdiflow.operators import validation as V
+from cfdiflow.operators.accounts import analytic_defaults_by_key, mapped_accounts
 from cfdiflow.plans.common import Inputs
 
 DOC_KEY = D.DOC_KEY
@@ -243,6 +244,33 @@ def assign_ledger_accounts(spark: SparkSession, folder: str, side: str = "vendor
         *LINE_KEY, "account_id", "source", "error")
 
 
+def build_vendor_lines(spark: SparkSession, folder: str, acting_company_id: int = 1,
+                       allowed_company_ids: Sequence[int] = (1, 2), default_account_id: int = 6000) -> DataFrame:
+    """The lines of importable vendor bills as ledger lines ready to post.
+
+    Lines whose product has no account take the default one, as the partner's
+    fiscal position maps it.  The analytic account is the company's expense
+    default for the product, else for its category.
+    """
+    s = VendorStage(spark, folder, acting_company_id, allowed_company_ids)
+    s.default_account_id = default_account_id
+    t = s.t
+    positions = t.partners.select("partner_id", "position_id")
+    pending = s.verdicts.where(F.col("state") == "pending").select(*DOC_KEY, "company_id", "partner_id") \
+        .join(positions, "partner_id", "left") \
+        .join(bounded_broadcast(mapped_accounts(t.master_records, default_account_id)), "position_id", "left")
+    by_product, by_category = analytic_defaults_by_key(t.analytic_defaults)
+    lines = s.line_facts.join(pending, DOC_KEY) \
+        .join(t.products.select("product_id", "uom_id", "category_id"), "product_id", "left") \
+        .join(by_product, ["company_id", "product_id"], "left").join(by_category, ["company_id", "category_id"], "left")
+    account = F.when(F.col("source") == "product", F.col("account_id")) \
+        .otherwise(F.coalesce("mapped_account_id", F.lit(default_account_id)))
+    return lines.select(
+        *LINE_KEY, "product_id", "uom_id", "description", "quantity", "price_unit", "discount", "subtotal",
+        account.cast("bigint").alias("account_id"), F.coalesce("p_expense", "c_expense").alias("analytic_id"),
+        F.array_join(F.array_sort(F.array_distinct("tax_ids")).cast("array<string>"), ",").alias("tax_ids"))
+
+
 def vendor_tax_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Declared against computed tax and totals of importable vendor bills,
     per company, month and issuer."""
@@ -316,7 +344,7 @@ def resolve_payment_terms(spark: SparkSession, folder: str, terms: DataFrame | N
     """Each document's payment conditions and fiscal position.
 
     The conditions text is matched by exact name to ``terms`` (term_id,
-    name; lowest id wins) when a table of configured terms is given.  The
+    name; lowest id wins), by default the active ones of the master data.  The
     fiscal position is the vendor partner's own position, since documents
     carry no position code.
     """
@@ -325,11 +353,11 @@ def resolve_payment_terms(spark: SparkSession, folder: str, terms: DataFrame | N
     docs = M.resolve_partner(docs, s.t.partners, "vendor", acting_company_id)
     positions = s.t.partners.select(F.col("partner_id").alias("_pp"), "position_id")
     out = docs.join(positions, F.col("partner_id") == F.col("_pp"), "left").drop("_pp")
-    if terms is not None:
-        first = terms.groupBy(F.col("name").alias("_tn")).agg(F.min("term_id").alias("term_id"))
-        out = out.join(bounded_broadcast(first), F.col("term_name") == F.col("_tn"), "left").drop("_tn")
-    else:
-        out = out.withColumn("term_id", F.lit(None).cast("bigint"))
+    if terms is None:
+        terms = s.t.master_records.where((F.col("kind") == "payment_term") & F.col("active")) \
+            .select(F.col("record_id").alias("term_id"), "name")
+    first = terms.groupBy(F.col("name").alias("_tn")).agg(F.min("term_id").alias("term_id"))
+    out = out.join(bounded_broadcast(first), F.col("term_name") == F.col("_tn"), "left").drop("_tn")
     return out.select(*DOC_KEY, "term_name",
                       (F.col("term_name").isNotNull() & (F.col("term_name") != "")).alias("has_payment_term"),
                       "term_id", "partner_id", "position_id")
@@ -338,18 +366,17 @@ def resolve_payment_terms(spark: SparkSession, folder: str, terms: DataFrame | N
 def resolve_sat_codes(spark: SparkSession, folder: str, sat_codes: DataFrame | None = None) -> DataFrame:
     """Each staged line's SAT product-service code checked and looked up.
 
-    ``sat_codes`` (sat_code_id, code, name) is the tax authority's catalog;
-    the first row per code is attached.  Without a catalog only the code's
-    form (eight digits) is checked.
+    ``sat_codes`` (sat_code_id, code, name) is the tax authority's catalog, by
+    default the active rows of the stored one; the first row per code is
+    attached.  A well-formed code has eight digits.
     """
     s = VendorStage(spark, folder)
     lines = s.lines.select(*LINE_KEY, "sat_code")
     lines = lines.withColumn("well_formed", F.coalesce(F.col("sat_code").rlike(r"^\d{8}$"), F.lit(False)))
-    if sat_codes is not None:
-        first = sat_codes.groupBy(F.col("code").alias("_sc")).agg(
-            F.min(F.struct("sat_code_id", "name")).alias("_e"))
-        return lines.join(bounded_broadcast(first), F.col("sat_code") == F.col("_sc"), "left").select(
-            *LINE_KEY, "sat_code", "well_formed", F.col("_e.sat_code_id").alias("sat_code_id"),
-            F.col("_e.name").alias("sat_name"))
-    return lines.select(*LINE_KEY, "sat_code", "well_formed", F.lit(None).cast("bigint").alias("sat_code_id"),
-                        F.lit(None).cast("string").alias("sat_name"))
+    if sat_codes is None:
+        sat_codes = s.t.sat_product_codes.where("active").select(F.col("sat_id").alias("sat_code_id"), "code", "name")
+    first = sat_codes.groupBy(F.col("code").alias("_sc")).agg(
+        F.min(F.struct("sat_code_id", "name")).alias("_e"))
+    return lines.join(bounded_broadcast(first), F.col("sat_code") == F.col("_sc"), "left").select(
+        *LINE_KEY, "sat_code", "well_formed", F.col("_e.sat_code_id").alias("sat_code_id"),
+        F.col("_e.name").alias("sat_name"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "cfdi_uploads", "partners", "companies", "products", "analytic_defaults",
     "taxes", "currencies", "fx_rates", "units", "catalog_lines",
-    "ledger_invoices", "ledger_lines",
+    "ledger_invoices", "ledger_lines", "master_records", "sat_product_codes",
+    "preview_corrections", "catalog_searches",
 )
 
 # Declared schema of the upload table; the binary content is never inferred.

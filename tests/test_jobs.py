@@ -62,6 +62,11 @@ JOBS = {
     ledger.tariffs_by_unit: ["customs_uom_code"],
     ledger.filter_catalog: ["line_no"],
     ledger.search_catalog: ["term", "rank"],
+    ledger.answer_catalog_searches: ["search_id", "position"],
+    ledger.apply_catalog_filters: ["search_id", "line_no"],
+    ledger.print_invoices: ["invoice_id", "row_no"],
+    ledger.reconcile_ledger_documents: ["uuid", "invoice_id"],
+    vendor.build_vendor_lines: LINE,
     ledger.complete_addresses: ["partner_id"],
     ledger.check_address_combinations: ["partner_id"],
     ledger.denormalize_addresses: ["partner_id"],
