@@ -16,6 +16,12 @@ from cfdiflow.operators.documents import DOC_KEY, LINE_KEY
 from cfdiflow.operators.pricing import price_lines, staged_totals
 
 
+def latest_corrections(corrections: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """One row per key with the last value given for each field, by correction_id."""
+    return corrections.groupBy(*keys).agg(*[
+        F.max(F.when(F.col(f).isNotNull(), F.struct("correction_id", f)))[f].alias(f) for f in fields])
+
+
 def apply_line_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
     """Corrected staged lines.
 

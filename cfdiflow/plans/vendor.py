@@ -15,6 +15,8 @@ from cfdiflow.operators import matching as M
 from cfdiflow.operators import pricing as P
 from cfdiflow.operators import validation as V
 from cfdiflow.operators.accounts import analytic_defaults_by_key, mapped_accounts
+from cfdiflow.operators.corrections import (apply_document_corrections, apply_line_corrections, corrected_totals,
+                                            latest_corrections)
 from cfdiflow.plans.common import Inputs
 
 DOC_KEY = D.DOC_KEY
@@ -339,6 +341,28 @@ def revalidate_staged(spark: SparkSession, folder: str, staged_verdicts: DataFra
     return revalidate(previous, current)
 
 
+def apply_corrections(spark: SparkSession, folder: str, acting_company_id: int = 1) -> DataFrame:
+    """Partner and recomputed totals of every document after the preview's edits.
+
+    Edits without ``line_no`` set the document's partner, the others a line's
+    product (where none matched), discount and analytic account.  Of several
+    edits of one field the last counts.
+    """
+    s = VendorStage(spark, folder, acting_company_id)
+    edits = s.t.preview_corrections
+    partners = latest_corrections(edits.where("line_no IS NULL"), DOC_KEY, ["partner_id"])
+    line_edits = latest_corrections(edits.where("line_no IS NOT NULL"), LINE_KEY, ["product_id", "discount", "analytic_id"])
+    lines = apply_line_corrections(s.matched_lines.withColumn("analytic_id", F.lit(None).cast("bigint")), line_edits)
+    headers = apply_document_corrections(
+        s.headers.join(s.verdicts.select(*DOC_KEY, "partner_id"), DOC_KEY, "left"), partners)
+    _, totals = corrected_totals(headers, lines, s.line_taxes,
+                                 lambda priced: P.vendor_tax_lines(s.docs, priced, s.t.taxes, s.acting))
+    counts = lines.groupBy(*DOC_KEY).agg(F.count_if("corrected").alias("corrected_lines"))
+    return headers.select(*DOC_KEY, "partner_id").join(counts, DOC_KEY, "left").join(totals, DOC_KEY, "left").select(
+        *DOC_KEY, "partner_id", F.coalesce("corrected_lines", F.lit(0)).alias("corrected_lines"),
+        "amount_untaxed", "amount_tax", "amount_total", "total_diff")
+
+
 def resolve_payment_terms(spark: SparkSession, folder: str, terms: DataFrame | None = None,
                           acting_company_id: int = 1) -> DataFrame:
     """Each document's payment conditions and fiscal position.

@@ -67,6 +67,7 @@ JOBS = {
     ledger.print_invoices: ["invoice_id", "row_no"],
     ledger.reconcile_ledger_documents: ["uuid", "invoice_id"],
     vendor.build_vendor_lines: LINE,
+    vendor.apply_corrections: DOC,
     ledger.complete_addresses: ["partner_id"],
     ledger.check_address_combinations: ["partner_id"],
     ledger.denormalize_addresses: ["partner_id"],
