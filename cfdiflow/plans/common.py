@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cfdiflow import session
 from cfdiflow.operators import documents as D
@@ -16,13 +17,20 @@ from cfdiflow.sources.uploads import raw_documents
 _STAGED: dict[tuple[str, str, str], str] = {}
 
 
-def _version(folder: str) -> str:
-    path = session.local_path(f"{folder.rstrip('/')}/cfdi_uploads.parquet")
+def listed_version(spark: SparkSession, path: str) -> str:
+    """A text that changes with the names, sizes and times of the files below
+    ``path``, on any storage that Spark reads; the files aren't opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0])
+
+
+def _version(spark: SparkSession, folder: str) -> str:
+    path = f"{folder.rstrip('/')}/cfdi_uploads.parquet"
     try:
-        st = os.stat(path)
+        st = os.stat(session.local_path(path))
         return f"{st.st_mtime_ns}-{st.st_size}"
     except OSError:
-        return "remote"
+        return listed_version(spark, path)
 
 
 class Inputs:
@@ -39,7 +47,7 @@ class Inputs:
 
     def docs(self) -> DataFrame:
         """Parsed documents, staged as Parquet once per application."""
-        key = (self.spark.sparkContext.applicationId, self.folder, _version(self.folder))
+        key = (self.spark.sparkContext.applicationId, self.folder, _version(self.spark, self.folder))
         path = _STAGED.get(key)
         if path is not None:
             try:
