@@ -1,15 +1,22 @@
 """Remove long passages that already stand in an earlier document.
 
 A byte goes if a run of ``length`` bytes around it also occurs in a document
-with a smaller doc_id.  Such runs are compared by suffix arrays, one per part of
-the corpus: every run belongs to the part that the smallest hash of its short
-byte groups names, so that equal runs meet wherever they stand.  Runs whose
-smallest hash occurs in one document only are never moved.
+with a smaller doc_id.  Every run belongs to the part of the corpus that the
+smallest hash of its short byte groups names, so that equal runs meet wherever
+they stand.  Runs whose smallest hash occurs in one document only are never
+moved, and equal stretches of text are indexed once.
+
+Each part is indexed by its Burrows-Wheeler transform, of which only the ends
+of the runs of equal letters are kept: where they stand in the text, which
+suffix sorts before them and how far the two match.  In repetitive text there
+are few.  Streaming them along the text gives how far every place matches the
+suffix sorted before it; places that match far enough hold equal runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +31,10 @@ LENGTH = 50
 GROUP = 24
 # Text per part of the corpus.
 BYTES_PER_PART = 4 << 20
+# Stretches that a task looks through for shared ones before it sends them on.
+STRETCHES_AT_ONCE = 1 << 20
+# Ends the text of a part; no UTF-8 text has this byte.
+END = b"\xff"
 
 
 def run_hashes(data: bytes) -> np.ndarray:
@@ -54,54 +65,153 @@ def stretches(data: bytes, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return first, np.r_[first[1:], len(hashes)], code.astype(np.int64)
 
 
+def _several(docs: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have a code of several documents, and which are the first of
+    their code; ``codes`` are sorted."""
+    start = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][:len(codes)])
+    if not len(start):
+        return np.zeros(0, bool), np.zeros(0, bool)
+    several = np.minimum.reduceat(docs, start) != np.maximum.reduceat(docs, start)
+    first = np.zeros(len(codes), bool)
+    first[start] = True
+    return np.repeat(several, np.diff(np.r_[start, len(codes)])), first
+
+
+def _packed(docs: np.ndarray, codes: np.ndarray, known: bool) -> pa.RecordBatch:
+    """One row per part of the sorted ``codes``, with all its numbers."""
+    part, start = np.unique(codes >> 32, return_index=True)
+    cut = list(zip(start.tolist(), [*start[1:].tolist(), len(codes)]))
+    return pa.record_batch([pa.array(part, pa.int64()), pa.array([known] * len(cut), pa.bool_()),
+                            pa.array([docs[i:j].tobytes() for i, j in cut], pa.binary()),
+                            pa.array([codes[i:j].tobytes() for i, j in cut], pa.binary())], ["part", "known", "docs", "codes"])
+
+
+def _sift(docs: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Codes that documents at hand share are known to be shared; of these only
+    one document each goes on to meet the rest of the corpus, so that a passage
+    of very many documents stays small there."""
+    order = np.argsort(codes, kind="stable")
+    docs, codes = docs[order], codes[order]
+    several, first = _several(docs, codes)
+    yield _packed(docs[several], codes[several], True)
+    yield _packed(docs[~several | first], codes[~several | first], False)
+
+
 def _shared(table: pa.Table) -> pa.Table:
     """``doc_id, code`` of all codes that several documents of a part have."""
     docs = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)
     codes = np.frombuffer(b"".join(table["codes"].to_pylist()), np.int64)
     order = np.argsort(codes, kind="stable")
     docs, codes = docs[order], codes[order]
-    start = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
-    several = np.minimum.reduceat(docs, start) != np.maximum.reduceat(docs, start)
-    keep = np.repeat(several, np.diff(np.r_[start, len(codes)]))
+    keep = _several(docs, codes)[0]
     return pa.table({"doc_id": docs[keep], "code": codes[keep]})
 
 
-def equal_runs(text: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Rank of the run of ``LENGTH`` bytes at each place, by prefix doubling:
-    equal runs have equal ranks.  ``text`` goes on 64 bytes after the last."""
-    v = text.astype(np.uint64)
-    v = v[:-1] << np.uint64(8) | v[1:]
-    v = v[:-2] << np.uint64(16) | v[2:]
-    rank = np.unique(v[:-4] << np.uint64(32) | v[4:], return_inverse=True)[1]
-    for size in (8, 16):
-        rank = np.unique(rank[:-size] << 32 | rank[size:], return_inverse=True)[1]
-    return np.unique(rank[at] << 32 | rank[at + LENGTH - 32], return_inverse=True)[1]
-
-
-def _repeated(table: pa.Table) -> pa.Table:
-    """``doc_id, start, stop`` of bytes in runs that an earlier document has."""
-    docs, begins = table["doc_id"].to_numpy(), table["start"].to_numpy()
-    distinct: dict[bytes, int] = {}
-    which = np.array([distinct.setdefault(b, len(distinct)) for b in table["bytes"].to_pylist()])
-    sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
-    text = np.frombuffer(b"".join(distinct) + bytes(64), np.uint8)
+# -- the index of a part --------------------------------------------------
+
+class RunEnds(NamedTuple):
+    """Ends of the letter runs of a Burrows-Wheeler transform, by place: the
+    place of a suffix, that of the one sorted before it, and their match."""
+    place: np.ndarray
+    before: np.ndarray
+    match: np.ndarray
+
+
+def _words(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number."""
+    v = np.r_[text, np.zeros(7, np.uint8)].astype(np.uint64)
+    for size in (1, 2, 4):
+        v = v[:-size] << np.uint64(8 * size) | v[size:]
+    return v
+
+
+def _suffix_order(words: np.ndarray) -> np.ndarray:
+    """Places of all suffixes in sorted order, by prefix doubling.  A suffix's
+    rank is how many have a smaller prefix; only ties are looked at again."""
+    count = len(words)
+    rank, order = np.zeros(count, np.int64), np.arange(count)
+    keys, size = words, 8
+    while len(order):
+        by = np.argsort(keys, kind="stable")
+        order, keys = order[by], keys[by]
+        places = np.arange(len(order))
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        group = rank[order]
+        old = np.r_[True, group[1:] != group[:-1]]
+        rank[order] = group + np.maximum.accumulate(places * new) - np.maximum.accumulate(places * old)
+        order = order[~(new & np.r_[new[1:], True])]
+        if len(order):
+            keys = rank[order] << 32 | rank[order + size]
+            size *= 2
+    out = np.empty(count, np.int64)
+    out[rank] = np.arange(count)
+    return out
+
+
+def _match_lengths(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bytes the suffixes at ``a`` and ``b`` have in common."""
+    length, left = np.zeros(len(a), np.int64), np.arange(len(a))
+    while len(left):
+        differ = words[a[left] + length[left]] ^ words[b[left] + length[left]]
+        length[left] += sum((differ >> np.uint64(8 * i) == 0).astype(np.int64) for i in range(8))
+        left = left[differ == 0]
+    return length
+
+
+def index_runs(text: bytes) -> RunEnds:
+    """Run-compressed index of ``text``, which ends with ``END``."""
+    letters = np.frombuffer(text, np.uint8)
+    words = _words(letters)
+    order = _suffix_order(words)
+    transform = letters[order - 1]
+    ends = np.flatnonzero(transform[1:] != transform[:-1]) + 1
+    place, before = order[ends], order[ends - 1]
+    # The first suffix in order has none before it.
+    place, before = np.r_[order[0], place], np.r_[order[0], before]
+    match = np.r_[0, _match_lengths(words, place[1:], before[1:])]
+    by_place = np.argsort(place)
+    return RunEnds(place[by_place], before[by_place], match[by_place])
+
+
+def equal_runs(index: RunEnds, count: int) -> np.ndarray:
+    """For each of the text's ``count`` places one place that stands for all
+    whose next ``LENGTH`` bytes are equal.
+
+    From one run end to the next, the suffix sorted before moves along with the
+    place, and the match shrinks by one byte.
+    """
+    own = np.repeat(np.arange(len(index.place)), np.diff(np.r_[index.place, count]))
+    places = np.arange(count)
+    along = places - index.place[own]
+    leader = np.where(index.match[own] - along >= LENGTH, index.before[own] + along, places)
+    while True:
+        further = leader[leader]
+        if np.array_equal(further, leader):
+            return leader
+        leader = further
+
+
+def _first_documents(table: pa.Table) -> pa.Table:
+    """``bytes, start, stop, first_doc``: the earliest document that has the
+    runs starting from ``start`` up to ``stop`` in each stretch of a part, where
+    that is earlier than the last document with this stretch."""
+    texts = table["bytes"].to_pylist()
+    earliest, latest = table["earliest"].to_numpy(), table["latest"].to_numpy()
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    leader = equal_runs(index_runs(b"".join(texts) + END), int(sizes.sum()) + 1)
     runs = sizes - LENGTH + 1
-    offset = np.cumsum(runs) - runs
-    at = np.arange(runs.sum()) + np.repeat(np.cumsum(sizes) - sizes - offset, runs)
-    rank = equal_runs(text, at)
-    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, which, docs)
-    first_doc = np.full(rank.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first_doc, rank, np.repeat(earliest, runs))
-    # Every run of every stretch, in the order of the rows.
-    count = runs[which]
-    row = np.repeat(np.arange(len(which)), count)
-    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    hit = np.flatnonzero(first_doc[rank[offset[which][row] + place]] < docs[row])
-    row, start = row[hit], begins[row[hit]] + place[hit]
-    new = np.r_[True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)][:len(row)]
-    last = np.r_[new[1:], True][:len(row)]
-    return pa.table({"doc_id": docs[row[new]], "start": start[new], "stop": start[last] + LENGTH})
+    row = np.repeat(np.arange(len(texts)), runs)
+    start = np.arange(len(row)) - np.repeat(np.cumsum(runs) - runs, runs)
+    leader = leader[start + (np.cumsum(sizes) - sizes)[row]]
+    first = np.full(int(sizes.sum()) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, leader, earliest[row])
+    first = first[leader]
+    new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (first[1:] != first[:-1])])
+    stop = start[np.r_[new[1:], len(row)] - 1] + 1
+    row, start, first = row[new], start[new], first[new]
+    keep = first < latest[row]
+    return pa.table({"bytes": table["bytes"].combine_chunks().take(pa.array(row[keep])),
+                     "start": start[keep], "stop": stop[keep], "first_doc": first[keep]})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -124,20 +234,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     parts = 1 + (known.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_PART
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners, found, waiting = [], [], 0
         for batch in batches:
-            found = [np.unique(stretches(t.encode(), parts)[2]) for t in batch.column(1).to_pylist()]
-            owner = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
-            code = np.concatenate(found) if found else np.zeros(0, np.int64)
-            order = np.argsort(code >> 32, kind="stable")
-            owner, code = owner[order], code[order]
-            part, start = np.unique(code >> 32, return_index=True)
-            cut = list(zip(start.tolist(), [*start[1:].tolist(), len(code)]))
-            yield pa.record_batch([pa.array(part, pa.int64()), pa.array([owner[i:j].tobytes() for i, j in cut], pa.binary()),
-                                   pa.array([code[i:j].tobytes() for i, j in cut], pa.binary())], ["part", "docs", "codes"])
-
-    shared = (named.mapInArrow(codes, "part bigint, docs binary, codes binary").groupBy("part")
-              .applyInArrow(_shared, "doc_id bigint, code bigint"))
-    wanted = stage(shared.groupBy("doc_id").agg(F.collect_list("code").alias("codes")), "shared-runs")
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                found.append(np.unique(stretches(text.encode(), parts)[2]))
+                owners.append(np.full(len(found[-1]), doc_id))
+                waiting += len(found[-1])
+                if waiting >= STRETCHES_AT_ONCE:
+                    yield from _sift(np.concatenate(owners), np.concatenate(found))
+                    owners, found, waiting = [], [], 0
+        if waiting:
+            yield from _sift(np.concatenate(owners), np.concatenate(found))
+
+    sifted = named.mapInArrow(codes, "part bigint, known boolean, docs binary, codes binary")
+    # What is known to be shared meets no other part's text, so it is dealt out evenly.
+    dealt = F.when(F.col("known"), -1 - F.pmod(F.xxhash64("docs"), F.lit(parts))).otherwise(F.col("part"))
+    shared = sifted.groupBy(dealt.alias("dealt")).applyInArrow(_shared, "doc_id bigint, code bigint")
+    wanted = stage(shared.groupBy("doc_id").agg(F.collect_set("code").alias("codes")), "shared-runs")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,9 +264,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4,
                                    (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["part", "doc_id", "start", "bytes"])
 
-    spans = (named.join(wanted, "doc_id").select("doc_id", "text", "codes")
-             .mapInArrow(cut_out, "part bigint, doc_id bigint, start bigint, bytes binary").groupBy("part")
-             .applyInArrow(_repeated, "doc_id bigint, start bigint, stop bigint"))
+    cut = stage(named.join(wanted, "doc_id").select("doc_id", "text", "codes")
+                .mapInArrow(cut_out, "part bigint, doc_id bigint, start bigint, bytes binary"), "stretches")
+    distinct = cut.groupBy("part", "bytes").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    found = distinct.groupBy("part").applyInArrow(_first_documents, "bytes binary, start bigint, stop bigint, first_doc bigint")
+    spans = (cut.withColumnRenamed("start", "at").join(found, "bytes").where("first_doc < doc_id")
+             .select("doc_id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("stop") + LENGTH - 1).alias("stop")))
     listed = stage(spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
                    .select("doc_id", "spans.start", "spans.stop")
                    .union(copies.where(F.col("size") >= LENGTH).select("doc_id", F.array(F.lit(0).cast("bigint")), F.array("size"))), "repeats")

@@ -40,3 +40,23 @@ def test_removed_bytes_match_brute_force(spark, monkeypatch, part):
     for doc_id, *got in rows:
         assert (bytes(got[0]), *got[1:]) == want[doc_id], doc_id
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_index_tells_equal_runs_apart():
+    rng = random.Random(1)
+    for _ in range(40):
+        pieces = ["".join(rng.choice("ab\0") for _ in range(rng.choice([3, 60, 200]))) for _ in range(5)]
+        text = "".join(rng.choice(pieces) for _ in range(rng.randrange(30))).encode() + repeats.END
+        leaders = repeats.equal_runs(repeats.index_runs(text), len(text)).tolist()
+        pairs = {(text[i:i + 50], leaders[i]) for i in range(len(text) - 50)}
+        assert len(pairs) == len({run for run, _ in pairs}) == len({leader for _, leader in pairs})
+
+
+def test_passage_in_most_documents(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "STRETCHES_AT_ONCE", 40)
+    passage = "This sentence stands at the foot of most pages, and it is longer than fifty bytes. "
+    texts = {i: f"{i * 7919} " * 3 + (passage if i % 3 else "") + f" {i * 104729}" * 4 for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(4)
+    want = plain(texts)
+    for row in repeats.remove_repeats(docs).collect():
+        assert (bytes(row["kept"]), *row[2:]) == want[row["doc_id"]]
