@@ -192,7 +192,7 @@ def equal_runs(index: RunEnds, count: int) -> np.ndarray:
 
 
 def _first_documents(table: pa.Table) -> pa.Table:
-    """``bytes, start, stop, first_doc``: the earliest document that has the
+    """``part, stretch, start, stop, first_doc``: the earliest document that has the
     runs starting from ``start`` up to ``stop`` in each stretch of a part, where
     that is earlier than the last document with this stretch."""
     texts = table["bytes"].to_pylist()
@@ -210,7 +210,7 @@ def _first_documents(table: pa.Table) -> pa.Table:
     stop = start[np.r_[new[1:], len(row)] - 1] + 1
     row, start, first = row[new], start[new], first[new]
     keep = first < latest[row]
-    return pa.table({"bytes": table["bytes"].combine_chunks().take(pa.array(row[keep])),
+    return pa.table({"part": table["part"].to_numpy()[row[keep]], "stretch": table["stretch"].to_numpy()[row[keep]],
                      "start": start[keep], "stop": stop[keep], "first_doc": first[keep]})
 
 
@@ -265,10 +265,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                    (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["part", "doc_id", "start", "bytes"])
 
     cut = stage(named.join(wanted, "doc_id").select("doc_id", "text", "codes")
-                .mapInArrow(cut_out, "part bigint, doc_id bigint, start bigint, bytes binary"), "stretches")
-    distinct = cut.groupBy("part", "bytes").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    found = distinct.groupBy("part").applyInArrow(_first_documents, "bytes binary, start bigint, stop bigint, first_doc bigint")
-    spans = (cut.withColumnRenamed("start", "at").join(found, "bytes").where("first_doc < doc_id")
+                .mapInArrow(cut_out, "part bigint, doc_id bigint, start bigint, bytes binary")
+                .withColumn("stretch", F.xxhash64("bytes")), "stretches")
+    distinct = cut.groupBy("part", "stretch", "bytes").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    found = distinct.groupBy("part").applyInArrow(
+        _first_documents, "part bigint, stretch bigint, start bigint, stop bigint, first_doc bigint")
+    # Within a part, 64 bits tell its stretches apart.
+    spans = (cut.withColumnRenamed("start", "at").join(found, ["part", "stretch"]).where("first_doc < doc_id")
              .select("doc_id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("stop") + LENGTH - 1).alias("stop")))
     listed = stage(spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
                    .select("doc_id", "spans.start", "spans.stop")
