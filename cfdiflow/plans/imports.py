@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid as _uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +65,9 @@ def _vendor_lines(stage: VendorStage, booked: DataFrame, invoices: DataFrame) ->
     t = stage.t
     uom = t.products.select(F.col("product_id").alias("_uom_pid"), F.col("uom_id"))
     lines = stage.line_facts.join(booked.select(*DOC_KEY, "invoice_id", "batch_id"), DOC_KEY, "inner") \
-        .join(uom, F.col("product_id") == F.col("_uom_pid"), "left").drop("_uom_pid") \
-        .withColumn("analytic_id", F.lit(None).cast("bigint"))
+        .join(uom, F.col("product_id") == F.col("_uom_pid"), "left").drop("_uom_pid")
+    if "analytic_id" not in lines.columns:  # set only by preview edits
+        lines = lines.withColumn("analytic_id", F.lit(None).cast("bigint"))
     lines = A.assign_analytic_accounts(lines, invoices, t.products, t.analytic_defaults)
     return lines.select(
         "batch_id", "invoice_id", "line_no", "upload_id", "member_name", "product_id", "product_code", "sat_code",
@@ -78,7 +79,8 @@ def _vendor_lines(stage: VendorStage, booked: DataFrame, invoices: DataFrame) ->
 def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs: DataFrame | None = None,
                       order: Sequence[str] = ("upload_id", "member_name"), acting_company_id: int = 1,
                       allowed_company_ids: Sequence[int] = (1, 2), open_invoices: bool = False,
-                      default_account_id: int = 6000, micro_batch: str | None = None) -> DataFrame:
+                      default_account_id: int = 6000, micro_batch: str | None = None,
+                      prepare: Callable[[VendorStage], None] | None = None) -> DataFrame:
     """Import vendor documents into the ledger at ``ledger_path``.
 
     The duplicate check sees the stored ledger plus every invoice written
@@ -90,7 +92,8 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
     batches it holds.  With ``micro_batch`` set (a stream), the partition is
     the micro-batch (``stream_batch``) and is overwritten, and it is left out
     of the duplicate check, so a retried micro-batch rewrites its own rows
-    instead of seeing them as earlier bookings.
+    instead of seeing them as earlier bookings.  ``prepare`` may change the
+    staged documents' master data and lines before they are validated.
     """
     partition, mode = ("stream_batch", "overwrite") if micro_batch is not None else ("run_id", "append")
     inputs = Inputs(spark, folder)
@@ -115,11 +118,18 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
         fresh_docs, prior = docs, None
     # A stream's result equals one import over all uploads: credit notes
     # refer only to the stored ledger, while the duplicate check also sees
-    # every earlier micro-batch.
-    refund_ledger = B.ledger_uuid_view(inputs.t.ledger_invoices, None) if micro_batch is not None else ledger
+    # every earlier micro-batch.  Otherwise they may also refer to invoices of
+    # earlier uploads, but not of these: a repeated run would book credit notes
+    # that the first one refused.
+    earlier = None
+    if written is not None and micro_batch is None:
+        earlier = written.join(bounded_broadcast(docs.select(*DOC_KEY)), DOC_KEY, "left_anti")
+    refund_ledger = B.ledger_uuid_view(inputs.t.ledger_invoices, earlier)
     stage = VendorStage(spark, folder, acting_company_id, allowed_company_ids, docs=fresh_docs, ledger=ledger,
                         refund_ledger=refund_ledger)
     stage.default_account_id = default_account_id
+    if prepare is not None:
+        prepare(stage)
     stage.materialize(session.stage)
 
     results = B.vendor_results(stage.verdicts, stage.totals, list(order))

@@ -341,6 +341,14 @@ def revalidate_staged(spark: SparkSession, folder: str, staged_verdicts: DataFra
     return revalidate(previous, current)
 
 
+def corrected_lines(stage: VendorStage) -> DataFrame:
+    """The staged lines with the preview's edits of product, discount and
+    analytic account."""
+    edits = latest_corrections(stage.t.preview_corrections.where("line_no IS NOT NULL"), LINE_KEY,
+                               ["product_id", "discount", "analytic_id"])
+    return apply_line_corrections(stage.matched_lines.withColumn("analytic_id", F.lit(None).cast("bigint")), edits)
+
+
 def apply_corrections(spark: SparkSession, folder: str, acting_company_id: int = 1) -> DataFrame:
     """Partner and recomputed totals of every document after the preview's edits.
 
@@ -351,8 +359,7 @@ def apply_corrections(spark: SparkSession, folder: str, acting_company_id: int =
     s = VendorStage(spark, folder, acting_company_id)
     edits = s.t.preview_corrections
     partners = latest_corrections(edits.where("line_no IS NULL"), DOC_KEY, ["partner_id"])
-    line_edits = latest_corrections(edits.where("line_no IS NOT NULL"), LINE_KEY, ["product_id", "discount", "analytic_id"])
-    lines = apply_line_corrections(s.matched_lines.withColumn("analytic_id", F.lit(None).cast("bigint")), line_edits)
+    lines = corrected_lines(s)
     headers = apply_document_corrections(
         s.headers.join(s.verdicts.select(*DOC_KEY, "partner_id"), DOC_KEY, "left"), partners)
     _, totals = corrected_totals(headers, lines, s.line_taxes,
