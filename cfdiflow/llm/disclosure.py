@@ -8,8 +8,9 @@ share of the entity's own information content, is::
     1 - log(documents with the term / documents with it beside the entity)
         / log(N / documents with the entity)
 
-Terms whose share reaches a threshold are removed wherever they occur, and
-entities are generalised to their kind.  All of it is DataFrame expressions.
+Texts that are nearly the same count as one document.  Terms whose share
+reaches a threshold are removed wherever they occur, and entities are
+generalised to their kind.  All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cfdiflow.llm.components import connected_components
 from cfdiflow.llm.frames import keyed_text
 from cfdiflow.session import stage
 
@@ -38,11 +40,14 @@ TERM = r"\p{L}[\p{L}\p{N}]{2,}"
 
 # Words on either side of an entity that count as beside it.
 NEIGHBOURS = 3
-# Documents that must show a term beside an entity.  Those with the same first
-# or last characters, or the same around the entity, may be copies and count once.
+# Documents that must show a term beside an entity; near copies count once.
 LEAST_DOCUMENTS = 3
-PROBE = 48
 LEAST_SHARE = 0.8
+# Near copies are told by the smallest hashes of their groups of three words:
+# texts are compared if all hashes of a band agree, and are copies if so many
+# of all hashes do.
+BANDS, BAND_SIZE = 6, 4
+LEAST_EQUAL = 20
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -103,46 +108,66 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return docs.withColumns({k: F.coalesce(valid(k), F.array().cast(SPANS)) for k in PATTERNS})
 
 
+def near_copies(docs: DataFrame) -> DataFrame:
+    """``digest, component`` for the texts of ``docs`` that have near copies:
+    the hash of each and the smallest one of its group.  Equal texts share a
+    digest; texts without near copies are left out."""
+    words = docs.select(F.xxhash64("text").alias("digest"), F.split(F.lower("text"), r"[\s\p{P}]+").alias("words"))
+    later = [F.slice("words", i, F.greatest(F.size("words"), F.lit(1))).alias(f"w{i}") for i in (1, 2, 3)]
+    groups = words.select("digest", F.explode(F.arrays_zip(*later)).alias("w")).select("digest", F.xxhash64("w.w1", "w.w2", "w.w3").alias("w"))
+    count = BANDS * BAND_SIZE
+    sketches = groups.groupBy("digest").agg(*[F.min(F.xxhash64("w", F.lit(i))).alias(f"h{i}") for i in range(count)])
+    bands = [F.xxhash64(F.lit(i), *[f"h{i * BAND_SIZE + j}" for j in range(BAND_SIZE)]) for i in range(BANDS)]
+    sketches = stage(sketches.select("digest", F.array(*[f"h{i}" for i in range(count)]).alias("hashes"), F.array(*bands).alias("bands")), "sketches")
+    banded = sketches.select("digest", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("digest").alias("first"), F.count("*").alias("n")).where("n > 1")
+    met = banded.join(shared, "band").where("digest <> first").select("digest", "first").distinct()
+    firsts = sketches.select(F.col("digest").alias("first"), F.col("hashes").alias("others"))
+    equal = F.size(F.filter(F.zip_with("hashes", "others", lambda x, y: x == y), lambda x: x))
+    links = met.join(sketches.select("digest", "hashes"), "digest").join(firsts, "first").where(equal >= LEAST_EQUAL)
+    return stage(connected_components(links.select(F.col("digest").alias("a"), F.col("first").alias("b")))
+                 .withColumnRenamed("node", "digest"), "near-copies")
+
+
 def _beside(entities: DataFrame) -> DataFrame:
-    """``doc_id, probes, entity, term`` for every term beside an entity; the
-    probes are hashes by which copies of a document are told."""
+    """``digest, entity, term`` for every term beside an entity."""
     near = NEIGHBOURS * 24
-    one = entities.select("doc_id", "text", F.explode(F.concat(*PATTERNS)).alias("span"))
+    one = entities.select(F.xxhash64("text").alias("digest"), "text", F.explode(F.concat(*PATTERNS)).alias("span"))
     before = F.substring("text", F.greatest(F.lit(1), F.col("span.start") + 1 - near),
                          F.least(F.lit(near), F.col("span.start")))
     after = F.substring("text", F.col("span.end") + 1, F.lit(near))
     # The outermost word of a cut-out may be cut itself, so it is left out.
     words = F.concat(F.slice(F.reverse(F.regexp_extract_all(F.regexp_replace(before, r"^\S+", ""), F.lit(TERM), F.lit(0))), 1, NEIGHBOURS),
                      F.slice(F.regexp_extract_all(F.regexp_replace(after, r"\S+$", ""), F.lit(TERM), F.lit(0)), 1, NEIGHBOURS))
-    probes = F.struct(F.xxhash64(F.left("text", F.lit(PROBE))).alias("first"), F.xxhash64(F.right("text", F.lit(PROBE))).alias("last"),
-                      F.xxhash64(before, after).alias("around"))
-    return one.select("doc_id", probes.alias("probes"), F.lower("span.value").alias("entity"),
-                      F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term"))
+    return one.select("digest", F.lower("span.value").alias("entity"), F.explode(F.transform(words, F.lower)).alias("term")).distinct()
 
 
 def disclosing_terms(docs: DataFrame, least_share: float = LEAST_SHARE) -> tuple[DataFrame, DataFrame]:
     """Terms that give an entity away, and the documents that hold them.
 
-    Returns ``term, entity, share`` and ``doc_id, term``.  Counts are over all
-    documents; a term has to stand beside the entity in at least
-    ``LEAST_DOCUMENTS`` documents that aren't copies of each other.
+    Returns ``term, entity, share`` and ``doc_id, term``.  All counts are of
+    groups of near copies; a term has to stand beside the entity in at least
+    ``LEAST_DOCUMENTS`` of them.
     """
-    mentions = stage(_beside(with_entities(docs)), "mentions")
-    differing = F.least(*[F.approx_count_distinct(f"probes.{p}", 0.02) for p in ("first", "last", "around")])
-    pairs = (mentions.groupBy("term", "entity").agg(differing.alias("differing"), F.count_distinct("doc_id").alias("beside"))
-             .where((F.col("differing") >= LEAST_DOCUMENTS) & (F.col("differing") * 2 >= F.col("beside"))))
-    pairs = stage(pairs, "pairs")
-    words = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(
+    copies = near_copies(docs)
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(copies, "digest", "left").withColumn("text_group", F.coalesce("component", "digest"))
+
+    mentions = stage(grouped(_beside(with_entities(docs))).select("text_group", "entity", "term").distinct(), "mentions")
+    with_entity = (mentions.select("text_group", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+                   .where(F.col("n_entity") >= LEAST_DOCUMENTS))
+    pairs = stage(mentions.groupBy("term", "entity").agg(F.count("*").alias("beside"))
+                  .where(F.col("beside") >= LEAST_DOCUMENTS).join(with_entity, "entity"), "pairs")
+    words = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    holders = stage(words.join(pairs.select("term").distinct(), "term", "left_semi"), "holders")
-    with_term = holders.groupBy("term").agg(F.count("*").alias("n_term"))
-    with_entity = (mentions.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity")))
-    total = docs.count()
+    held = words.join(pairs.select("term").distinct(), "term", "left_semi").select("digest", "term").distinct()
+    with_term = grouped(held).select("text_group", "term").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
+    total = grouped(docs.select(F.xxhash64("text").alias("digest")).distinct()).select("text_group").distinct().count()
     share = 1 - F.log(F.greatest(F.lit(1.0), F.col("n_term") / F.col("beside"))) / F.log(F.lit(total + 1) / F.col("n_entity"))
-    terms = (pairs.join(with_term, "term").join(with_entity, "entity")
-             .select("term", "entity", share.alias("share")).where(F.col("share") >= least_share))
+    terms = pairs.join(with_term, "term").select("term", "entity", share.alias("share")).where(F.col("share") >= least_share)
     terms = stage(terms, "terms")
-    return terms, stage(holders.join(terms.select("term").distinct(), "term", "left_semi"), "holders")
+    return terms, stage(words.select("doc_id", "term").join(terms.select("term").distinct(), "term", "left_semi"), "holders")
 
 
 def find_disclosures(docs: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
