@@ -228,12 +228,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep one document of each group of :func:`near_duplicates`: that with
-    the smallest doc_id.  Columns stay as they are; of rows that repeat a
-    doc_id one is kept."""
-    groups = stage(near_duplicates(docs, shingle_words, max_bits), "groups")
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count()
-    kept_ids = first.select(F.col("doc_id").alias("kept_id"))
-    kept = docs.join(kept_ids, docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
-    repeated = first.where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """Keep one row of each group of :func:`near_duplicates`: one with the
+    smallest doc_id, or any if none has a doc_id.  Columns stay as they are.
+    Rows are told apart by a key of their own, so different texts that share a
+    doc_id, or have none, are all kept."""
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    prints = stage(fingerprints(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words)
+                   .withColumnRenamed("doc_id", "_row"), "fingerprints")
+    labels = connected_components(near_links(prints, max_bits)).withColumnRenamed("node", "bits")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    firsts = prints.join(rows.select("_row", "doc_id"), "_row").groupBy("bits").agg(F.min(rank).alias("first"))
+    kept = (firsts.join(labels, "bits", "left").groupBy(F.coalesce("component", "bits").alias("component"))
+            .agg(F.min("first").alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

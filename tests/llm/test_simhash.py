@@ -100,3 +100,11 @@ def test_groups_and_kept_documents_of_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 8]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_without_or_with_one_doc_id_are_kept(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[4]), (None, texts[5])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r["text"] for r in kept) == texts
+    assert [r["doc_id"] for r in sorted(kept, key=lambda r: r["text"])] == [None, None, 7, 7, 8, None]
