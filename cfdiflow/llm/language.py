@@ -141,12 +141,16 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
 def keep_known_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], least: float = LEAST_SCORE) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text is in one of the
     learnt languages: texts that are null, have no letters or are less like
-    every prototype than ``least`` go."""
+    every prototype than ``least`` go.  If no language was learnt, all texts with
+    letters stay."""
     bounded_batches(docs.sparkSession)
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not prototypes:
+                yield batch.filter(pa.array([any(map(str.isalpha, t or "")) for t in batch.column(place).to_pylist()], pa.bool_()))
+                continue
             langs, score = classify(batch.column(place).to_pylist(), prototypes)
             yield batch.filter(pa.array([x != UNKNOWN for x in langs]) if not least else
                                pa.array([x != UNKNOWN and s >= least for x, s in zip(langs, score)], pa.bool_()))

@@ -52,3 +52,9 @@ def test_profile_is_the_sum_of_bound_letter_groups():
 def test_learning_draws_about_the_stated_number(spark):
     rows = spark.createDataFrame([(i, "the an tor", "aa", None) for i in range(500)], SCHEMA)
     assert set(language.learn_prototypes(rows, per_language=50)) == {"aa"}
+
+
+def test_texts_stay_if_no_document_has_a_label(spark):
+    docs = spark.createDataFrame([(1, "the an tor", None, None), (2, "12 !", None, None), (3, None, None, None), (4, "é", None, None)], SCHEMA)
+    kept = language.keep_known_languages(docs, language.learn_prototypes(docs))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
