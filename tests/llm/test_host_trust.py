@@ -38,6 +38,18 @@ def test_links_decide_for_other_hosts(spark, rules):
     assert got == {1: "allow", 2: "allow", 3: "allow", 4: "block", 5: "block", 6: "block", 7: "block", 8: "allow"}
 
 
+def test_every_linker_of_a_blocked_host_is_blocked(spark, rules):
+    to = lambda host: f'<a href="http://{host}/">x</a>'
+    pages = [(0, "http://a.net/", None), (1, "http://known.org/", to("a.net")), (2, "http://reader.org/", to("known.org"))]
+    pages += [(10 + i, f"http://farm{i}.org/", to("a.net")) for i in range(50)]
+    pages += [(100 + i, f"http://fan{i}.org/", to("farm0.org")) for i in range(20)]
+    # Hosts with allowed pages vouch for one of the linkers.
+    pages += [(200 + i, f"http://c{i}.com/", to("known.org")) for i in range(5)]
+    pages = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in host_trust.judge_pages(pages, rules).collect()}
+    assert {i for i, verdict in got.items() if verdict == "block"} == {0, *range(10, 60), *range(100, 120)}
+
+
 def test_ranks_match_a_plain_iteration(spark):
     links = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     seeds = spark.createDataFrame([("a", 1.0, 0.0), ("c", 0.0, 0.5)], "host string, good double, bad double")
