@@ -1,7 +1,7 @@
 r"""Remove personal data and the terms that give it away.
 
 Protected entities are the e-mail and IP addresses, card and phone numbers in
-the texts.  A term gives an entity away if it mostly occurs next to it: with
+the texts.  A term gives an entity away if it mostly occurs in sentences with it: with
 ``N`` documents, the information that the term carries about the entity, as a
 share of the entity's own information content, is::
 
@@ -38,8 +38,11 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 TERM = r"\p{L}[\p{L}\p{N}]{2,}"
 
-# Words on either side of an entity that count as beside it.
-NEIGHBOURS = 3
+# A term is beside an entity if both are in one sentence.  No entity reaches
+# across these ends, as its digits or brackets would have to go on after them.
+SENTENCE_END = r"(?<=[.!?…])\s++(?![0-9().-])|(?<=[。！？])|\n[ \t\r]*+\n"
+# What every IP address, card and phone number has.
+FOUR_DIGITS = r"[0-9](?:[ ().-]*+[0-9]){3}"
 # Documents that must show a term beside an entity; near copies count once.
 LEAST_DOCUMENTS = 3
 LEAST_SHARE = 0.8
@@ -129,17 +132,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
                  .withColumnRenamed("node", "digest"), "near-copies")
 
 
-def _beside(entities: DataFrame) -> DataFrame:
-    """``digest, entity, term`` for every term beside an entity."""
-    near = NEIGHBOURS * 24
-    one = entities.select(F.xxhash64("text").alias("digest"), "text", F.explode(F.concat(*PATTERNS)).alias("span"))
-    before = F.substring("text", F.greatest(F.lit(1), F.col("span.start") + 1 - near),
-                         F.least(F.lit(near), F.col("span.start")))
-    after = F.substring("text", F.col("span.end") + 1, F.lit(near))
-    # The outermost word of a cut-out may be cut itself, so it is left out.
-    words = F.concat(F.slice(F.reverse(F.regexp_extract_all(F.regexp_replace(before, r"^\S+", ""), F.lit(TERM), F.lit(0))), 1, NEIGHBOURS),
-                     F.slice(F.regexp_extract_all(F.regexp_replace(after, r"\S+$", ""), F.lit(TERM), F.lit(0)), 1, NEIGHBOURS))
-    return one.select("digest", F.lower("span.value").alias("entity"), F.explode(F.transform(words, F.lower)).alias("term")).distinct()
+def _sentences(docs: DataFrame) -> DataFrame:
+    """``digest, sentence, entities`` for every sentence with entities; e-mail
+    addresses, the only ones with letters, are taken out of the sentence."""
+    parts = docs.select(F.xxhash64("text").alias("digest"), F.explode(F.split("text", SENTENCE_END)).alias("text"))
+    found = with_entities(parts.where(F.contains("text", F.lit("@")) | F.col("text").rlike(FOUR_DIGITS)))
+    values = F.array_distinct(F.transform(F.concat(*PATTERNS), lambda span: F.lower(span["value"])))
+    return found.select("digest", F.regexp_replace("text", PATTERNS["email"], " ").alias("sentence"), values.alias("entities")).where("size(entities) > 0")
 
 
 def disclosing_terms(docs: DataFrame, least_share: float = LEAST_SHARE) -> tuple[DataFrame, DataFrame]:
@@ -154,10 +153,14 @@ def disclosing_terms(docs: DataFrame, least_share: float = LEAST_SHARE) -> tuple
     def grouped(rows: DataFrame) -> DataFrame:
         return rows.join(copies, "digest", "left").withColumn("text_group", F.coalesce("component", "digest"))
 
-    mentions = stage(grouped(_beside(with_entities(docs))).select("text_group", "entity", "term").distinct(), "mentions")
-    with_entity = (mentions.select("text_group", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-                   .where(F.col("n_entity") >= LEAST_DOCUMENTS))
-    pairs = stage(mentions.groupBy("term", "entity").agg(F.count("*").alias("beside"))
+    mentions = stage(grouped(_sentences(docs).distinct()).select("text_group", "sentence", "entities"), "mentions")
+    with_entity = stage(mentions.select("text_group", F.explode("entities").alias("entity")).distinct()
+                        .groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_DOCUMENTS), "entities")
+    # Only entities of enough documents are paired with the terms around them.
+    shown = mentions.select("text_group", "sentence", F.explode("entities").alias("entity")).join(with_entity, "entity", "left_semi")
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("sentence"), F.lit(TERM), F.lit(0)))
+    pairs = stage(shown.select("text_group", "entity", F.explode(terms).alias("term")).distinct()
+                  .groupBy("term", "entity").agg(F.count("*").alias("beside"))
                   .where(F.col("beside") >= LEAST_DOCUMENTS).join(with_entity, "entity"), "pairs")
     words = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
