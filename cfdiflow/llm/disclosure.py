@@ -135,7 +135,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
 def _sentences(docs: DataFrame) -> DataFrame:
     """``digest, sentence, entities`` for every sentence with entities; e-mail
     addresses, the only ones with letters, are taken out of the sentence."""
-    parts = docs.select(F.xxhash64("text").alias("digest"), F.explode(F.split("text", SENTENCE_END)).alias("text"))
+    # The digest has a select of its own: beside the explode, each sentence would carry the whole text.
+    digested = docs.select(F.xxhash64("text").alias("digest"), F.split("text", SENTENCE_END).alias("sentences"))
+    parts = digested.select("digest", F.explode("sentences").alias("text"))
     found = with_entities(parts.where(F.contains("text", F.lit("@")) | F.col("text").rlike(FOUR_DIGITS)))
     values = F.array_distinct(F.transform(F.concat(*PATTERNS), lambda span: F.lower(span["value"])))
     return found.select("digest", F.regexp_replace("text", PATTERNS["email"], " ").alias("sentence"), values.alias("entities")).where("size(entities) > 0")
@@ -162,8 +164,8 @@ def disclosing_terms(docs: DataFrame, least_share: float = LEAST_SHARE) -> tuple
     pairs = stage(shown.select("text_group", "entity", F.explode(terms).alias("term")).distinct()
                   .groupBy("term", "entity").agg(F.count("*").alias("beside"))
                   .where(F.col("beside") >= LEAST_DOCUMENTS).join(with_entity, "entity"), "pairs")
-    words = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    words = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.array_distinct(F.regexp_extract_all(
+        F.lower("text"), F.lit(TERM), F.lit(0))).alias("terms")).select("doc_id", "digest", F.explode("terms").alias("term"))
     held = words.join(pairs.select("term").distinct(), "term", "left_semi").select("digest", "term").distinct()
     with_term = grouped(held).select("text_group", "term").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
     total = grouped(docs.select(F.xxhash64("text").alias("digest")).distinct()).select("text_group").distinct().count()
