@@ -52,6 +52,8 @@ LEAST_SHARE = 0.8
 BANDS, BAND_SIZE = 6, 4
 LEAST_EQUAL = 20
 
+MATCH_BLOCK = 100
+
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -64,16 +66,28 @@ def located(text: Column, pattern: Column | str) -> Column:
     regex = F.lit(pattern) if isinstance(pattern, str) else pattern
     hits = F.regexp_extract_all(text, regex, F.lit(0))
     parts = F.arrays_zip(F.split(text, regex, -1).alias("gap"), hits.alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPANS).alias("found"))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
 
     def step(done: Column, part: Column) -> Column:
         at = done["at"] + F.length(part["gap"])
         end = at + F.length(part["hit"])
         span = F.array(F.struct(at.alias("start"), end.alias("end"), part["hit"].alias("value")))
-        return F.when(part["hit"].isNull(), done).otherwise(F.struct(
-            end.alias("at"), F.when(done["found"].isNull(), span).otherwise(F.concat(done["found"], span)).alias("found")))
-
-    return F.when(F.size(hits) > 0, F.aggregate(parts, start, step, lambda done: done["found"]))
+        return F.when(part["hit"].isNull(), done).otherwise(F.struct(end.alias("at"), F.concat(done["found"], span).alias("found")))
+
+    def join(done: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["value"].alias("value")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["found"], moved).alias("found"))
+
+    def located_in(parts: Column) -> Column:
+        # Each step copies what was found so far, so many matches are placed within blocks first.
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(parts) / MATCH_BLOCK).cast("int")),
+                             lambda i: F.slice(parts, i * MATCH_BLOCK + 1, F.lit(MATCH_BLOCK)))
+        placed = F.transform(blocks, lambda block: F.aggregate(block, none, step))
+        return F.aggregate(placed, none, join, lambda done: done["found"])
+
+    # An array of one element hands the parts over, so that they are made only once.
+    return F.when(F.size(hits) > 0, F.get(F.transform(F.array(parts), located_in), F.lit(0)))
 
 
 def _is_ip(value: Column) -> Column:
