@@ -178,13 +178,19 @@ def disclosing_terms(docs: DataFrame, least_share: float = LEAST_SHARE) -> tuple
     pairs = stage(shown.select("text_group", "entity", F.explode(terms).alias("term")).distinct()
                   .groupBy("term", "entity").agg(F.count("*").alias("beside"))
                   .where(F.col("beside") >= LEAST_DOCUMENTS).join(with_entity, "entity"), "pairs")
+    total = grouped(docs.select(F.xxhash64("text").alias("digest")).distinct()).select("text_group").distinct().count()
+
+    def share(n_term: str) -> Column:
+        return 1 - F.log(F.greatest(F.lit(1.0), F.col(n_term) / F.col("beside"))) / F.log(F.lit(total + 1) / F.col("n_entity"))
+
+    # Sentences with entities alone show most terms to be too common, so that only the others are counted in all texts.
+    among = mentions.select("text_group", F.explode(terms).alias("term")).distinct().groupBy("term").agg(F.count("*").alias("n_least"))
+    pairs = stage(pairs.join(among, "term").where(share("n_least") >= least_share).drop("n_least"), "pairs")
     words = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(TERM), F.lit(0))).alias("terms")).select("doc_id", "digest", F.explode("terms").alias("term"))
     held = words.join(pairs.select("term").distinct(), "term", "left_semi").select("digest", "term").distinct()
     with_term = grouped(held).select("text_group", "term").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    total = grouped(docs.select(F.xxhash64("text").alias("digest")).distinct()).select("text_group").distinct().count()
-    share = 1 - F.log(F.greatest(F.lit(1.0), F.col("n_term") / F.col("beside"))) / F.log(F.lit(total + 1) / F.col("n_entity"))
-    terms = pairs.join(with_term, "term").select("term", "entity", share.alias("share")).where(F.col("share") >= least_share)
+    terms = pairs.join(with_term, "term").select("term", "entity", share("n_term").alias("share")).where(F.col("share") >= least_share)
     terms = stage(terms, "terms")
     return terms, stage(words.select("doc_id", "term").join(terms.select("term").distinct(), "term", "left_semi"), "holders")
 
