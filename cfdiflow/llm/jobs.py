@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cfdiflow.llm import archives, byte_pair, decontamination, disclosure, host_trust, language, ranked_search, repeats, simhash, token_store, weighted_fingerprints
+from cfdiflow.llm import archives, byte_pair, decontamination, disclosure, host_trust, language, ranked_search, repeats, simhash, source_mix, token_store, weighted_fingerprints
 from cfdiflow.llm.frames import read
 from cfdiflow.session import work_dir
 
@@ -94,6 +94,11 @@ def benchmark_searches(spark: SparkSession, folder: str) -> DataFrame:
     return ranked_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
 
 
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes into a mix of all sources."""
+    return source_mix.words_taken(read(spark, folder, "documents"))
+
+
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page, by rules or else by its host's links."""
     return host_trust.judge_pages(read(spark, folder, "pages"), spark.sql(PAGE_RULES))

@@ -158,14 +158,14 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
             return [np.frombuffer(x, "<u4") for x in self._ids(texts)]
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        fresh = list({w for ws in words for w in ws if w not in self.known})
+        fresh = list(set().union(*words) - self.known.keys())
         learnt = dict(zip(fresh, self._ids(fresh)))
         if len(self.known) + len(learnt) <= REMEMBERED:
             self.known |= learnt
