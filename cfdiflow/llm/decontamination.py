@@ -16,6 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ PIECE_WORDS = 48
 # Share of a piece's own BM25 score that a passage must reach.
 LEAST_SCORE = 0.6
 SHINGLE_WORDS = 5
+# Shorter items also stand in texts that have nothing to do with them, so they are not sought.
+LEAST_WORDS = SHINGLE_WORDS
 LEAST_OVERLAP = 0.8
 K1, B = 1.2, 0.75
 # Neighbouring pieces for which the index keeps each term's highest weight.
@@ -63,13 +66,13 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
 class ItemIndex:
     """BM25 inverted index of test items with block maxima."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], least_words: int = LEAST_WORDS):
         self.items = []
         self.pieces: list[int] = []  # the item of each indexed piece
         bags = []
         for item_id, text in items:
             words = words_of(text)
-            if not words:
+            if len(words) < max(1, least_words):
                 continue
             question, answer = question_and_answer(text)
             self.items.append((item_id, shingles(question), shingles(answer), len(words)))
@@ -162,56 +165,59 @@ class ItemIndex:
         return out
 
 
-def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes that together hold every item of ``benchmark(item_id, text)``,
-    each of about ``ITEMS_PER_INDEX`` items.  Items without words are left out."""
+def item_indexes(benchmark: DataFrame, least_words: int = LEAST_WORDS) -> list[Broadcast]:
+    """Indexes that together hold every item of ``benchmark(item_id, text)``
+    with ``least_words`` words, each of about ``ITEMS_PER_INDEX`` items."""
     rows = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text IS NOT NULL")
     blocks = max(1, math.ceil(rows.count() / ITEMS_PER_INDEX))
-    for k in range(blocks):
-        own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        yield ItemIndex([(r["item_id"], r["text"]) for r in own.orderBy("item_id").collect()])
+    share = benchmark.sparkSession.sparkContext.broadcast
+    return [share(ItemIndex([(r["item_id"], r["text"]) for r in rows.where(
+        F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id").collect()], least_words)) for k in range(blocks)]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def short_items(benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``benchmark`` that are too short to be sought, null and
+    empty ones included."""
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")
+    return benchmark.where(F.size(F.filter(F.split(spaced, " "), lambda w: w != "")) < least_words)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """One row for every document and benchmark item that it contains.
 
     Returns ``doc_id, item_id, score, question_overlap, answer_overlap,
     first_word``: the best passage's share of the item's BM25 score, the shares
     of the question's and the answer's five-word runs found there, and where it
     starts, in words.  Documents without leaks, null texts included, give no
-    row; repeated rows give a row each; other columns are ignored.
+    row; repeated rows give a row each; other columns are ignored.  Items of
+    fewer than ``least_words`` words are not sought (see :func:`short_items`).
     """
-    spark = bounded_batches(docs.sparkSession)
+    bounded_batches(docs.sparkSession)
     rows = keyed_text(docs)
     names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"]
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64()]
-    out = None
-    for index in item_indexes(benchmark):
-        shared = spark.sparkContext.broadcast(index)
+    indexes = item_indexes(benchmark, least_words)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for ids, texts in text_batches(batches):
-                found = [(d, item, *what) for d, t in zip(ids.to_pylist(), texts)
-                         for item, what in shared.value.leaks(t).items()]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 6, kinds)], names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_batches(batches):
+            found = [(d, item, *what) for d, t in zip(ids.to_pylist(), texts)
+                     for index in indexes for item, what in index.value.leaks(t).items()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 6, kinds)], names)
 
-        part = rows.mapInArrow(run, "doc_id bigint, item_id bigint, score double, question_overlap double, "
-                                    "answer_overlap double, first_word bigint")
-        out = part if out is None else out.union(part)
-    return out
+    return rows.mapInArrow(run, "doc_id bigint, item_id bigint, score double, question_overlap double, "
+                                "answer_overlap double, first_word bigint")
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that contain no item."""
-    spark = bounded_batches(docs.sparkSession)
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that contain no item of
+    ``least_words`` words or more."""
+    bounded_batches(docs.sparkSession)
     place = docs.columns.index("text")
-    for index in item_indexes(benchmark):
-        shared = spark.sparkContext.broadcast(index)
+    indexes = item_indexes(benchmark, least_words)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                clean = [not shared.value.leaks(t or "") for t in batch.column(place).to_pylist()]
-                yield batch.filter(pa.array(clean, pa.bool_()))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [not any(index.value.leaks(t or "") for index in indexes) for t in batch.column(place).to_pylist()]
+            yield batch.filter(pa.array(clean, pa.bool_()))
 
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+    return docs.mapInArrow(run, docs.schema)

@@ -3,9 +3,10 @@
 Rules decide the pages they fit.  All others are decided per host: trust flows
 from hosts with allowed pages along links (personalised PageRank), distrust
 from hosts with blocked pages against them, as linking to bad hosts is what
-discredits one.  Distrust is shared among all that link to a host; blame is not,
-so a bad host discredits each of its linkers however many there are.  All of it
-is DataFrame expressions.
+discredits one.  A host is distrusted as much as the hosts it links to are on
+average, so one bad link among many good ones does little, while a host that
+links to bad ones only is discredited however many others do the same.  All of
+it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from cfdiflow.session import stage
 
 DAMPING = 0.85
-MAX_ROUNDS = 30
+MAX_ROUNDS = 100
 # Propagation ends when all ranks together change by less than this share.
 TOLERANCE = 1e-3
-# A host is blocked if its distrust or blame is over its trust and over what a
-# host gets of which half the pages are blocked.
+# A host is blocked if its distrust is over its trust and over what a host gets of
+# which half the pages are blocked.
 LEAST_DISTRUST = 0.5 * (1 - DAMPING)
 LINK = r"""(?i)\bhref\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]++)"""
 
@@ -55,40 +56,35 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """``host, trust, distrust, blame`` for ``seeds(host, good, bad)`` over ``links``.
+    """``host, trust, distrust`` for ``seeds(host, good, bad)`` over ``links``.
 
-    Blame is the distrust that a host would get as the only one to link to the
-    worst of its targets.  Targets that are trusted more than blamed pass on
-    that for their own blocked pages only.  Every round is written to the shared folder; ends when ranks settle.
+    A host shares its trust among those it links to, and gets the mean distrust
+    of those.  Of a target that is trusted more than distrusted, only its own
+    blocked pages count.  Every round is written to the shared folder; ends when
+    ranks settle.
     """
     fan_out = links.groupBy("source").agg(F.count("*").alias("fan_out"))
-    fan_in = links.groupBy("target").agg(F.count("*").alias("fan_in"))
-    edges = stage(links.join(fan_out, "source").join(fan_in, "target"), "host-links")
+    edges = stage(links.join(fan_out, "source"), "host-links")
     nodes = edges.select(F.col("source").alias("host")).union(edges.select("target")).distinct()
     start = seeds.join(nodes, "host", "full").select(
         "host", *[(F.coalesce(c, F.lit(0.0)) * (1 - DAMPING)).alias(c) for c in ("good", "bad")])
-    ranks = stage(start.select("*", F.col("good").alias("trust"), F.col("bad").alias("distrust"), F.col("bad").alias("blame")), "host-ranks")
-    blamed = F.greatest("bad", F.when(F.col("blame") > F.col("trust"), F.col("blame")))
+    ranks = stage(start.select("*", F.col("good").alias("trust"), F.col("bad").alias("distrust")), "host-ranks")
     for _ in range(MAX_ROUNDS):
-        held = ranks.select("host", "trust", "distrust", F.when(blamed > LEAST_DISTRUST, blamed).alias("blame"))
+        held = ranks.select("host", "trust", F.when(F.col("distrust") > F.col("trust"), F.col("distrust")).otherwise(F.col("bad")).alias("passed"))
         given = (edges.join(held, edges["source"] == held["host"])
-                 .select(F.col("target").alias("host"), (F.col("trust") / F.col("fan_out")).alias("t"), F.lit(0.0).alias("d"),
-                         F.lit(None).cast("double").alias("b"))
+                 .select(F.col("target").alias("host"), (F.col("trust") / F.col("fan_out")).alias("t"), F.lit(0.0).alias("d"))
                  .union(edges.join(held, edges["target"] == held["host"])
-                        .select("source", F.lit(0.0), F.col("distrust") / F.col("fan_in"), "blame"))
-                 .groupBy("host").agg(F.sum("t").alias("t"), F.sum("d").alias("d"), F.max("b").alias("b")))
+                        .select("source", F.lit(0.0), F.col("passed") / F.col("fan_out")))
+                 .groupBy("host").agg(F.sum("t").alias("t"), F.sum("d").alias("d")))
         new_trust = F.col("good") + DAMPING * F.coalesce("t", F.lit(0.0))
         new_distrust = F.col("bad") + DAMPING * F.coalesce("d", F.lit(0.0))
-        new_blame = F.greatest(F.col("bad"), DAMPING * F.col("b"))
         ranks = stage(ranks.join(given, "host", "left").select(
-            "host", "good", "bad", new_trust.alias("trust"), new_distrust.alias("distrust"), new_blame.alias("blame"),
-            (new_blame != F.col("blame")).alias("moved"),
+            "host", "good", "bad", new_trust.alias("trust"), new_distrust.alias("distrust"),
             (F.abs(new_trust - F.col("trust")) + F.abs(new_distrust - F.col("distrust"))).alias("change")), "host-ranks")
-        total = ranks.agg(F.sum("change").alias("change"), F.sum(F.col("trust") + F.col("distrust")).alias("whole"),
-                          F.max("moved").alias("moved")).first()
-        if not total["moved"] and (total["change"] or 0) <= TOLERANCE * (total["whole"] or 0):
-            break
-    return ranks.select("host", "trust", "distrust", "blame")
+        total = ranks.agg(F.sum("change").alias("change"), F.sum(F.col("trust") + F.col("distrust")).alias("whole")).first()
+        if (total["change"] or 0) <= TOLERANCE * (total["whole"] or 0):
+            return ranks.select("host", "trust", "distrust")
+    raise RuntimeError("host ranks did not settle")
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -109,7 +105,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     seeds = ruled.groupBy("host").agg(share("allow").alias("good"), share("block").alias("bad"))
     links = host_links(pages.select(host_of(F.col("url")).alias("host"), "html"))
     ranks = propagate(seeds, links)
-    blocked = ranks.select("host", (F.greatest("distrust", "blame") > F.greatest("trust", F.lit(LEAST_DISTRUST))).alias("blocked")).where("blocked")
+    blocked = ranks.select("host", (F.col("distrust") > F.greatest("trust", F.lit(LEAST_DISTRUST))).alias("blocked")).where("blocked")
     return ruled.join(blocked, "host", "left").select(
         "page_id", "host", "path", F.col("rule.rule").alias("rule"),
         F.coalesce("rule.verdict", F.when(F.col("blocked"), "block"), F.lit("allow")).alias("verdict"))

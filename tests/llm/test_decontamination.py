@@ -57,4 +57,13 @@ def test_a_large_benchmark_is_indexed_in_blocks(spark, items, monkeypatch):
     monkeypatch.setattr(dc, "ITEMS_PER_INDEX", 9)
     docs = spark.createDataFrame([(i, t) for i, t in items], "doc_id bigint, text string")
     found = {r["doc_id"] for r in dc.find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id")).collect()}
-    assert found == {i for i, t in items if dc.words_of(t)}
+    assert found == {i for i, t in items if len(dc.words_of(t)) >= 5}
+
+
+def test_items_of_few_words_remove_nothing(spark):
+    docs = spark.createDataFrame([(1, "A spring in Paris, with rain."), (2, "Paris")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "in Paris, with rain"), (3, None), (4, "A spring in Paris, with rain.")], "item_id bigint, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in dc.find_leaks(docs, benchmark).collect()] == [(1, 4)]
+    assert [r["doc_id"] for r in dc.drop_leaking(docs, benchmark).collect()] == [2]
+    assert sorted(r["item_id"] for r in dc.short_items(benchmark).collect()) == [1, 2, 3]
+    assert (2, 1) in {(r["doc_id"], r["item_id"]) for r in dc.find_leaks(docs, benchmark, least_words=1).collect()}

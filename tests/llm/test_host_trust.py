@@ -50,14 +50,25 @@ def test_every_linker_of_a_blocked_host_is_blocked(spark, rules):
     assert {i for i, verdict in got.items() if verdict == "block"} == {0, *range(10, 60), *range(100, 120)}
 
 
+def test_one_bad_link_among_many_blocks_no_host(spark, rules):
+    to = lambda *hosts: "".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+    pages = spark.createDataFrame([
+        (1, "http://honest.org/", to("a.net", *[f"good{i}.org" for i in range(500)])), (2, "http://a.net/", None),
+        (3, "http://shady.org/", to("a.net", "b.net")), (4, "http://b.net/", "")], "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in host_trust.judge_pages(pages, rules).collect()}
+    assert got == {1: "allow", 2: "block", 3: "block", 4: "block"}
+
+
 def test_ranks_match_a_plain_iteration(spark):
-    links = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
-    seeds = spark.createDataFrame([("a", 1.0, 0.0), ("c", 0.0, 0.5)], "host string, good double, bad double")
+    links = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c"), ("d", "e"), ("f", "e")]
+    seeds = spark.createDataFrame([("a", 1.0, 0.0), ("c", 0.0, 0.5), ("e", 0.0, 1.0)], "host string, good double, bad double")
     got = {r["host"]: r for r in host_trust.propagate(seeds, spark.createDataFrame(links, "source string, target string")).collect()}
-    d, good, bad = host_trust.DAMPING, {"a": 1.0}, {"c": 0.5}
-    t, b = {}, {}
+    d, good, bad = host_trust.DAMPING, {"a": 1.0}, {"c": 0.5, "e": 1.0}
+    t, b, nodes = {}, {}, "abcdef"
     for _ in range(200):
-        t = {n: (1 - d) * good.get(n, 0) + d * sum(t.get(u, 0) / sum(x == u for x, _ in links) for u, v in links if v == n) for n in "abcd"}
-        b = {n: (1 - d) * bad.get(n, 0) + d * sum(b.get(v, 0) / sum(y == v for _, y in links) for u, v in links if u == n) for n in "abcd"}
-    for n in "abcd":
+        out = {n: [v for u, v in links if u == n] for n in nodes}
+        passed = {n: b.get(n, 0) if b.get(n, 0) > t.get(n, 0) else (1 - d) * bad.get(n, 0) for n in nodes}
+        t = {n: (1 - d) * good.get(n, 0) + d * sum(t.get(u, 0) / len(out[u]) for u, v in links if v == n) for n in nodes}
+        b = {n: (1 - d) * bad.get(n, 0) + d * (sum(passed[v] for v in out[n]) / len(out[n]) if out[n] else 0) for n in nodes}
+    for n in nodes:
         assert got[n]["trust"] == pytest.approx(t[n], abs=0.01) and got[n]["distrust"] == pytest.approx(b[n], abs=0.01)
