@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cfdiflow.functions.joins import bounded_broadcast
+
 
 def assign_ledger_accounts(lines: DataFrame, products: DataFrame, side: str = "vendor",
                            default_account_id: int = 6000) -> DataFrame:
@@ -44,6 +46,17 @@ def mapped_accounts(records: DataFrame, account_id: int) -> DataFrame:
     return rows.groupBy("position_id").agg(first["mapped_account_id"].alias("mapped_account_id"))
 
 
+def map_default_accounts(lines: DataFrame, records: DataFrame, account_id: int) -> DataFrame:
+    """Put the account that each line's fiscal position names in place of the
+    default ``account_id``, for lines of :func:`assign_ledger_accounts` with
+    ``position_id`` whose product has no account of its own."""
+    mapped = bounded_broadcast(mapped_accounts(records, account_id).withColumnRenamed("position_id", "_position"))
+    own = F.when(F.col("source") == "product", F.col("account_id"))
+    return lines.join(mapped, F.col("position_id") == F.col("_position"), "left") \
+        .withColumn("account_id", F.coalesce(own, "mapped_account_id", F.lit(account_id)).cast("bigint")) \
+        .drop("_position", "mapped_account_id")
+
+
 def analytic_defaults_by_key(defaults: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-company defaults reduced to one row per product and per category;
     a repeated key keeps the lowest non-null value of each account."""

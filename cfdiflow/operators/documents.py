@@ -244,81 +244,93 @@ def _dec0(text: Column) -> Column:
     return F.coalesce(text.try_cast(DEC6), F.lit(0).cast(DEC6))
 
 
-def explode_lines(docs: DataFrame) -> DataFrame:
-    """One staged line per Concepto of every readable document.
+def line_fields(line: Column) -> dict[str, Column]:
+    """The values of one Concepto of ``lines``.
 
     The discount is a percentage, 100 × Descuento ÷ Importe when Importe > 0.
     """
+    amount = _dec0(line["amount"])
+    discount = F.when(amount > 0, F.round(F.try_divide(_dec0(line["discount"]), amount) * 100, 6)) \
+        .otherwise(F.lit(0)).cast(DEC6)
+    return {
+        "uom_code": F.coalesce(blank_to_null(line["uom_code"]), blank_to_null(line["unit"])),
+        "sat_code": blank_to_null(line["sat_code"]),
+        "product_code": blank_to_null(line["product_code"]),
+        "description": blank_to_null(line["description"]),
+        "quantity": _dec0(line["quantity"]),
+        "price_unit": _dec0(line["price_unit"]),
+        "declared_amount": amount,
+        "discount": discount,
+    }
+
+
+def explode_lines(docs: DataFrame) -> DataFrame:
+    """One staged line per Concepto of every readable document."""
     exploded = valid_documents(docs).select(
         "upload_id", "member_name", F.posexplode("lines").alias("pos", "l"))
-    amount = _dec0(F.col("l.amount"))
-    discount_amount = _dec0(F.col("l.discount"))
-    discount = F.when(amount > 0, F.round(F.try_divide(discount_amount, amount) * 100, 6)) \
-        .otherwise(F.lit(0)).cast(DEC6)
     return exploded.select(
-        "upload_id", "member_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.coalesce(blank_to_null(F.col("l.uom_code")), blank_to_null(F.col("l.unit"))).alias("uom_code"),
-        blank_to_null(F.col("l.sat_code")).alias("sat_code"),
-        blank_to_null(F.col("l.product_code")).alias("product_code"),
-        blank_to_null(F.col("l.description")).alias("description"),
-        _dec0(F.col("l.quantity")).alias("quantity"),
-        _dec0(F.col("l.price_unit")).alias("price_unit"),
-        amount.alias("declared_amount"),
-        discount.alias("discount"),
-    )
+        "upload_id", "member_name", (F.col("pos") + 1).cast("int").alias("line_no"),
+        *[value.alias(name) for name, value in line_fields(F.col("l")).items()])
 
 
-def explode_line_taxes(docs: DataFrame, side: str = "vendor") -> DataFrame:
-    """Each line-level tax entry that has a rate, as a percentage.
+def line_tax_entries(line: Column, side: str = "vendor") -> Column:
+    """The tax entries of one Concepto that have a rate, transfers first, as
+    ``kind, rate, amount`` with the rate as a percentage.
 
-    Only version 3.3 documents carry line taxes.  The customer side also
-    lists withholdings, with rate and amount negated.  ``tax_no`` numbers a
-    line's entries from 1, transfers first.
+    The customer side also lists withholdings, with rate and amount negated.
     """
     if side not in ("vendor", "customer"):
         raise ValueError(f"side must be 'vendor' or 'customer', not {side!r}")
-    base = valid_documents(docs).where(F.col("version") == "3.3").select(
-        "upload_id", "member_name", F.posexplode("lines").alias("pos", "l"))
 
     def entries(field: str, kind: str, sign: int) -> Column:
-        rated = F.filter(F.col(f"l.{field}"), lambda t: t["rate"].isNotNull())
+        rated = F.filter(line[field], lambda t: t["rate"].isNotNull())
         return F.transform(rated, lambda t: F.struct(
             F.lit(kind).alias("kind"),
             (t["rate"].try_cast("decimal(20,8)") * 100 * sign).cast(RATE).alias("rate"),
             (_dec0(t["amount"]) * sign).cast(DEC6).alias("amount")))
 
-    all_entries = entries("transfers", "transfer", 1)
     if side == "customer":
-        all_entries = F.concat(all_entries, entries("withholdings", "withholding", -1))
+        return F.concat(entries("transfers", "transfer", 1), entries("withholdings", "withholding", -1))
+    return entries("transfers", "transfer", 1)
+
+
+def explode_line_taxes(docs: DataFrame, side: str = "vendor") -> DataFrame:
+    """Each line-level tax entry that has a rate, as a percentage.
+
+    Only version 3.3 documents carry line taxes.  ``tax_no`` numbers a line's
+    entries from 1, transfers first.
+    """
+    base = valid_documents(docs).where(F.col("version") == "3.3").select(
+        "upload_id", "member_name", F.posexplode("lines").alias("pos", "l"))
     out = base.select(
         "upload_id", "member_name", (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.posexplode(all_entries).alias("tpos", "t"))
+        F.posexplode(line_tax_entries(F.col("l"), side)).alias("tpos", "t"))
     return out.select(
         "upload_id", "member_name", "line_no",
         (F.col("tpos") + 1).cast("int").alias("tax_no"),
         F.col("t.kind").alias("kind"), F.col("t.rate").alias("rate"), F.col("t.amount").alias("amount"))
 
 
-def document_transfers(docs: DataFrame) -> DataFrame:
-    """Document-level transferred taxes with their rate as a percentage.
+def rated_transfers(entries: Column) -> Column:
+    """Document-level transferred taxes as ``tax_no, tax_kind, rate, amount``,
+    with the rate as a percentage; those without a rate are left out.
 
     ``TasaOCuota`` is a fraction; the 3.2 ``tasa`` is a percentage when above
-    1 and a fraction otherwise.  Entries without a rate are dropped.
+    1 and a fraction otherwise.
     """
-    rows = valid_documents(docs).select(
-        "upload_id", "member_name", F.posexplode("doc_transfers").alias("pos", "t"))
-    fraction = F.col("t.rate").try_cast("decimal(20,8)")
-    tasa = F.col("t.tasa").try_cast("decimal(20,8)")
-    percent = F.coalesce(
-        fraction * 100,
-        F.when(tasa > 1, tasa).otherwise(tasa * 100))
-    return rows.select(
-        "upload_id", "member_name", (F.col("pos") + 1).cast("int").alias("tax_no"),
-        F.col("t.tax_kind").alias("tax_kind"),
-        percent.cast(RATE).alias("rate"),
-        _dec0(F.col("t.amount")).alias("amount"),
-    ).where(F.col("rate").isNotNull())
+    def read(t: Column, i: Column) -> Column:
+        tasa = t["tasa"].try_cast("decimal(20,8)")
+        percent = F.coalesce(t["rate"].try_cast("decimal(20,8)") * 100, F.when(tasa > 1, tasa).otherwise(tasa * 100))
+        return F.struct((i + 1).cast("int").alias("tax_no"), t["tax_kind"].alias("tax_kind"),
+                        percent.cast(RATE).alias("rate"), _dec0(t["amount"]).alias("amount"))
+
+    return F.filter(F.transform(entries, read), lambda t: t["rate"].isNotNull())
+
+
+def document_transfers(docs: DataFrame) -> DataFrame:
+    """One row per document-level transferred tax that has a rate."""
+    rows = valid_documents(docs).select(*DOC_KEY, F.explode(rated_transfers(F.col("doc_transfers"))).alias("t"))
+    return rows.select(*DOC_KEY, "t.tax_no", "t.tax_kind", "t.rate", "t.amount")
 
 
 def split_line_identifiers(lines: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cfdiflow.functions.joins import bounded_broadcast
 from cfdiflow.functions.money import DEC2, DEC6, round2
-from cfdiflow.operators.documents import DOC_KEY, LINE_KEY, document_transfers
+from cfdiflow.operators.documents import (DOC_KEY, LINE_KEY, document_transfers, line_fields, line_tax_entries,
+                                          rated_transfers, valid_documents)
 from cfdiflow.operators.matching import taxes_by_rate
 
 
@@ -20,6 +21,84 @@ def _zero6():
     return F.lit(0).cast(DEC6)
 
 
+def net_price(price: Column, discount: Column) -> Column:
+    return F.round(price * (F.lit(100) - discount) / F.lit(100), 6).cast(DEC6)
+
+
+def with_taxes(subtotal: Column, rates: Column) -> Column:
+    """``subtotal`` plus, for each of ``rates``, its share rounded to cents."""
+    taxes = F.aggregate(rates, _zero2(), lambda acc, r: (acc + round2(subtotal * r / F.lit(100))).cast(DEC2))
+    return round2(subtotal + taxes)
+
+
+def _with_tax_map(docs: DataFrame, taxes: DataFrame, company_id: int | None = None) -> DataFrame:
+    """Readable documents with ``_taxes``, the purchase taxes by rate.
+
+    Taxes are few, so one row holds them all and goes to every task; documents
+    are then priced where they are.
+    """
+    by_rate = taxes_by_rate(taxes, "vendor", company_id)
+    entries = F.collect_list(F.struct("rate", F.struct("tax_id", "account_id")))
+    return valid_documents(docs).join(F.broadcast(by_rate.agg(F.map_from_entries(entries).alias("_taxes"))))
+
+
+def priced_document_lines(docs: DataFrame, taxes: DataFrame) -> DataFrame:
+    """Every vendor line with its prices and matched taxes, read and priced
+    within its document's row: no shuffle.  See :func:`price_lines`."""
+    rows = _with_tax_map(docs, taxes).select(*DOC_KEY, "version", "_taxes", F.posexplode("lines").alias("_pos", "_line"))
+    fields = line_fields(F.col("_line"))
+    none = F.array().cast("array<struct<kind:string,rate:decimal(9,4),amount:decimal(18,6)>>")
+    entries = F.when(F.col("version") == "3.3", line_tax_entries(F.col("_line"))).otherwise(none)
+    read = rows.select(*DOC_KEY, (F.col("_pos") + 1).cast("int").alias("line_no"), *[v.alias(k) for k, v in fields.items()],
+                       net_price(fields["price_unit"], fields["discount"]).alias("net_price"), entries.alias("_entries"), "_taxes")
+    matched = F.filter("_entries", lambda t: F.try_element_at("_taxes", t["rate"]).isNotNull())
+    sums = F.aggregate("_entries", F.lit(0).cast("decimal(28,6)"), lambda acc, t: (acc + t["amount"]).cast("decimal(28,6)"))
+    priced = read.withColumn("subtotal", round2(F.col("quantity") * F.col("net_price"))).withColumn("_matched", matched)
+    return priced.withColumn("total_taxes", round2(sums)) \
+        .withColumn("total", with_taxes(F.col("subtotal"), F.transform("_matched", lambda t: t["rate"]))) \
+        .withColumn("tax_ids", F.transform("_matched", lambda t: F.try_element_at("_taxes", t["rate"])["tax_id"])) \
+        .drop("_entries", "_taxes", "_matched")
+
+
+def _document_amounts(docs: DataFrame, taxes: DataFrame, acting_company_id: int) -> DataFrame:
+    """``untaxed``, the sum of the lines' subtotals, and ``entries``, the declared
+    transfers that match a tax, of every readable document."""
+    def subtotal(line: Column) -> Column:
+        fields = line_fields(line)
+        return round2(fields["quantity"] * net_price(fields["price_unit"], fields["discount"]))
+
+    untaxed = F.aggregate(F.transform("lines", subtotal), _zero2(), lambda acc, x: (acc + x).cast(DEC2))
+    entries = F.transform(rated_transfers(F.col("doc_transfers")), lambda t: F.struct(
+        t["tax_no"].alias("tax_no"), t["amount"].cast(DEC6).alias("amount"), F.try_element_at("_taxes", t["rate"]).alias("tax")))
+    return _with_tax_map(docs, taxes, acting_company_id).select(
+        *DOC_KEY, F.col("total_text").try_cast(DEC6).alias("declared_total"), untaxed.alias("untaxed"),
+        F.filter(entries, lambda t: t["tax"].isNotNull()).alias("entries"))
+
+
+def document_tax_lines(docs: DataFrame, taxes: DataFrame, acting_company_id: int = 1) -> DataFrame:
+    """:func:`vendor_tax_lines` of documents as they came, without a shuffle."""
+    rows = _document_amounts(docs, taxes, acting_company_id).select(*DOC_KEY, "untaxed", F.explode("entries").alias("t"))
+    return rows.select(*DOC_KEY, "t.tax_no", "t.tax.tax_id", "t.tax.account_id", "t.amount",
+                       F.col("untaxed").alias("base"), F.lit(True).alias("manual"))
+
+
+def document_totals(docs: DataFrame, taxes: DataFrame, acting_company_id: int = 1) -> DataFrame:
+    """:func:`staged_totals` of documents as they came, without a shuffle."""
+    tax = F.aggregate("entries", _zero2(), lambda acc, t: (acc + round2(t["amount"])).cast(DEC2))
+    return _totals(_document_amounts(docs, taxes, acting_company_id), F.col("untaxed"), tax)
+
+
+def _totals(rows: DataFrame, untaxed: Column, tax: Column) -> DataFrame:
+    return rows.select(
+        *DOC_KEY,
+        untaxed.cast(DEC2).alias("amount_untaxed"),
+        tax.cast(DEC2).alias("amount_tax"),
+        (untaxed + tax).cast(DEC2).alias("amount_total"),
+        round2(F.col("declared_total")).alias("declared_total"),
+        round2(untaxed + tax - round2(F.col("declared_total"))).alias("total_diff"),
+    )
+
+
 def price_lines(lines: DataFrame, matched_taxes: DataFrame) -> DataFrame:
     """Price vendor lines: net unit price, subtotal, taxes and total.
 
@@ -28,21 +107,15 @@ def price_lines(lines: DataFrame, matched_taxes: DataFrame) -> DataFrame:
     amount; ``total`` adds, per matched tax, the subtotal × rate rounded to
     cents, and is the subtotal on lines with no matched tax.
     """
-    net = F.round(F.col("price_unit") * (F.lit(100) - F.col("discount")) / F.lit(100), 6).cast(DEC6)
-    priced = lines.withColumn("net_price", net) \
+    priced = lines.withColumn("net_price", net_price(F.col("price_unit"), F.col("discount"))) \
         .withColumn("subtotal", round2(F.col("quantity") * F.col("net_price")))
     per_line = matched_taxes.groupBy(*LINE_KEY).agg(
         F.sum("amount").alias("_taxes"),
-        F.count_if(F.col("matched")).alias("_matched"),
         F.collect_list(F.when(F.col("matched"), F.col("rate"))).alias("_rates"))
     out = priced.join(per_line, LINE_KEY, "left")
-    tax_sum = F.aggregate(
-        F.coalesce(F.col("_rates"), F.array().cast("array<decimal(9,4)>")), _zero2(),
-        lambda acc, r: (acc + round2(F.col("subtotal") * r / F.lit(100))).cast(DEC2))
-    total = F.when(F.coalesce(F.col("_matched"), F.lit(0)) == 0, F.col("subtotal")) \
-        .otherwise(F.col("subtotal") + tax_sum)
+    rates = F.coalesce(F.col("_rates"), F.array().cast("array<decimal(9,4)>"))
     return out.withColumn("total_taxes", round2(F.coalesce(F.col("_taxes"), _zero6()))) \
-        .withColumn("total", round2(total)).drop("_taxes", "_matched", "_rates")
+        .withColumn("total", with_taxes(F.col("subtotal"), rates)).drop("_taxes", "_rates")
 
 
 def document_untaxed(priced_lines: DataFrame) -> DataFrame:
@@ -79,16 +152,7 @@ def staged_totals(headers: DataFrame, priced_lines: DataFrame, tax_lines: DataFr
     untaxed = document_untaxed(priced_lines)
     tax = tax_lines.groupBy(*DOC_KEY).agg(F.sum(round2(F.col("amount"))).cast(DEC2).alias("_tax"))
     out = headers.select(*DOC_KEY, "declared_total").join(untaxed, DOC_KEY, "left").join(tax, DOC_KEY, "left")
-    amount_untaxed = F.coalesce(F.col("untaxed"), _zero2())
-    amount_tax = F.coalesce(F.col("_tax"), _zero2())
-    return out.select(
-        *DOC_KEY,
-        amount_untaxed.cast(DEC2).alias("amount_untaxed"),
-        amount_tax.cast(DEC2).alias("amount_tax"),
-        (amount_untaxed + amount_tax).cast(DEC2).alias("amount_total"),
-        round2(F.col("declared_total")).alias("declared_total"),
-        round2(amount_untaxed + amount_tax - round2(F.col("declared_total"))).alias("total_diff"),
-    )
+    return _totals(out, F.coalesce(F.col("untaxed"), _zero2()), F.coalesce(F.col("_tax"), _zero2()))
 
 
 def customer_line_amounts(lines: DataFrame, line_taxes: DataFrame) -> DataFrame:

@@ -65,7 +65,9 @@ def _vendor_lines(stage: VendorStage, booked: DataFrame, invoices: DataFrame) ->
     t = stage.t
     uom = t.products.select(F.col("product_id").alias("_uom_pid"), F.col("uom_id"))
     lines = stage.line_facts.join(booked.select(*DOC_KEY, "invoice_id", "batch_id"), DOC_KEY, "inner") \
-        .join(uom, F.col("product_id") == F.col("_uom_pid"), "left").drop("_uom_pid")
+        .join(uom, F.col("product_id") == F.col("_uom_pid"), "left").drop("_uom_pid") \
+        .join(invoices.select("invoice_id", "position_id"), "invoice_id", "left")
+    lines = A.map_default_accounts(lines, t.master_records, stage.default_account_id)
     if "analytic_id" not in lines.columns:  # set only by preview edits
         lines = lines.withColumn("analytic_id", F.lit(None).cast("bigint"))
     lines = A.assign_analytic_accounts(lines, invoices, t.products, t.analytic_defaults)

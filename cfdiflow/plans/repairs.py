@@ -69,7 +69,7 @@ def repair_and_import_bills(spark: SparkSession, folder: str, ledger_path: str |
         t.partners = t.partners.unionByName(created, allowMissingColumns=True)
         t.currencies = t.currencies.join(activated.select("currency_id", F.lit(True).alias("_now")), "currency_id", "left") \
             .withColumn("active", F.col("active") | F.col("_now").isNotNull()).drop("_now")
-        stage.matched_lines = corrected_lines(stage)
+        stage.edit_lines(corrected_lines(stage))
 
     results = run_vendor_import(spark, folder, path, acting_company_id=acting_company_id,
                                 allowed_company_ids=allowed_company_ids, prepare=repair)

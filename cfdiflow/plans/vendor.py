@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from cfdiflow.operators import documents as D
 from cfdiflow.operators import matching as M
 from cfdiflow.operators import pricing as P
 from cfdiflow.operators import validation as V
-from cfdiflow.operators.accounts import analytic_defaults_by_key, mapped_accounts
+from cfdiflow.operators.accounts import analytic_defaults_by_key, map_default_accounts
 from cfdiflow.operators.corrections import (apply_document_corrections, apply_line_corrections, corrected_totals,
                                             latest_corrections)
 from cfdiflow.plans.common import Inputs
@@ -53,7 +53,7 @@ class VendorStage:
 
     @cached_property
     def matched_lines(self) -> DataFrame:
-        return M.match_vendor_products(self.lines, self.t.products, self.acting)
+        return M.match_vendor_products(self.priced_lines, self.t.products, self.acting)
 
     @cached_property
     def line_taxes(self) -> DataFrame:
@@ -61,15 +61,19 @@ class VendorStage:
 
     @cached_property
     def priced_lines(self) -> DataFrame:
-        return P.price_lines(self.lines, self.line_taxes)
+        return P.priced_document_lines(self.docs, self.t.taxes)
 
     @cached_property
     def tax_lines(self) -> DataFrame:
-        return P.vendor_tax_lines(self.docs, self.priced_lines, self.t.taxes, self.acting)
+        if self.edited:
+            return P.vendor_tax_lines(self.docs, self.priced_lines, self.t.taxes, self.acting)
+        return P.document_tax_lines(self.docs, self.t.taxes, self.acting)
 
     @cached_property
     def totals(self) -> DataFrame:
-        return P.staged_totals(self.headers, self.priced_lines, self.tax_lines)
+        if self.edited:
+            return P.staged_totals(self.headers, self.priced_lines, self.tax_lines)
+        return P.document_totals(self.docs, self.t.taxes, self.acting)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -87,29 +91,36 @@ class VendorStage:
         ledger account: the line-level input of verdicts, totals and the
         ledger lines."""
         from cfdiflow.operators.accounts import assign_ledger_accounts
-        priced = P.price_lines(self.matched_lines, self.line_taxes)
-        tax_ids = self.line_taxes.where(F.col("matched")).groupBy(*LINE_KEY).agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("tax_no", "tax_id"))),
-                        lambda x: x["tax_id"]).alias("tax_ids"))
-        with_ids = priced.join(tax_ids, LINE_KEY, "left").withColumn(
-            "tax_ids", F.coalesce(F.col("tax_ids"), F.array().cast("array<bigint>")))
-        return assign_ledger_accounts(with_ids, self.t.products, "vendor", self.default_account_id)
+        lines = P.price_lines(self.matched_lines, self.line_taxes) if self.edited else self.matched_lines
+        return assign_ledger_accounts(lines, self.t.products, "vendor", self.default_account_id)
 
     default_account_id = 6000
+    edited = False
+
+    def edit_lines(self, lines: DataFrame) -> None:
+        """Go on with ``lines``, edited ones of ``matched_lines``, which are priced anew."""
+        self.__dict__["matched_lines"] = lines
+        self.edited = True
 
     def materialize(self, session_stage) -> "VendorStage":
         """Stage line facts, tax lines, totals and verdicts once, so that the
         several tables an import writes read them instead of recomputing
         their lineage.  ``session_stage(df, name)`` writes and reads back."""
-        facts = session_stage(self.line_facts, "vendor_line_facts")
-        self.__dict__["line_facts"] = facts
-        self.__dict__["matched_lines"] = facts
-        self.__dict__["priced_lines"] = facts
+        self._use_lines(session_stage(self.line_facts, "vendor_line_facts"))
         self.__dict__["tax_lines"] = session_stage(self.tax_lines, "vendor_tax_lines")
         self.__dict__["totals"] = session_stage(self.totals, "vendor_totals")
         self.__dict__["verdicts"] = session_stage(self.verdicts, "vendor_verdicts")
         return self
 
+    def _use_lines(self, facts: DataFrame) -> None:
+        self.__dict__.update(line_facts=facts, matched_lines=facts, priced_lines=facts)
+
+    def restore(self, table: Callable[[str], DataFrame]) -> "VendorStage":
+        """Read what :meth:`materialize` wrote; ``table(name)`` reads one table."""
+        self._use_lines(table("vendor_line_facts"))
+        self.__dict__.update(tax_lines=table("vendor_tax_lines"), totals=table("vendor_totals"), verdicts=table("vendor_verdicts"))
+        return self
+
 
 def resolve_company(spark: SparkSession, folder: str, side: str = "vendor") -> DataFrame:
     """The company each readable document belongs to, from its RFC."""
@@ -259,17 +270,14 @@ def build_vendor_lines(spark: SparkSession, folder: str, acting_company_id: int
     t = s.t
     positions = t.partners.select("partner_id", "position_id")
     pending = s.verdicts.where(F.col("state") == "pending").select(*DOC_KEY, "company_id", "partner_id") \
-        .join(positions, "partner_id", "left") \
-        .join(bounded_broadcast(mapped_accounts(t.master_records, default_account_id)), "position_id", "left")
+        .join(positions, "partner_id", "left")
     by_product, by_category = analytic_defaults_by_key(t.analytic_defaults)
-    lines = s.line_facts.join(pending, DOC_KEY) \
+    lines = map_default_accounts(s.line_facts.join(pending, DOC_KEY), t.master_records, default_account_id) \
         .join(t.products.select("product_id", "uom_id", "category_id"), "product_id", "left") \
         .join(by_product, ["company_id", "product_id"], "left").join(by_category, ["company_id", "category_id"], "left")
-    account = F.when(F.col("source") == "product", F.col("account_id")) \
-        .otherwise(F.coalesce("mapped_account_id", F.lit(default_account_id)))
     return lines.select(
         *LINE_KEY, "product_id", "uom_id", "description", "quantity", "price_unit", "discount", "subtotal",
-        account.cast("bigint").alias("account_id"), F.coalesce("p_expense", "c_expense").alias("analytic_id"),
+        "account_id", F.coalesce("p_expense", "c_expense").alias("analytic_id"),
         F.array_join(F.array_sort(F.array_distinct("tax_ids")).cast("array<string>"), ",").alias("tax_ids"))
 
 
