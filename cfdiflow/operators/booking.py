@@ -49,16 +49,21 @@ def booking_order_duplicates(pending: DataFrame, order: Sequence[str]) -> DataFr
 
 
 def vendor_results(verdicts: DataFrame, totals: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per-document outcome of a vendor import that books pending documents in
+    ``order``; a later one with a UUID already taken in this run is refused."""
+    return booking_results(verdicts, totals, booking_order_duplicates(verdicts.where(F.col("state") == "pending"), order))
+
+
+def booking_results(verdicts: DataFrame, totals: DataFrame, repeated: DataFrame) -> DataFrame:
     """Per-document outcome of a vendor import.
 
     ``verdicts`` has the document key, member_index, uuid, state and
-    error_code; ``totals`` the staged totals.  Pending documents are booked
-    in ``order``; a later one with a UUID already taken in this run fails
-    with DuplicateUUIDError.  Booked documents get state 'done', an invoice
-    id and their amounts; skipped documents stay skipped.
+    error_code; ``totals`` the staged totals.  The pending documents in
+    ``repeated`` (doc key) fail with DuplicateUUIDError.  The others are booked:
+    they get state 'done', an invoice id and their amounts; skipped documents
+    stay skipped.
     """
-    pending = verdicts.where(F.col("state") == "pending")
-    dups = booking_order_duplicates(pending, order)
+    dups = repeated.select(*DOC_KEY).withColumn("_dup_in_run", F.lit(True))
     amounts = totals.select(*DOC_KEY, "amount_untaxed", "amount_tax", "amount_total", "declared_total", "total_diff")
     base = verdicts.drop("amount_untaxed", "amount_tax", "amount_total", "declared_total", "total_diff")
     out = base.join(dups, DOC_KEY, "left").join(amounts, DOC_KEY, "left")

@@ -81,8 +81,9 @@ def parse_documents(raw_docs: DataFrame) -> DataFrame:
     """Parse every document of the corpus into one row of extracted fields.
 
     Input: ``raw_documents`` (upload_id, member_name, member_index, batch_id,
-    received_at, file_name, content).  The original bytes are kept in
-    ``content``; Parquet readers that do not ask for them never read them.  A document is a parse error when it is
+    received_at, file_name, content).  Of the original bytes only digests are
+    kept; ``cfdiflow.sources.uploads.document_files`` reads the bytes of single
+    documents from their uploads.  A document is a parse error when it is
     not well-formed XML, lacks the issuer or receiver RFC, or has no ISO
     date-time; its fields are then null and it has no lines.
     """
@@ -126,7 +127,8 @@ def parse_documents(raw_docs: DataFrame) -> DataFrame:
 
     return parsed.select(
         "upload_id", "member_name", "member_index", "batch_id", "received_at", "file_name",
-        "content", "parse_error",
+        F.length("content").alias("content_bytes"), F.md5("content").alias("content_md5"),
+        F.sha1("content").alias("content_sha1"), "parse_error",
         F.col("x._Version").alias("version"),
         F.col("x._Serie").alias("serie"),
         F.col("x._Folio").alias("folio"),
@@ -358,16 +360,27 @@ __all__ = [
 ]
 
 
-def validate_corpus_schema(raw_docs: DataFrame, xsd_path: str) -> DataFrame:
-    """Mark each document valid or invalid against an XML schema.
+def stated_version(text: Column) -> Column:
+    """The version that the invoice element names, also in damaged documents."""
+    found = F.regexp_extract(text, r"""(?is)<(?:[\w.-]+:)?Comprobante\b[^>]*?\sversion\s*=\s*["']([^"']*)""", 1)
+    return F.when(found != "", found)
 
-    Validation runs in the JVM, per document, while parsing; the schema file
-    must be readable from every executor (shared storage).  Text that is not
-    well-formed XML is invalid too.
+
+def validate_corpus_schema(raw_docs: DataFrame, schemas: str | dict[str, str]) -> DataFrame:
+    """Mark each document valid or invalid against the XML schema of its version.
+
+    ``schemas`` maps a version to the path of its schema file, which every
+    executor must reach; a single path is for all documents.  Validation runs
+    in the JVM, per document, while parsing.  Documents of a version without
+    schema are invalid, as is text that is not well-formed XML.
     """
-    options = {"rowValidationXSDPath": xsd_path, "mode": "PERMISSIVE",
-               "columnNameOfCorruptRecord": "_corrupt_record"}
-    checked = F.from_xml(decode_text(F.col("content")), "_Version string, _corrupt_record string", options)
-    out = raw_docs.select("upload_id", "member_name", "batch_id", checked.alias("_x"))
-    return out.select("upload_id", "member_name", "batch_id",
-                      F.col("_x._corrupt_record").isNull().alias("valid"))
+    def fits(path: str) -> Column:
+        options = {"rowValidationXSDPath": path, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+        return F.from_xml(F.col("_text"), "_Version string, _corrupt_record string", options)["_corrupt_record"].isNull()
+
+    read = raw_docs.select("upload_id", "member_name", "batch_id", decode_text(F.col("content")).alias("_text"))
+    valid = fits(schemas) if isinstance(schemas, str) else F.lit(False)
+    for version, path in ({} if isinstance(schemas, str) else schemas).items():
+        valid = F.when(F.col("version") == version, fits(path)).otherwise(valid)
+    return read.withColumn("version", stated_version(F.col("_text"))).select(
+        "upload_id", "member_name", "batch_id", "version", valid.alias("valid"))

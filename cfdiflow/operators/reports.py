@@ -14,6 +14,7 @@ from cfdiflow.functions.joins import bounded_broadcast
 from cfdiflow.functions.money import DEC2, DEC6, money_text, round2
 from cfdiflow.functions.ranking import group_row_number
 from cfdiflow.functions.text import is_blank, strip_slashes
+from cfdiflow.sources.uploads import document_files
 
 # SAT tax codes by a tax's first tag.
 TAX_CODES = {"ISR": "001", "IVA": "002", "IEPS": "003"}
@@ -171,7 +172,7 @@ def source_documents(invoices: DataFrame, docs: DataFrame) -> DataFrame:
                          F.col("_doc.member_name").alias("doc_member_name"))
 
 
-def archive_sources(invoices: DataFrame, docs: DataFrame) -> DataFrame:
+def archive_sources(invoices: DataFrame, docs: DataFrame, uploads: DataFrame) -> DataFrame:
     """The archived original XML of each booked invoice with a source
     document: ``{journal}-{ref}-MX-Invoice-{version}.xml`` and its bytes.
 
@@ -179,8 +180,11 @@ def archive_sources(invoices: DataFrame, docs: DataFrame) -> DataFrame:
     ones; dots of the version become dashes and every '/' is removed.
     """
     linked = source_documents(invoices, docs)
-    meta = docs.select(F.col("upload_id").alias("_u"), F.col("member_name").alias("_m"), "version", "content")
-    out = linked.join(meta, (F.col("doc_upload_id") == F.col("_u")) & (F.col("doc_member_name") == F.col("_m")), "left")
+    meta = docs.select(F.col("upload_id").alias("_u"), F.col("member_name").alias("_m"), "version")
+    files = document_files(uploads, linked.select(F.col("doc_upload_id").alias("upload_id"), F.col("doc_member_name").alias("member_name"))) \
+        .withColumnsRenamed({"upload_id": "_fu", "member_name": "_fm"})
+    out = linked.join(meta, (F.col("doc_upload_id") == F.col("_u")) & (F.col("doc_member_name") == F.col("_m")), "left") \
+        .join(files, (F.col("doc_upload_id") == F.col("_fu")) & (F.col("doc_member_name") == F.col("_fm")), "left")
     ref = F.when(F.col("type").startswith("in_"), F.col("reference")).otherwise(F.col("number"))
     name = F.concat(F.coalesce(F.col("journal_code"), F.lit("")), F.lit("-"), F.coalesce(ref, F.lit("")),
                     F.lit("-MX-Invoice-"), F.coalesce(F.replace(F.col("version"), F.lit("."), F.lit("-")), F.lit("")),

@@ -19,6 +19,7 @@ from cfdiflow.operators.documents import DOC_KEY, LINE_KEY
 from cfdiflow.plans.common import Inputs
 from cfdiflow.plans.customer import CustomerStage
 from cfdiflow.plans.vendor import VendorStage
+from cfdiflow.sources.uploads import document_files
 
 VENDOR_JOURNAL = "BILL"
 CUSTOMER_JOURNAL = "INV"
@@ -78,11 +79,46 @@ def _vendor_lines(stage: VendorStage, booked: DataFrame, invoices: DataFrame) ->
         F.lit(None).cast("string").alias("client_item_backup"))
 
 
-def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs: DataFrame | None = None,
+def attachments(invoices: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The original XML of each booked document, named as its invoice says.
+
+    The bytes are read from ``uploads`` only now; staged documents don't hold them.
+    """
+    named = invoices.select(*DOC_KEY, "batch_id", "invoice_id", F.col("xml_name").alias("name"))
+    return document_files(uploads, invoices).join(bounded_broadcast(named), DOC_KEY).select(
+        *DOC_KEY, "batch_id", "invoice_id", "name", "content")
+
+
+def write_vendor_bills(stage: VendorStage, results: DataFrame, ledger_path: str, uploads: DataFrame,
+                       partition: str, tag: str, mode: str, open_invoices: bool = False) -> None:
+    """Write the ledger tables of the documents that ``results`` books, all rows
+    to one ``partition`` named ``tag``."""
+    booked = results.where(F.col("state") == "done")
+    headers = vendor_invoice_headers(stage, open_invoices).drop("amount_untaxed", "amount_tax", "amount_total",
+                                                                 "declared_total", "total_diff")
+    invoices = headers.join(booked.select(*DOC_KEY, "invoice_id", "amount_untaxed", "amount_tax", "amount_total",
+                                          "declared_total", "total_diff"), DOC_KEY, "inner")
+    invoices = invoices.withColumn("number", F.lit(None).cast("string")) \
+        .withColumn("pac_status", F.when(F.col("uuid").isNotNull(), "signed").otherwise("to_sign")) \
+        .withColumn("sat_status", F.when(F.col("uuid").isNotNull(), "valid").otherwise("none")) \
+        .withColumn("xml_name", B.attachment_name(F.col("journal_code"), F.col("reference"), F.col("version"))) \
+        .withColumn("amount_total_signed", F.col("amount_total"))
+    invoices = session.stage(invoices, "vendor_invoices")
+    summary = results.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("state") == "error").alias("errors"),
+        F.count_if(F.col("state").isin("done", "skipped")).alias("valid")) \
+        .withColumn("can_import", F.col("valid") > 0)
+    tables = {"invoice_lines": _vendor_lines(stage, booked, invoices),
+              "invoice_taxes": stage.tax_lines.join(booked.select(*DOC_KEY, "invoice_id", "batch_id"), DOC_KEY, "inner"),
+              "attachments": attachments(invoices, uploads), "invoices": invoices,
+              "verdicts": V.describe_errors(results), "batch_summary": summary}
+    B.write_ledger({k: v.withColumn(partition, F.lit(tag)) for k, v in tables.items()}, ledger_path, partition, mode)
+
+
+def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str,
                       order: Sequence[str] = ("upload_id", "member_name"), acting_company_id: int = 1,
                       allowed_company_ids: Sequence[int] = (1, 2), open_invoices: bool = False,
-                      default_account_id: int = 6000, micro_batch: str | None = None,
-                      prepare: Callable[[VendorStage], None] | None = None) -> DataFrame:
+                      default_account_id: int = 6000, prepare: Callable[[VendorStage], None] | None = None) -> DataFrame:
     """Import vendor documents into the ledger at ``ledger_path``.
 
     The duplicate check sees the stored ledger plus every invoice written
@@ -91,23 +127,18 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
 
     Every table is partitioned by import run (``run_id``), one directory per
     run, so a run writes one file per task and table however many upload
-    batches it holds.  With ``micro_batch`` set (a stream), the partition is
-    the micro-batch (``stream_batch``) and is overwritten, and it is left out
-    of the duplicate check, so a retried micro-batch rewrites its own rows
-    instead of seeing them as earlier bookings.  ``prepare`` may change the
-    staged documents' master data and lines before they are validated.
+    batches it holds.  ``prepare`` may change the staged documents' master data
+    and lines before they are validated.
     """
-    partition, mode = ("stream_batch", "overwrite") if micro_batch is not None else ("run_id", "append")
     inputs = Inputs(spark, folder)
-    docs = docs if docs is not None else inputs.docs()
+    docs = inputs.docs()
     written = B.read_ledger_table(spark, ledger_path, "invoices")
-    if written is not None and micro_batch is not None:
-        written = written.where(F.col("stream_batch") != F.lit(micro_batch))
     ledger = B.ledger_uuid_view(inputs.t.ledger_invoices, written)
+    fresh_docs, prior, earlier = docs, None, None
     if written is not None:
         # Only invoices of these documents matter; narrowing the written
         # ledger to their keys first (the keys broadcast when proven small)
-        # keeps each run or micro-batch from shuffling the whole ledger.
+        # keeps each run from shuffling the whole ledger.
         done = written.join(bounded_broadcast(docs.select(*DOC_KEY)), DOC_KEY, "left_semi").select(
             *DOC_KEY, F.col("invoice_id").alias("_prior_id"), "amount_untaxed", "amount_tax",
             "amount_total", "declared_total", "total_diff")
@@ -116,15 +147,9 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
             *DOC_KEY, "member_index", "batch_id", "uuid", F.lit("done").alias("state"),
             F.lit(None).cast("string").alias("error_code"), F.col("_prior_id").alias("invoice_id"),
             "amount_untaxed", "amount_tax", "amount_total", "declared_total", "total_diff")
-    else:
-        fresh_docs, prior = docs, None
-    # A stream's result equals one import over all uploads: credit notes
-    # refer only to the stored ledger, while the duplicate check also sees
-    # every earlier micro-batch.  Otherwise they may also refer to invoices of
-    # earlier uploads, but not of these: a repeated run would book credit notes
-    # that the first one refused.
-    earlier = None
-    if written is not None and micro_batch is None:
+        # Credit notes may also refer to invoices of earlier uploads, but not
+        # of these: a repeated run would book credit notes that the first one
+        # refused.
         earlier = written.join(bounded_broadcast(docs.select(*DOC_KEY)), DOC_KEY, "left_anti")
     refund_ledger = B.ledger_uuid_view(inputs.t.ledger_invoices, earlier)
     stage = VendorStage(spark, folder, acting_company_id, allowed_company_ids, docs=fresh_docs, ledger=ledger,
@@ -133,36 +158,8 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str, docs:
     if prepare is not None:
         prepare(stage)
     stage.materialize(session.stage)
-
-    results = B.vendor_results(stage.verdicts, stage.totals, list(order))
-    run_id = _uuid.uuid4().hex[:12]
-    results = session.stage(results, "vendor_results")
-    booked = results.where(F.col("state") == "done")
-
-    headers = vendor_invoice_headers(stage, open_invoices).drop("amount_untaxed", "amount_tax", "amount_total",
-                                                                 "declared_total", "total_diff")
-    invoices = headers.join(booked.select(*DOC_KEY, "invoice_id", "amount_untaxed", "amount_tax", "amount_total",
-                                          "declared_total", "total_diff"), DOC_KEY, "inner")
-    invoices = invoices.withColumn("number", F.lit(None).cast("string")) \
-        .withColumn("pac_status", F.when(F.col("uuid").isNotNull(), "signed").otherwise("to_sign")) \
-        .withColumn("sat_status", F.when(F.col("uuid").isNotNull(), "valid").otherwise("none")) \
-        .withColumn("xml_name", B.attachment_name(F.col("journal_code"), F.col("reference"), F.col("version"))) \
-        .withColumn("amount_total_signed", F.col("amount_total"))
-    invoices = session.stage(invoices, "vendor_invoices")
-    lines = _vendor_lines(stage, booked, invoices)
-    taxes = stage.tax_lines.join(booked.select(*DOC_KEY, "invoice_id", "batch_id"), DOC_KEY, "inner")
-    attachments = invoices.select(*DOC_KEY, "batch_id", "invoice_id", F.col("xml_name").alias("name")) \
-        .join(docs.select(*DOC_KEY, "content"), DOC_KEY, "inner")
-    verdicts = V.describe_errors(results).withColumn("run_id", F.lit(run_id))
-    summary = results.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("files"), F.count_if(F.col("state") == "error").alias("errors"),
-        F.count_if(F.col("state").isin("done", "skipped")).alias("valid")) \
-        .withColumn("can_import", F.col("valid") > 0).withColumn("run_id", F.lit(run_id))
-    tables = {"invoice_lines": lines, "invoice_taxes": taxes, "attachments": attachments,
-              "invoices": invoices, "verdicts": verdicts.drop("run_id"), "batch_summary": summary.drop("run_id")}
-    tables = {k: v.withColumn(partition, F.lit(micro_batch if micro_batch is not None else run_id))
-              for k, v in tables.items()}
-    B.write_ledger(tables, ledger_path, partition, mode)
+    results = session.stage(B.vendor_results(stage.verdicts, stage.totals, list(order)), "vendor_results")
+    write_vendor_bills(stage, results, ledger_path, inputs.t.cfdi_uploads, "run_id", _uuid.uuid4().hex[:12], "append", open_invoices)
     out = results.select(*B.RESULT_COLUMNS)
     if prior is not None:
         out = out.unionByName(prior.select(*B.RESULT_COLUMNS))
@@ -210,9 +207,9 @@ def import_customer_invoices(spark: SparkSession, folder: str, ledger_path: str
     results = session.stage(results, "customer_results")
     booked = results.where(F.col("state") == "done")
     meta = docs.select(*DOC_KEY, "version", "issued_at", "currency_code", "exchange_rate_text", "usage",
-                       "issuer_rfc", "receiver_rfc", "payment_method", "payment_policy", "content")
+                       "issuer_rfc", "receiver_rfc", "payment_method", "payment_policy")
     receivable = s.t.partners.select(F.col("partner_id").alias("_rp"), F.col("receivable_account_id").alias("account_id"))
-    invoices = booked.join(meta.drop("content"), DOC_KEY, "left") \
+    invoices = booked.join(meta, DOC_KEY, "left") \
         .join(receivable, F.col("partner_id") == F.col("_rp"), "left").select(
             *DOC_KEY, "batch_id", "invoice_id", "company_id", "partner_id", F.lit("out_invoice").alias("type"),
             F.lit("open").alias("state"), "number", F.lit(journal).alias("journal_code"),
@@ -236,10 +233,8 @@ def import_customer_invoices(spark: SparkSession, folder: str, ledger_path: str
     from cfdiflow.operators.pricing import customer_tax_lines
     taxes = customer_tax_lines(s.line_taxes, s.headers).join(
         booked.select(*DOC_KEY, "invoice_id", "batch_id"), DOC_KEY, "inner")
-    attachments = invoices.select(*DOC_KEY, "batch_id", "invoice_id", F.col("xml_name").alias("name")) \
-        .join(meta.select(*DOC_KEY, "content"), DOC_KEY, "inner")
     run_id = _uuid.uuid4().hex[:12]
-    tables = {"invoice_lines": lines, "invoice_taxes": taxes, "attachments": attachments,
+    tables = {"invoice_lines": lines, "invoice_taxes": taxes, "attachments": attachments(invoices, s.t.cfdi_uploads),
               "invoices": invoices, "verdicts": V.describe_errors(results)}
     B.write_ledger({k: v.withColumn("run_id", F.lit(run_id)) for k, v in tables.items()}, path, "run_id")
     return results.select(*DOC_KEY, "uuid", "number", "state", "error_code", "invoice_id", "amount_untaxed",

@@ -174,7 +174,7 @@ def tax_group_totals(spark: SparkSession, folder: str) -> DataFrame:
 def archive_sources(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     docs = valid_documents(inputs.docs())
-    return R.archive_sources(inputs.t.ledger_invoices, docs)
+    return R.archive_sources(inputs.t.ledger_invoices, docs, inputs.t.cfdi_uploads)
 
 
 def verification_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +288,8 @@ def render_trade_complements(spark: SparkSession, folder: str) -> DataFrame:
     totals = T.customs_totals(v, t.ledger_invoices)
     named = AD.denormalize_addresses(t.partners, t.catalog_lines)
     ids = R.compose_line_identifiers(t.ledger_lines, t.products)
-    return T.trade_complements(t.ledger_invoices, v, totals, t.partners, t.companies, named, t.fx_rates, ids)
+    european = t.master_records.where("kind = 'country' AND active AND in_europe")
+    return T.trade_complements(t.ledger_invoices, v, totals, t.partners, t.companies, named, t.fx_rates, ids, european)
 
 
 def render_legend_complements(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cfdiflow import session
 from cfdiflow.functions.text import is_blank
 from cfdiflow.operators import booking as B
+from cfdiflow.operators.corrections import revalidate
 from cfdiflow.operators.documents import DOC_KEY, valid_documents
 from cfdiflow.operators.maintenance import currencies_needed
 from cfdiflow.plans.imports import run_vendor_import
@@ -45,6 +46,49 @@ def _added(rows: DataFrame, path: str, table: str, key: str) -> DataFrame:
     return rows.sparkSession.read.parquet(f"{path}/{table}")
 
 
+def repair(stage: VendorStage, created: DataFrame, activated: DataFrame) -> None:
+    """Let ``stage`` see the ``created`` partners, the ``activated`` currencies
+    (currency_id) and the reviewers' line edits."""
+    t = stage.t
+    t.partners = t.partners.unionByName(created, allowMissingColumns=True)
+    t.currencies = t.currencies.join(activated.select("currency_id", F.lit(True).alias("_now")), "currency_id", "left") \
+        .withColumn("active", F.col("active") | F.col("_now").isNotNull()).drop("_now")
+    stage.edit_lines(corrected_lines(stage))
+
+
+def affected_documents(verdicts: DataFrame, vendors: DataFrame, currencies: DataFrame, edits: DataFrame) -> DataFrame:
+    """Keys of the documents whose verdict new ``vendors`` (vat), changed
+    ``currencies`` (code) or ``edits`` (doc key) can alter."""
+    of_vendor = verdicts.join(vendors.select(F.col("vat").alias("issuer_rfc")), "issuer_rfc", "left_semi")
+    of_currency = verdicts.join(currencies.select(F.col("code").alias("currency_code")), "currency_code", "left_semi")
+    edited = verdicts.join(edits, DOC_KEY, "left_semi")
+    return of_vendor.select(*DOC_KEY).union(of_currency.select(*DOC_KEY)).union(edited.select(*DOC_KEY)).distinct()
+
+
+def revalidate_staged(spark: SparkSession, folder: str, acting_company_id: int = 1,
+                      allowed_company_ids: Sequence[int] = (1, 2)) -> DataFrame:
+    """What the repairs of :func:`repair_and_import_bills` change for staged bills.
+
+    Only documents that a new vendor, an activated currency or a reviewer's edit
+    can affect are matched and validated again; the others keep their verdict.
+    Returns every document's state and error now and before, and whether an
+    error was ``cleared``.  Nothing is booked or written to the master data.
+    """
+    preview = VendorStage(spark, folder, acting_company_id, allowed_company_ids)
+    before = session.stage(preview.verdicts.select(
+        *DOC_KEY, "member_index", "state", "error_code", "issuer_rfc", "issuer_name", "currency_code"), "preview_verdicts")
+    created = session.stage(missing_vendors(before, acting_company_id), "created_partners")
+    report, _ = currencies_needed(valid_documents(preview.docs), preview.t.currencies)
+    activated = session.stage(report.where("action = 'activated'").select("currency_id", "code"), "activated_currencies")
+    edits = preview.t.preview_corrections.where("line_no IS NOT NULL").select(*DOC_KEY)
+    affected = session.stage(affected_documents(before, created, activated, edits), "affected_documents")
+    again = VendorStage(spark, folder, acting_company_id, allowed_company_ids, docs=preview.docs.join(affected, DOC_KEY, "left_semi"))
+    repair(again, created, activated)
+    unchanged = before.join(affected, DOC_KEY, "left_anti")
+    return revalidate(before, again.verdicts.select(*DOC_KEY, "state", "error_code").unionByName(
+        unchanged.select(*DOC_KEY, "state", "error_code")))
+
+
 def repair_and_import_bills(spark: SparkSession, folder: str, ledger_path: str | None = None,
                             acting_company_id: int = 1, allowed_company_ids: Sequence[int] = (1, 2)) -> DataFrame:
     """Book all vendor bills that can be booked once their master data is repaired.
@@ -64,15 +108,9 @@ def repair_and_import_bills(spark: SparkSession, folder: str, ledger_path: str |
     activated = _added(report.where("action = 'activated'").select("currency_id", "code"),
                        path, "activated_currencies", "currency_id")
 
-    def repair(stage: VendorStage) -> None:
-        t = stage.t
-        t.partners = t.partners.unionByName(created, allowMissingColumns=True)
-        t.currencies = t.currencies.join(activated.select("currency_id", F.lit(True).alias("_now")), "currency_id", "left") \
-            .withColumn("active", F.col("active") | F.col("_now").isNotNull()).drop("_now")
-        stage.edit_lines(corrected_lines(stage))
-
     results = run_vendor_import(spark, folder, path, acting_company_id=acting_company_id,
-                                allowed_company_ids=allowed_company_ids, prepare=repair)
+                                allowed_company_ids=allowed_company_ids,
+                                prepare=lambda stage: repair(stage, created, activated))
     vendors = spark.read.parquet(f"{path}/invoices").select(*DOC_KEY, "partner_id")
     before = verdicts.select(*DOC_KEY, F.col("state").alias("_before"))
     return results.join(vendors, DOC_KEY, "left").join(before, DOC_KEY, "left").select(

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
+from cfdiflow.functions.joins import bounded_broadcast
+
 MEMBER_SCHEMA = StructType([
     StructField("upload_id", LongType()),
     StructField("batch_id", StringType()),
@@ -180,7 +182,19 @@ def raw_documents(uploads: DataFrame) -> DataFrame:
     Arrow pass in which loose files are passed on as they are and archives
     are expanded, so the bytes are scanned a single time.
     """
-    uploads = spread_for_parsing(uploads)
+    return _documents(spread_for_parsing(uploads))
+
+
+def document_files(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``upload_id, member_name, content`` of the documents in
+    ``wanted(upload_id, member_name)``: only their uploads' bytes are opened."""
+    keys = wanted.select("upload_id", "member_name").distinct()
+    needed = uploads.join(bounded_broadcast(keys.select("upload_id").distinct()), "upload_id", "left_semi")
+    return _documents(needed).select("upload_id", "member_name", "content").join(
+        bounded_broadcast(keys), ["upload_id", "member_name"], "left_semi")
+
+
+def _documents(uploads: DataFrame) -> DataFrame:
     accepted = uploads.select("upload_id", "batch_id", "received_at", "file_name", "content",
                               upload_kind(F.col("file_name")).alias("kind")) \
         .where(F.col("kind") != "rejected")

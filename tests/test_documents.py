@@ -155,3 +155,23 @@ def test_corpus_schema_validation_marks_each_document(spark, tmp_path):
     got = {(r["upload_id"], r["member_name"]): r["valid"]
            for r in validate_corpus_schema(docs, str(xsd)).collect()}
     assert got == {(1, ""): True, (2, ""): False, (3, "x.xml"): False}
+
+
+def test_each_document_is_checked_against_the_schema_of_its_version(spark, tmp_path):
+    from cfdiflow.plans.documents import validate_corpus_schema
+    # Made-up schemas: version 1 wants the attribute A, version 2 the attribute B.
+    schema = """<?xml version="1.0" encoding="UTF-8"?>
+<xs:schema xmlns:xs="http://www.w3.org/2001/XMLSchema"><xs:element name="Comprobante"><xs:complexType>
+<xs:attribute name="Version" type="xs:string"/><xs:attribute name="{}" type="xs:string" use="required"/>
+</xs:complexType></xs:element></xs:schema>"""
+    records = [(1, "document_schema", "1.0", True, schema.format("A")), (2, "document_schema", "2.0", True, schema.format("B")),
+               (3, "document_schema", "2.0", True, schema.format("A")), (4, "document_schema", "3.0", False, schema.format("A"))]
+    spark.createDataFrame(records, "record_id bigint, kind string, code string, active boolean, content string") \
+        .write.parquet(f"{tmp_path}/master_records.parquet")
+    texts = ['<?xml version="1.0"?><Comprobante Version="1.0" A="x"/>', '<Comprobante Version="1.0" B="x"/>', '<Comprobante B="x" Version="2.0"/>',
+             '<Comprobante Version="2.0" A="x"/>', '<Comprobante Version="3.0" A="x"/>', '<Comprobante A="x"/>', '<Comprobante Version="1.0" A="x">']
+    rows = [(i, "b", f"{i}.xml", None, bytearray(t.encode())) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "upload_id bigint, batch_id string, file_name string, received_at timestamp_ntz, content binary") \
+        .write.parquet(f"{tmp_path}/cfdi_uploads.parquet")
+    got = {r["upload_id"]: (r["version"], r["valid"]) for r in validate_corpus_schema(spark, str(tmp_path)).collect()}
+    assert got == {0: ("1.0", True), 1: ("1.0", False), 2: ("2.0", True), 3: ("2.0", False), 4: ("3.0", False), 5: (None, False), 6: ("1.0", False)}

@@ -3,6 +3,9 @@ from pyspark.sql import functions as F
 from cfdiflow.plans import repairs, vendor
 
 KEY = ["upload_id", "member_name"]
+from cfdiflow.operators.documents import valid_documents
+from cfdiflow.operators.maintenance import currencies_needed
+from cfdiflow.plans.vendor import VendorStage
 
 
 def test_repaired_bills_are_booked_once(spark, data_dir, tmp_path):
@@ -32,3 +35,21 @@ def test_repaired_bills_are_booked_once(spark, data_dir, tmp_path):
         written = spark.read.parquet(f"{ledger}/{table}").agg(F.count("*"), F.countDistinct("invoice_id")).first()
         assert tuple(written) == (len(booked),) * 2
     assert spark.read.parquet(f"{ledger}/created_partners").count() == len(created)
+
+
+def test_revalidation_checks_what_changed_and_shows_cleared_errors(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    got = {(r["upload_id"], r["member_name"]): r for r in repairs.revalidate_staged(spark, folder).collect()}
+    stage = VendorStage(spark, folder)
+    before = {(r["upload_id"], r["member_name"]): (r["state"], r["error_code"]) for r in stage.verdicts.collect()}
+    created = repairs.missing_vendors(stage.verdicts, 1)
+    report, _ = currencies_needed(valid_documents(stage.docs), stage.t.currencies)
+    # All documents checked anew, not only the affected ones.
+    whole = VendorStage(spark, folder)
+    repairs.repair(whole, created, report.where("action = 'activated'"))
+    after = {(r["upload_id"], r["member_name"]): (r["state"], r["error_code"]) for r in whole.verdicts.collect()}
+    assert {k: (r["state"], r["error_code"]) for k, r in got.items()} == after
+    assert {k: (r["previous_state"], r["previous_error"]) for k, r in got.items()} == before
+    cleared = {k for k, r in got.items() if r["cleared"]}
+    assert cleared == {k for k in before if before[k][0] == "error" and after[k][0] != "error"} and cleared
+    assert {before[k][1] for k in cleared} >= {"MissingPartnerError"}
