@@ -248,7 +248,7 @@ def legend_xml(legends: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(
             "position", F.col("disposicion_fiscal").alias("_disposicionFiscal"),
             F.col("norma").alias("_norma"), F.col("texto_leyenda").alias("_textoLeyenda")))).alias("_l"))
-    body = F.struct(F.lit("1.0").alias("_version"), F.transform(
+    body = F.struct(F.lit("http://www.sat.gob.mx/leyendasFiscales").alias("_xmlns:leyendasFisc"), F.lit("1.0").alias("_version"), F.transform(
         F.col("_l"), lambda s: s.dropFields("position")).alias("leyendasFisc:Leyenda"))
     xml = F.to_xml(body, {"rowTag": "leyendasFisc:LeyendasFiscales", "validateName": "false", "indent": ""})
     return grouped.select("invoice_id", F.regexp_replace(xml, r"\s+$", "").alias("xml"))

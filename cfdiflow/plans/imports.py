@@ -179,6 +179,31 @@ def import_vendor_bills(spark: SparkSession, folder: str, ledger_path: str | Non
                              allowed_company_ids=allowed_company_ids)
 
 
+def post_vendor_bills(spark: SparkSession, folder: str, ledger_path: str | None = None,
+                      acting_company_id: int = 1, allowed_company_ids: Sequence[int] = (1, 2)) -> DataFrame:
+    """Import every uploaded vendor bill and post what the ledger has booked as
+    balanced journal entries.
+
+    The entries are added to ``journal_entries`` below ``ledger_path`` (a new
+    folder below the checkpoint folder when not given), for bills that have none
+    there yet: neither a repeated nor an interrupted run posts anything twice.
+    Returns all entries of that table.
+    """
+    path = ledger_path or session.work_dir(spark, "vendor_ledger")
+    import_vendor_bills(spark, folder, path, acting_company_id, allowed_company_ids)
+    # With declared columns, a table that got no rows yet reads as empty.
+    invoices = spark.read.schema("invoice_id bigint, upload_id bigint, member_name string, type string, account_id bigint, "
+                                 "invoice_date date, currency_code string").parquet(f"{path}/invoices")
+    posted = B.read_ledger_table(spark, path, "journal_entries")
+    if posted is not None:
+        invoices = invoices.join(posted.where("kind = 'payable'").select("invoice_id"), "invoice_id", "left_anti")
+    lines, taxes = (spark.read.schema(f"invoice_id bigint, account_id bigint, {amount}").parquet(f"{path}/{name}")
+                    .join(invoices.select("invoice_id"), "invoice_id", "left_semi")
+                    for name, amount in (("invoice_lines", "subtotal decimal(18,2)"), ("invoice_taxes", "amount decimal(18,6)")))
+    A.journal_entries(invoices, lines, taxes).write.mode("append").parquet(f"{path}/journal_entries")
+    return spark.read.parquet(f"{path}/journal_entries").drop("invoice_id")
+
+
 def import_customer_invoices(spark: SparkSession, folder: str, ledger_path: str | None = None,
                              acting_company_id: int = 1, journal: str = CUSTOMER_JOURNAL,
                              default_account_id: int = 6000) -> DataFrame:

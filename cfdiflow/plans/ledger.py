@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cfdiflow import session
@@ -14,6 +14,7 @@ from cfdiflow.operators import reports as R
 from cfdiflow.operators import trade as T
 from cfdiflow.operators.documents import valid_documents
 from cfdiflow.plans.common import Inputs
+from cfdiflow.sources.tables import Tables
 
 LINE_KEY = ["invoice_id", "line_no"]
 
@@ -95,6 +96,16 @@ def denormalize_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return AD.denormalize_addresses(t.partners, t.catalog_lines)
 
 
+def cleanse_partner_addresses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every partner's address completed, named and checked.
+
+    Writes the next version of the addresses to ``output`` (a new folder below
+    the checkpoint folder when not given) and returns it read back.
+    """
+    t = Inputs(spark, folder).t
+    return session.stage(AD.cleanse_addresses(t.partners, t.catalog_lines), "partner_addresses", output)
+
+
 def company_addresses(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder).t
     return AD.company_addresses(t.companies, t.partners)
@@ -128,6 +139,12 @@ def assign_analytic_accounts(spark: SparkSession, folder: str, overwrite: bool =
     return out.select(*LINE_KEY, "analytic_id")
 
 
+def analytic_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Income and expense per company, analytic account and month."""
+    t = Inputs(spark, folder).t
+    return A.analytic_statement(t.ledger_invoices, t.ledger_lines, t.products, t.analytic_defaults, t.companies, t.fx_rates)
+
+
 def compose_line_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder).t
     return R.compose_line_identifiers(t.ledger_lines, t.products)
@@ -281,15 +298,57 @@ def value_export_invoices(spark: SparkSession, folder: str, output: str | None =
         "line_customs_values", f"{target}/line_customs_values")
 
 
+def _trade_xml(t: Tables, invoices: DataFrame, values: DataFrame) -> DataFrame:
+    """The foreign-trade XML complement of each export invoice in ``invoices``."""
+    return T.trade_complements(
+        invoices, values, T.customs_totals(values, invoices), t.partners, t.companies,
+        AD.denormalize_addresses(t.partners, t.catalog_lines), t.fx_rates,
+        R.compose_line_identifiers(values.select(*LINE_KEY, "product_id", "client_item"), t.products),
+        t.master_records.where("kind = 'country' AND active AND in_europe"))
+
+
 def render_trade_complements(spark: SparkSession, folder: str) -> DataFrame:
     """The foreign-trade XML complement of each export invoice."""
     inputs, v = _customs_values(spark, folder, trade_only=True)
-    t = inputs.t
-    totals = T.customs_totals(v, t.ledger_invoices)
-    named = AD.denormalize_addresses(t.partners, t.catalog_lines)
-    ids = R.compose_line_identifiers(t.ledger_lines, t.products)
-    european = t.master_records.where("kind = 'country' AND active AND in_europe")
-    return T.trade_complements(t.ledger_invoices, v, totals, t.partners, t.companies, named, t.fx_rates, ids, european)
+    return _trade_xml(inputs.t, inputs.t.ledger_invoices, v)
+
+
+def prepare_stamping_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Which open invoices can go to stamping, and what each adds to its XML.
+
+    An invoice that breaks a trade rule of its own is held back, with the rules
+    as ``problems``; those that its lines break are ``warnings``.  Only the
+    invoices of the batch are valued and rendered.  Writes ``ready`` and ``held``
+    invoices as two tables below ``output`` (a new folder below the checkpoint
+    folder when not given) and returns both.
+    """
+    t = Inputs(spark, folder).t
+    target = output or session.work_dir(spark, "stamping_batch")
+    waiting = R.invoices_to_stamp(t.ledger_invoices).where(F.col("state").isin("open", "paid")).select("invoice_id")
+    batch = session.stage(t.ledger_invoices.join(waiting, "invoice_id", "left_semi"), "stamping_invoices")
+    enriched = T.enrich_trade_lines(t.ledger_lines, batch, t.products, t.catalog_lines, t.units).where("is_trade")
+    values = session.stage(T.customs_line_values(enriched, t.units, t.fx_rates), "stamping_values")
+
+    def rules(of_invoice: bool) -> Column:
+        own = F.col("product_id").isNull() if of_invoice else F.col("product_id").isNotNull()
+        return F.array_join(F.sort_array(F.collect_set(F.when(own, F.col("rule")))), ",")
+    broken = session.stage(T.audit_trade_invoices(batch, values).groupBy("invoice_id").agg(
+        rules(True).alias("problems"), rules(False).alias("warnings")), "stamping_rules")
+    passed = batch.join(broken.where("problems <> ''"), "invoice_id", "left_anti")
+    receivers = T.foreign_receivers(batch, t.partners).select("invoice_id", "num_reg_id_trib", "residencia_fiscal")
+    trade = _trade_xml(t, passed, values).withColumnRenamed("xml", "trade_xml")
+    legends = R.legend_xml(R.legend_complements(batch)).withColumnRenamed("xml", "legend_xml")
+    addendas = R.buyer_addendas(batch, t.partners).select("invoice_id", "addenda")
+    out = batch.select("invoice_id")
+    for part in (broken, receivers, trade, legends, addendas):
+        out = out.join(part, "invoice_id", "left")
+    problems = F.coalesce("problems", F.lit(""))
+    staged = session.stage(out.select(
+        "invoice_id", (problems == "").alias("ready"), problems.alias("problems"),
+        F.coalesce("warnings", F.lit("")).alias("warnings"), "num_reg_id_trib", "residencia_fiscal",
+        "trade_xml", "legend_xml", "addenda"), "stamping_batch")
+    ready = session.stage(staged.where("ready"), "ready", f"{target}/ready")
+    return ready.unionByName(session.stage(staged.where("NOT ready"), "held", f"{target}/held"))
 
 
 def render_legend_complements(spark: SparkSession, folder: str) -> DataFrame:
