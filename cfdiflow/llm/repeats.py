@@ -4,7 +4,9 @@ A byte goes if a run of ``length`` bytes around it also occurs in a document
 with a smaller doc_id.  Every run belongs to the part of the corpus that the
 smallest hash of its short byte groups names, so that equal runs meet wherever
 they stand.  Runs whose smallest hash occurs in one document only are never
-moved, and equal stretches of text are indexed once.
+moved, and equal stretches of text are indexed once.  A stock phrase amid ever
+different text would fill one part; the runs of such a part are dealt out anew,
+each by a hash of all its bytes.
 
 Each part is indexed by its Burrows-Wheeler transform, of which only the ends
 of the runs of equal letters are kept: where they stand in the text, which
@@ -31,6 +33,10 @@ LENGTH = 50
 GROUP = 24
 # Text per part of the corpus.
 BYTES_PER_PART = 4 << 20
+# Different stretches of a part above which its runs are dealt out singly.
+STRETCHES_PER_PART = 2 * BYTES_PER_PART // LENGTH
+# Single runs that are cut from a stretch at once.
+RUNS_AT_ONCE = 4096
 # Stretches that a task looks through for shared ones before it sends them on.
 STRETCHES_AT_ONCE = 1 << 20
 # Ends the text of a part; no UTF-8 text has this byte.
@@ -214,6 +220,27 @@ def _first_documents(table: pa.Table) -> pa.Table:
                      "start": start[keep], "stop": stop[keep], "first_doc": first[keep]})
 
 
+def _spread(cut: DataFrame) -> DataFrame:
+    """``cut`` with the stretches of overfull parts replaced by their single runs,
+    in parts of their own.  Equal runs still share a part."""
+    overfull = stage(cut.groupBy("part").agg(F.approx_count_distinct("stretch").alias("n")).where(F.col("n") > STRETCHES_PER_PART), "overfull-parts")
+    found = overfull.agg(F.sum("n")).first()[0]
+    if not found:
+        return cut
+    parts = 1 + found * (LENGTH - GROUP + 1) * LENGTH // BYTES_PER_PART
+
+    def pieces(rows: DataFrame, runs: int) -> DataFrame:
+        at = F.sequence(F.lit(0), F.octet_length("bytes") - LENGTH, F.lit(runs))
+        piece = F.transform(at, lambda i: F.struct(i.alias("at"), F.substring("bytes", i + 1, F.lit(runs + LENGTH - 1)).alias("bytes")))
+        return rows.select("doc_id", "start", F.explode(piece).alias("piece")).select(
+            "doc_id", (F.col("start") + F.col("piece.at")).alias("start"), "piece.bytes")
+
+    # In two steps, so that a very long stretch isn't held once per run.
+    single = pieces(pieces(cut.join(overfull, "part", "left_semi"), RUNS_AT_ONCE), 1).withColumn("stretch", F.xxhash64("bytes"))
+    return cut.join(overfull, "part", "left_anti").unionByName(
+        single.withColumn("part", -1 - F.pmod("stretch", F.lit(parts))))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans`` for every row of ``docs``.
 
@@ -267,6 +294,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     cut = stage(named.join(wanted, "doc_id").select("doc_id", "text", "codes")
                 .mapInArrow(cut_out, "part bigint, doc_id bigint, start bigint, bytes binary")
                 .withColumn("stretch", F.xxhash64("bytes")), "stretches")
+    cut = _spread(cut)
     distinct = cut.groupBy("part", "stretch", "bytes").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     found = distinct.groupBy("part").applyInArrow(
         _first_documents, "part bigint, stretch bigint, start bigint, stop bigint, first_doc bigint")

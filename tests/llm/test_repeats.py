@@ -23,9 +23,11 @@ def plain(texts):
     return out
 
 
-@pytest.mark.parametrize("part", [16 << 20, 3000])
-def test_removed_bytes_match_brute_force(spark, monkeypatch, part):
+@pytest.mark.parametrize("part, most", [(16 << 20, 10**6), (3000, 10**6), (3000, 20), (16 << 20, 0)])
+def test_removed_bytes_match_brute_force(spark, monkeypatch, part, most):
     monkeypatch.setattr(repeats, "BYTES_PER_PART", part)
+    monkeypatch.setattr(repeats, "STRETCHES_PER_PART", most)
+    monkeypatch.setattr(repeats, "RUNS_AT_ONCE", 30)
     rng = random.Random(6)
     letters = lambda n: "".join(rng.choice("abcdeé ") for _ in range(n))
     passages = [letters(n) for n in (30, 44, 45, 60, 90, 400)]
@@ -60,3 +62,17 @@ def test_passage_in_most_documents(spark, monkeypatch):
     want = plain(texts)
     for row in repeats.remove_repeats(docs).collect():
         assert (bytes(row["kept"]), *row[2:]) == want[row["doc_id"]]
+
+
+def test_phrase_amid_different_text_fills_no_part(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "STRETCHES_PER_PART", 100)
+    monkeypatch.setattr(repeats, "BYTES_PER_PART", 20_000)
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n)).encode()
+    rows = [(7, i, 5, letters(26) + b"all rights are reserved." + letters(26)) for i in range(2000)] + [(8, 1, 0, letters(60))]
+    cut = spark.createDataFrame(rows, "part bigint, doc_id bigint, start bigint, bytes binary").selectExpr("*", "xxhash64(bytes) AS stretch")
+    spread = [tuple(r) for r in repeats._spread(cut).select("part", "doc_id", "start", "bytes").collect()]
+    runs = {(d, s + i, b[i:i + 50]) for p, d, s, b in rows if p == 7 for i in range(len(b) - 49)}
+    assert {(d, s, bytes(b)) for p, d, s, b in spread if p < 0} == runs and len(spread) == len(runs) + 1
+    parts = [p for p, *_ in spread]
+    assert max(map(parts.count, set(parts))) < len(parts) / 20
