@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cfdiflow.session import stage
 
 # Rows of one slice have ids that share the bits above these.
-_SLICE_BITS = 33
+SLICE_BITS = 33
 
 
 def in_order(rows: DataFrame, order: Sequence[str | Column], keep: Sequence[str | Column]) -> DataFrame:
@@ -39,7 +39,7 @@ def running(rows: DataFrame, group: Sequence[str], sums: Mapping[str, Column] |
     totals = [(name, F.sum, Column.__add__, value) for name, value in (sums or {}).items()]
     totals += [(name, F.bit_xor, Column.bitwiseXOR, value) for name, value in (xors or {}).items()]
     own = [f"_own_{i}" for i in range(len(group))]
-    sliced = rows.withColumn("_slice", F.shiftright("row_at", _SLICE_BITS))
+    sliced = rows.withColumn("_slice", F.shiftright("row_at", SLICE_BITS))
     # A slice goes on with one group at most, so there is a row per slice at most.
     parts = sliced.groupBy("_slice", *[F.col(g).alias(o) for g, o in zip(group, own)]).agg(
         *[total(value).alias(f"_{name}") for name, total, _, value in totals])

@@ -20,12 +20,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cfdiflow.llm.running import SLICE_BITS, in_order
+
 SAMPLES = 64
 # Steps in which the gamma distribution is tabulated for r and for c.
 STEPS_R, STEPS_C = 256, 1024
 # A sample keeps so many bits of the word and its t, written as 4 digits.
 SAMPLE_BITS = 16
-# Documents that one window sorts to find each one's successor, about.
+# Documents that one window sorts to find each one's successor.
 DOCUMENTS_PER_RANGE = 2_000
 # A word and its repeats in a line of sorted words.
 RUN = r"(\S++)(?: \1(?!\S))*+"
@@ -78,21 +80,22 @@ def samples(word: Column, log_weight: Column, count: int) -> list[Column]:
     return out
 
 
-def _ranges(docs: DataFrame) -> tuple[DataFrame, Column]:
-    """Successors across ranges of doc_id, and the range of a doc_id.
+def _places(docs: DataFrame) -> DataFrame:
+    """Where each text stands in descending order of doc_id, in ranges of equally many.
 
-    The first result has ``first_id, into``: the highest doc_id of a range and
-    the range whose last document it follows.
+    Returns ``doc_id, mark, row_at, part, guest`` for every different text of a
+    doc_id, told by its hash ``mark``.  The text that follows the last one of a
+    range is in that range too, as its guest; the first text follows the last.
     """
-    found = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
-    low, high = found["low"] or 0, found["high"] or 0
-    width = max(1, -(-(high - low + 1) * DOCUMENTS_PER_RANGE // max(1, found["n"])))
-    part = F.floor((F.col("doc_id").cast("decimal(20,0)") - low) / width).cast("bigint")
-    firsts = docs.groupBy(part.alias("part")).agg(F.max("doc_id").alias("first_id"))
-    # One row per range; the range of the highest ids comes first and after the last.
-    downwards = Window.orderBy(F.desc("part"))
-    following = F.coalesce(F.lead("first_id").over(downwards), F.lit(high))
-    return firsts.select(following.alias("first_id"), F.col("part").alias("into")), part
+    keys = docs.select("doc_id", F.xxhash64("text").alias("mark")).distinct()
+    # Ids may be clustered, so ranges are cut by row: each is named by its first one.
+    ordered = in_order(keys, [F.desc("doc_id"), "mark"], ["doc_id", "mark"])
+    into_range = F.col("row_at").bitwiseAND((1 << SLICE_BITS) - 1) % DOCUMENTS_PER_RANGE
+    ranged = ordered.withColumn("part", F.col("row_at") - into_range)
+    # One row per range.
+    before = F.coalesce(F.lag("part").over(Window.orderBy("part")), F.max("part").over(Window.partitionBy()))
+    guests = ranged.where("row_at = part").withColumn("part", before)
+    return ranged.withColumn("guest", F.lit(False)).union(guests.withColumn("guest", F.lit(True)))
 
 
 def compare_with_edits(docs: DataFrame, count: int = SAMPLES) -> DataFrame:
@@ -110,14 +113,12 @@ def compare_with_edits(docs: DataFrame, count: int = SAMPLES) -> DataFrame:
     other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
-    successors, part = _ranges(docs.select("doc_id"))
-    # Every range also gets the document after its last one, as a guest.
-    guests = (docs.join(successors, docs["doc_id"] == successors["first_id"]).select("doc_id", "text", F.col("into").alias("part"))
-              .dropDuplicates(["part"]).withColumn("guest", F.lit(True)))
-    rows = docs.select("doc_id", "text", part.alias("part"), F.lit(False).alias("guest")).union(
-        guests.select("doc_id", "text", "part", "guest"))
-    order = Window.partitionBy("part").orderBy("guest", F.desc("doc_id"), "text")
-    placed = rows.select("*", F.row_number().over(order).alias("place"), F.lead("text").over(order).alias("next_text"))
+    keyed = docs.withColumn("mark", F.xxhash64("text"))
+    # The hint keeps the table of places, which grows with the documents, from being broadcast.
+    rows = keyed.join(_places(docs).hint("shuffle_hash"), ["doc_id", "mark"])
+    order = Window.partitionBy("part").orderBy("guest", "row_at", "text")
+    placed = rows.select("*", F.row_number().over(order).alias("place"), F.lead("text").over(order).alias("next_text"),
+                         F.lag("guest", 1, False).over(order).alias("after_guest")).where("NOT after_guest")
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.left("text", size - half), F.left(F.coalesce("next_text", F.lit("")), half))

@@ -44,3 +44,13 @@ def test_one_repeated_or_no_document(spark):
     assert [(r["near_edited"], r["near_next"]) for r in wf.compare_with_edits(docs).collect()][0][1] == 1
     assert wf.compare_with_edits(docs.limit(1)).first()["near_next"] == 1
     assert wf.compare_with_edits(docs.limit(0)).count() == 0
+
+
+def test_ranges_hold_equally_many_texts_whatever_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(wf, "DOCUMENTS_PER_RANGE", 100)
+    ids = [*range(2000), 2**62, -2**62, *[7] * 500]
+    docs = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], "doc_id bigint, text string").repartition(5)
+    rows = wf._places(docs).collect()
+    own = Counter(r["part"] for r in rows if not r["guest"])
+    assert sum(own.values()) == len(ids) and max(own.values()) <= 100 and len(own) < 60
+    assert Counter(r["part"] for r in rows if r["guest"]) == Counter(own.keys())
