@@ -153,15 +153,16 @@ def match_customer_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     part before ``{=}`` of a composite code.
     """
     by_code = products.where(F.col("active") & ~is_blank(F.col("code"))).groupBy("code").agg(
-        F.count(F.lit(1)).alias("n"), F.min("product_id").alias("pid"))
-    whole = by_code.select(F.col("code").alias("_c1"), F.col("n").alias("_n1"), F.col("pid").alias("_p1"))
-    prefix = by_code.select(F.col("code").alias("_c2"), F.col("n").alias("_n2"), F.col("pid").alias("_p2"))
-    out = lines.join(whole, F.col("product_code") == F.col("_c1"), "left") \
-        .join(prefix, code_prefix(F.col("product_code")) == F.col("_c2"), "left")
-    n = F.coalesce(F.col("_n1"), F.col("_n2"), F.lit(0)).cast("int")
-    pid = F.when(F.col("_n1").isNotNull(), F.col("_p1")).otherwise(F.col("_p2"))
-    return out.withColumn("match_count", n).withColumn("product_id", F.when(n == 1, pid)) \
-        .drop("_c1", "_n1", "_p1", "_c2", "_n2", "_p2")
+        F.count(F.lit(1)).alias("_n"), F.min("product_id").alias("_pid"))
+    # Prefixes are looked up once per composite code, so that lines meet one join only.
+    composite = lines.select(F.col("product_code").alias("_whole")).where(code_prefix(F.col("_whole")).isNotNull()).distinct()
+    by_prefix = composite.withColumn("code", code_prefix(F.col("_whole"))).join(by_code, "code") \
+        .select(F.col("_whole").alias("code"), "_n", "_pid").join(by_code.select("code"), "code", "left_anti")
+    found = by_code.unionByName(by_prefix).withColumnRenamed("code", "_code")
+    out = lines.join(found, F.col("product_code") == F.col("_code"), "left")
+    n = F.coalesce("_n", F.lit(0)).cast("int")
+    return out.withColumn("match_count", n).withColumn("product_id", F.when(n == 1, F.col("_pid"))) \
+        .drop("_code", "_n", "_pid")
 
 
 def tax_use(side: str) -> str:
