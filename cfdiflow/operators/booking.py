@@ -4,9 +4,10 @@ The ledger is a set of Parquet tables (invoices, invoice_lines,
 invoice_taxes, attachments, verdicts, batch_summary), one partition per
 import run or stream micro-batch.  Children are written before the invoice headers, so a reader that
 reaches lines and taxes through the headers never sees a half-written batch.
-Invoice ids are derived from the document key, so a retried write produces
-the same ids, and documents booked by an earlier run are recognised by their
-key and never booked again.
+Invoice ids are derived from the document key, or kept beside the ledger where
+the key is too large for that, so a retried write produces the same ids, and
+documents booked by an earlier run are recognised by their key and never booked
+again.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cfdiflow import session
 from cfdiflow.functions.money import DEC2
 from cfdiflow.functions.ranking import group_row_number
 from cfdiflow.functions.text import is_blank, strip_slashes
 from cfdiflow.operators.documents import DOC_KEY, LINE_KEY
 
 # New invoice ids live above this base: base + upload_id × 2^20 + member
-# position + 1.  Ids of invoices booked elsewhere stay below it.
+# position + 1.  Documents whose upload id or position is too large for that
+# are numbered downwards from -1.  Ids of invoices booked elsewhere lie between.
 ID_BASE = 1 << 62
 MEMBER_BITS = 20
+UPLOAD_BITS = 42
 
 LEDGER_TABLES = ("invoice_lines", "invoice_taxes", "attachments", "invoices", "verdicts", "batch_summary")
 
@@ -35,9 +39,50 @@ RESULT_COLUMNS = [
 
 
 def new_invoice_id(upload_id: Column, member_index: Column) -> Column:
-    """Deterministic invoice id of a document."""
-    return (F.lit(ID_BASE) + F.shiftleft(upload_id.cast("bigint"), MEMBER_BITS)
-            + member_index.cast("bigint") + F.lit(1)).cast("bigint")
+    """Invoice id that follows from a document's key; null if the key is too large."""
+    upload, position = upload_id.cast("bigint"), member_index.cast("bigint") + F.lit(1)
+    fits = upload.between(0, (1 << UPLOAD_BITS) - 1) & (position < 1 << MEMBER_BITS)
+    return F.when(fits, F.lit(ID_BASE) + F.shiftleft(upload, MEMBER_BITS) + position)
+
+
+def numbered_down(rows: DataFrame, keys: Sequence[str], name: str, start: int = 0) -> DataFrame:
+    """``keys`` of the rows, which they identify, with the numbers from ``start`` - 1 downwards."""
+    ranked = group_row_number(rows.select(*keys, F.lit(0).alias("_all")), ["_all"], keys, "_place")
+    return ranked.select(*keys, (F.lit(start).cast("bigint") - F.col("_place")).alias(name))
+
+
+def lowest_id(table: DataFrame | None, name: str) -> int:
+    """Where :func:`numbered_down` goes on after the ids that ``table`` has."""
+    return min(0, table.agg(F.min(name)).first()[0] or 0) if table is not None else 0
+
+
+def without_id(results: DataFrame) -> DataFrame:
+    """Keys of the booked documents whose invoice id doesn't follow from them."""
+    return results.where("state = 'done' AND invoice_id IS NULL").select(*DOC_KEY)
+
+
+def with_ids(results: DataFrame, ids: DataFrame) -> DataFrame:
+    """``results``, with the invoice ids that booked documents lack taken from ``ids``."""
+    other = ids.select(*DOC_KEY, F.col("invoice_id").alias("_other_id"))
+    invoice_id = F.coalesce("invoice_id", F.when(F.col("state") == "done", F.col("_other_id")))
+    return session.stage(results.join(other, DOC_KEY, "left").withColumn("invoice_id", invoice_id).select(results.columns),
+                         "numbered_results")
+
+
+def complete_ids(results: DataFrame, path: str) -> DataFrame:
+    """Give every booked document in ``results`` an invoice id.
+
+    Ids that don't follow from the document are kept in ``invoice_ids`` below
+    ``path`` before the ledger is written, so a repeated run finds the same.
+    """
+    new = without_id(results)
+    if new.isEmpty():
+        return results
+    kept = read_ledger_table(results.sparkSession, path, "invoice_ids")
+    if kept is not None:
+        new = new.join(kept, DOC_KEY, "left_anti")
+    numbered_down(new, DOC_KEY, "invoice_id", lowest_id(kept, "invoice_id")).write.mode("append").parquet(f"{path}/invoice_ids")
+    return with_ids(results, results.sparkSession.read.parquet(f"{path}/invoice_ids"))
 
 
 def booking_order_duplicates(pending: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -60,8 +105,8 @@ def booking_results(verdicts: DataFrame, totals: DataFrame, repeated: DataFrame)
     ``verdicts`` has the document key, member_index, uuid, state and
     error_code; ``totals`` the staged totals.  The pending documents in
     ``repeated`` (doc key) fail with DuplicateUUIDError.  The others are booked:
-    they get state 'done', an invoice id and their amounts; skipped documents
-    stay skipped.
+    they get state 'done', an invoice id if it follows from their key, and their
+    amounts; skipped documents stay skipped.
     """
     dups = repeated.select(*DOC_KEY).withColumn("_dup_in_run", F.lit(True))
     amounts = totals.select(*DOC_KEY, "amount_untaxed", "amount_tax", "amount_total", "declared_total", "total_diff")
@@ -111,8 +156,8 @@ def write_ledger(tables: dict[str, DataFrame], path: str, partition: str = "run_
                  mode: str = "append") -> None:
     """Write the ledger tables, children first and invoice headers after them.
 
-    Appending skips invoices that a table already has: their ids follow from
-    the documents, so neither a run that is repeated after it stopped between
+    Appending skips invoices that a table already has: a document's id stays the
+    same, so neither a run that is repeated after it stopped between
     two tables nor a second run over the same documents books anything twice.
 
     With ``mode='overwrite'`` only the partitions present in the data are

@@ -159,6 +159,7 @@ def run_vendor_import(spark: SparkSession, folder: str, ledger_path: str,
         prepare(stage)
     stage.materialize(session.stage)
     results = session.stage(B.vendor_results(stage.verdicts, stage.totals, list(order)), "vendor_results")
+    results = B.complete_ids(results, ledger_path)
     write_vendor_bills(stage, results, ledger_path, inputs.t.cfdi_uploads, "run_id", _uuid.uuid4().hex[:12], "append", open_invoices)
     out = results.select(*B.RESULT_COLUMNS)
     if prior is not None:

@@ -22,17 +22,21 @@ from cfdiflow.plans.imports import run_vendor_import
 from cfdiflow.plans.vendor import VendorStage, corrected_lines
 
 
-def missing_vendors(verdicts: DataFrame, company_id: int) -> DataFrame:
+def missing_vendors(verdicts: DataFrame, company_id: int, start: int = 0) -> DataFrame:
     """One new partner row per issuer RFC that blocks bills for want of a vendor.
 
     Its id follows from the first such document, as invoice ids do, so it is
     unlike the ids of stored partners and the same whenever it is computed.
+    Where no document gives an id, vendors are numbered downwards from ``start`` - 1.
     """
     blocked = verdicts.where((F.col("error_code") == "MissingPartnerError") & ~is_blank(F.col("issuer_rfc")))
     document_id = B.new_invoice_id(F.col("upload_id"), F.col("member_index"))
-    return blocked.groupBy(F.col("issuer_rfc").alias("vat")).agg(
-        F.min(document_id).alias("partner_id"), F.min("issuer_name").alias("name")).select(
-        "partner_id", F.lit(company_id).cast("bigint").alias("company_id"), F.lit("contact").alias("address_type"),
+    vendors = blocked.groupBy(F.col("issuer_rfc").alias("vat")).agg(
+        F.min(document_id).alias("partner_id"), F.min("issuer_name").alias("name"))
+    others = B.numbered_down(vendors.where("partner_id IS NULL"), ["vat"], "_other_id", start)
+    return vendors.join(others, "vat", "left").select(
+        F.coalesce("partner_id", "_other_id").alias("partner_id"),
+        F.lit(company_id).cast("bigint").alias("company_id"), F.lit("contact").alias("address_type"),
         F.coalesce("name", "vat").alias("name"), "vat", F.lit(True).alias("is_company"),
         F.lit(False).alias("is_trade"), F.lit(True).alias("active"))
 
@@ -103,7 +107,8 @@ def repair_and_import_bills(spark: SparkSession, folder: str, ledger_path: str |
     preview = VendorStage(spark, folder, acting_company_id, allowed_company_ids)
     verdicts = session.stage(preview.verdicts.select(
         *DOC_KEY, "member_index", "state", "error_code", "issuer_rfc", "issuer_name"), "preview_verdicts")
-    created = _added(missing_vendors(verdicts, acting_company_id), path, "created_partners", "vat")
+    start = B.lowest_id(B.read_ledger_table(spark, path, "created_partners"), "partner_id")
+    created = _added(missing_vendors(verdicts, acting_company_id, start), path, "created_partners", "vat")
     report, _ = currencies_needed(valid_documents(preview.docs), preview.t.currencies)
     activated = _added(report.where("action = 'activated'").select("currency_id", "code"),
                        path, "activated_currencies", "currency_id")
