@@ -230,7 +230,7 @@ def import_customer_invoices(spark: SparkSession, folder: str, ledger_path: str
         "error_code", F.when(valid, B.new_invoice_id(F.col("upload_id"), F.col("member_index"))).alias("invoice_id"),
         amount("amount_untaxed"), amount("amount_tax"), amount("amount_total"), amount("amount_total_signed"),
         amount("total_diff"), "company_id", "partner_id")
-    results = session.stage(results, "customer_results")
+    results = B.complete_ids(session.stage(results, "customer_results"), path)
     booked = results.where(F.col("state") == "done")
     meta = docs.select(*DOC_KEY, "version", "issued_at", "currency_code", "exchange_rate_text", "usage",
                        "issuer_rfc", "receiver_rfc", "payment_method", "payment_policy")

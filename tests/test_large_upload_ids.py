@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cfdiflow.operators import booking as B
-from cfdiflow.plans import repairs
+from cfdiflow.plans import imports, repairs
 
 # Added to every second upload id; no invoice id can be computed from such a sum.
 SHIFT = 5 * 10 ** 12
@@ -43,7 +43,7 @@ def check_booked_once(spark, folder, ledger, rows, again):
         assert sorted(r[0] for r in spark.read.parquet(f"{ledger}/{table}").select("invoice_id").collect()) == sorted(booked.values())
 
 
-@pytest.mark.parametrize("job", [repairs.repair_and_import_bills])
+@pytest.mark.parametrize("job", [repairs.repair_and_import_bills, imports.import_customer_invoices])
 def test_imports_book_uploads_with_large_ids(spark, folders, tmp_path, job):
     sample, large = folders
     ledger = str(tmp_path / "ledger")
