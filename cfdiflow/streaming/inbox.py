@@ -31,6 +31,8 @@ from cfdiflow.sources.uploads import raw_documents
 
 # Booking order of a stream: arrival time, then upload and member.
 ARRIVAL_ORDER = ("received_at", "upload_id", "member_name")
+# Each micro-batch has 2^36 invoice ids for documents whose id doesn't follow from their key.
+ARRIVAL_ID_BITS = 36
 
 
 def upload_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet",
@@ -106,6 +108,9 @@ def run_inbox(spark: SparkSession, folder: str, ledger_path: str, checkpoint: st
         own = F.struct(F.lit(arrival).alias("arrival"), *ARRIVAL_ORDER)
         repeated = stage.verdicts.where("state = 'pending'").join(known, "uuid").where(F.col("first") != own)
         results = session.stage(B.booking_results(stage.verdicts, stage.totals, repeated), "vendor_results")
+        others = B.without_id(results)
+        if not others.isEmpty():
+            results = B.with_ids(results, B.numbered_down(others, DOC_KEY, "invoice_id", -(arrival << ARRIVAL_ID_BITS)))
         uploads = spark.read.schema(UPLOADS_DDL).parquet(*[r["file"] for r in table("files").collect()])
         write_vendor_bills(stage, results, ledger_path, uploads, "stream_batch", str(arrival), "overwrite")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cfdiflow.operators import booking as B
 from cfdiflow.plans import imports, repairs
+from cfdiflow.streaming import inbox
 
 # Added to every second upload id; no invoice id can be computed from such a sum.
 SHIFT = 5 * 10 ** 12
@@ -52,6 +53,14 @@ def test_imports_book_uploads_with_large_ids(spark, folders, tmp_path, job):
     check_booked_once(spark, large, ledger, rows, job(spark, large, ledger).collect())
 
 
+def test_stream_books_uploads_with_large_ids(spark, folders, tmp_path):
+    sample, large = folders
+    ledger = str(tmp_path / "ledger")
+    rows = inbox.import_inbox_stream(spark, large, ledger).collect()
+    assert outcome(rows) == outcome(inbox.import_inbox_stream(spark, sample).collect())
+    check_booked_once(spark, large, ledger, rows, inbox.import_inbox_stream(spark, large, ledger).collect())
+
+
 def test_vendors_known_by_large_upload_ids_only_get_ids_of_their_own(spark):
     rows = [(SHIFT + i, -1, "MissingPartnerError", f"RFC{i % 3}", "made up") for i in range(9)] + [(5, -1, "MissingPartnerError", "RFC0", "made up")]
     verdicts = spark.createDataFrame(rows, "upload_id bigint, member_index int, error_code string, issuer_rfc string, issuer_name string")
