@@ -44,7 +44,7 @@ def check_booked_once(spark, folder, ledger, rows, again):
         assert sorted(r[0] for r in spark.read.parquet(f"{ledger}/{table}").select("invoice_id").collect()) == sorted(booked.values())
 
 
-@pytest.mark.parametrize("job", [repairs.repair_and_import_bills, imports.import_customer_invoices])
+@pytest.mark.parametrize("job", [repairs.repair_and_import_bills, imports.import_customer_invoices, imports.import_vendor_bills])
 def test_imports_book_uploads_with_large_ids(spark, folders, tmp_path, job):
     sample, large = folders
     ledger = str(tmp_path / "ledger")
