@@ -61,6 +61,17 @@ def test_stream_books_uploads_with_large_ids(spark, folders, tmp_path):
     check_booked_once(spark, large, ledger, rows, inbox.import_inbox_stream(spark, large, ledger).collect())
 
 
+def test_bills_with_large_upload_ids_are_posted_once(spark, folders, tmp_path):
+    def entries(rows):
+        return sorted((r["upload_id"] % SHIFT, r["member_name"], r["kind"], r["account_id"] or 0, r["debit"], r["credit"]) for r in rows)
+
+    sample, large = folders
+    ledger = str(tmp_path / "ledger")
+    posted = entries(imports.post_vendor_bills(spark, large, ledger).collect())
+    assert posted == entries(imports.post_vendor_bills(spark, sample).collect())
+    assert posted == entries(imports.post_vendor_bills(spark, large, ledger).collect())
+
+
 def test_vendors_known_by_large_upload_ids_only_get_ids_of_their_own(spark):
     rows = [(SHIFT + i, -1, "MissingPartnerError", f"RFC{i % 3}", "made up") for i in range(9)] + [(5, -1, "MissingPartnerError", "RFC0", "made up")]
     verdicts = spark.createDataFrame(rows, "upload_id bigint, member_index int, error_code string, issuer_rfc string, issuer_name string")
