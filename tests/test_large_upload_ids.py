@@ -72,6 +72,11 @@ def test_bills_with_large_upload_ids_are_posted_once(spark, folders, tmp_path):
     assert posted == entries(imports.post_vendor_bills(spark, large, ledger).collect())
 
 
+def test_bills_with_large_upload_ids_are_validated_anew(spark, folders):
+    sample, large = folders
+    assert outcome(repairs.revalidate_staged(spark, large).collect()) == outcome(repairs.revalidate_staged(spark, sample).collect())
+
+
 def test_vendors_known_by_large_upload_ids_only_get_ids_of_their_own(spark):
     rows = [(SHIFT + i, -1, "MissingPartnerError", f"RFC{i % 3}", "made up") for i in range(9)] + [(5, -1, "MissingPartnerError", "RFC0", "made up")]
     verdicts = spark.createDataFrame(rows, "upload_id bigint, member_index int, error_code string, issuer_rfc string, issuer_name string")
