@@ -53,3 +53,18 @@ def test_stored_documents_match_the_library(spark):
     assert got == want
     empty = token_store.write_tokens(docs.limit(0), FILE.read_text(), 2, work_dir(spark, "tokens"))
     assert token_store.read_tokens(empty).count() == 0
+
+
+@pytest.mark.skipif(not FILE.is_file(), reason="TOKENIZER_DIR names no folder of tokenizer files")
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    own, reference, calls = token_store.WordTokenizer(FILE.read_text()), Tokenizer.from_file(str(FILE)), []
+    one_by_one = own._ids
+    monkeypatch.setattr(own, "_ids", lambda texts: calls.extend(texts) or one_by_one(texts))
+    words = [f"word{i}, Été{i}'s" for i in range(500)]
+    # Made up: texts that hold the mark between words themselves, alone and within a word.
+    texts = [" ".join(words), f"{token_store.BETWEEN_WORDS} a{token_store.BETWEEN_WORDS}b  {token_store.BETWEEN_WORDS * 2}", "", "\u0301x \u0301", words[0]]
+    assert [ids.tolist() for ids in own.encode(texts)] == [reference.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(calls) < 200
+    monkeypatch.setattr(token_store, "REMEMBERED", 0)
+    assert own.encode(["unseen words unseen"])[0].tolist() == reference.encode("unseen words unseen", add_special_tokens=False).ids
+    assert "unseen" not in own.known
